@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, duckdb_rows, spark_rows
-from trendscope.operators import reports_sql
+from trendscope.operators import analytics_sql, reports_sql
 from trendscope.plans import warehouse
 
 CASES = [
@@ -24,6 +24,22 @@ CASES = [
     ("rows_for_location", reports_sql.ROWS_FOR_LOCATION_SQL),
     ("dedupe_trend_rows", reports_sql.DEDUPE_TREND_ROWS_SQL),
     ("listing_conflicts", reports_sql.LISTING_CONFLICTS_SQL),
+    ("trend_location_spread", analytics_sql.TREND_LOCATION_SPREAD_SQL),
+    ("trend_first_last_seen", analytics_sql.TREND_FIRST_LAST_SEEN_SQL),
+    ("trend_longest_streak", analytics_sql.TREND_LONGEST_STREAK_SQL),
+    ("rank_movement", analytics_sql.RANK_MOVEMENT_SQL),
+    ("location_summary", analytics_sql.LOCATION_SUMMARY_SQL),
+    ("number_one_counts_per_location", analytics_sql.NUMBER_ONE_COUNTS_PER_LOCATION_SQL),
+    ("daily_top_trends_by_volume", analytics_sql.DAILY_TOP_TRENDS_BY_VOLUME_SQL),
+    ("hourly_volume_profile", analytics_sql.HOURLY_VOLUME_PROFILE_SQL),
+    ("trend_rank_histogram", analytics_sql.TREND_RANK_HISTOGRAM_SQL),
+    ("trend_spellings", analytics_sql.TREND_SPELLINGS_SQL),
+    ("average_rank_folded", analytics_sql.AVERAGE_RANK_FOLDED_SQL),
+    ("trend_hourly_series", analytics_sql.TREND_HOURLY_SERIES_SQL),
+    ("volume_spikes", analytics_sql.VOLUME_SPIKES_SQL),
+    ("rank_median_per_trend", analytics_sql.RANK_MEDIAN_PER_TREND_SQL),
+    ("trend_spread_order", analytics_sql.TREND_SPREAD_ORDER_SQL),
+    ("trend_daily_summary", analytics_sql.TREND_DAILY_SUMMARY_SQL),
 ]
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendscope.operators import ingest, reports
+from trendscope.operators import analytics, ingest, reports
 from trendscope.plans.parameters import default_location, default_trend
 from trendscope.sources.tables import read_table
 
@@ -96,3 +96,70 @@ def rows_for_location(spark: SparkSession, tables_dir: str, location: str | None
     trends = typed_trends(spark, tables_dir)
     place = default_location(trends) if location is None else location
     return reports.rows_for_location(trends, place)
+
+
+# Descriptive analytics over the typed trend table.
+
+
+def trend_location_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trend_location_spread(typed_trends(spark, tables_dir))
+
+
+def trend_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trend_first_last_seen(typed_trends(spark, tables_dir))
+
+
+def trend_longest_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trend_longest_streak(typed_trends(spark, tables_dir))
+
+
+def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rank_movement(typed_trends(spark, tables_dir))
+
+
+def location_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.location_summary(typed_trends(spark, tables_dir))
+
+
+def number_one_counts_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.number_one_counts_per_location(typed_trends(spark, tables_dir))
+
+
+def daily_top_trends_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.daily_top_trends_by_volume(typed_trends(spark, tables_dir))
+
+
+def hourly_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.hourly_volume_profile(typed_trends(spark, tables_dir))
+
+
+def trend_rank_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trend_rank_histogram(typed_trends(spark, tables_dir))
+
+
+def trend_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trend_spellings(typed_trends(spark, tables_dir))
+
+
+def average_rank_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.average_rank_folded(typed_trends(spark, tables_dir))
+
+
+def trend_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trend_hourly_series(typed_trends(spark, tables_dir))
+
+
+def volume_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.volume_spikes(typed_trends(spark, tables_dir))
+
+
+def rank_median_per_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rank_median_per_trend(typed_trends(spark, tables_dir))
+
+
+def trend_spread_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trend_spread_order(typed_trends(spark, tables_dir))
+
+
+def trend_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.trend_daily_summary(typed_trends(spark, tables_dir))
