@@ -48,6 +48,14 @@ def scratch_dir():
 
 
 def _norm(v):
+    import datetime as dt
+
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return (1, v.isoformat())
+    if isinstance(v, dict):
+        v = list(v.values())
     if v is None:
         return (0, "")
     if isinstance(v, float):
@@ -58,8 +66,6 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return (2, repr([_norm(x) for x in v]))
-    if isinstance(v, dict):
-        return (2, repr(sorted((k, _norm(x)) for k, x in v.items())))
     return (1, str(v))
 
 

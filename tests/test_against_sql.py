@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, duckdb_rows, spark_rows
-from trendscope.operators import analytics_sql, reports_sql
+from trendscope.operators import analytics_sql, reports_sql, sources_sql
 from trendscope.plans import warehouse
 
+TABLES = ("raw_trends", "trend_snapshots", "places", "countries", "watchlist")
+
 CASES = [
     ("normalize_trends", reports_sql.NORMALIZE_TRENDS_SQL),
     ("invalid_rows", reports_sql.INVALID_ROWS_SQL),
@@ -40,6 +42,21 @@ CASES = [
     ("rank_median_per_trend", analytics_sql.RANK_MEDIAN_PER_TREND_SQL),
     ("trend_spread_order", analytics_sql.TREND_SPREAD_ORDER_SQL),
     ("trend_daily_summary", analytics_sql.TREND_DAILY_SUMMARY_SQL),
+    ("snapshot_dedupe", sources_sql.SNAPSHOT_DEDUPE_SQL),
+    ("failed_polls", sources_sql.FAILED_POLLS_SQL),
+    ("latest_snapshot_per_hour", sources_sql.LATEST_SNAPSHOT_PER_HOUR_SQL),
+    ("flatten_snapshots", sources_sql.FLATTEN_SNAPSHOTS_SQL),
+    ("merge_snapshots_into_rankings", sources_sql.MERGE_SNAPSHOTS_INTO_RANKINGS_SQL),
+    ("snapshot_volume_revisions", sources_sql.SNAPSHOT_VOLUME_REVISIONS_SQL),
+    ("poll_latency_by_place", sources_sql.POLL_LATENCY_BY_PLACE_SQL),
+    ("place_name_resolution", sources_sql.PLACE_NAME_RESOLUTION_SQL),
+    ("place_hierarchy_paths", sources_sql.PLACE_HIERARCHY_PATHS_SQL),
+    ("country_trend_volume", sources_sql.COUNTRY_TREND_VOLUME_SQL),
+    ("volume_rollup", sources_sql.VOLUME_ROLLUP_SQL),
+    ("watchlist_hours_trending", sources_sql.WATCHLIST_HOURS_TRENDING_SQL),
+    ("watchlist_tweet_volume", sources_sql.WATCHLIST_TWEET_VOLUME_SQL),
+    ("watchlist_timeline", sources_sql.WATCHLIST_TIMELINE_SQL),
+    ("watchlist_location_top_trends", sources_sql.WATCHLIST_LOCATION_TOP_TRENDS_SQL),
 ]
 
 
@@ -48,6 +65,6 @@ CASES = [
 def test_query_matches_sql(spark, scale, name, sql):
     folder = data_dir(scale)
     got = spark_rows(getattr(warehouse, name)(spark, folder))
-    want = duckdb_rows(sql, folder)
+    want = duckdb_rows(sql, folder, TABLES)
     assert len(got) == len(want)
     assert got == want

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendscope.operators import analytics, ingest, reports
+from trendscope.operators import analytics, ingest, places, reports, snapshots, watchlist
 from trendscope.plans.parameters import default_location, default_trend
-from trendscope.sources.tables import read_table
+from trendscope.sources.tables import read_table, shared_dir
 
 
 def raw_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,3 +163,88 @@ def trend_spread_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.trend_daily_summary(typed_trends(spark, tables_dir))
+
+
+# Hourly polls of the trends service.
+
+
+def trend_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "trend_snapshots")
+
+
+def snapshot_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.snapshot_dedupe(trend_snapshots(spark, tables_dir))
+
+
+def failed_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.failed_polls(trend_snapshots(spark, tables_dir))
+
+
+def latest_snapshot_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.latest_snapshot_per_hour(trend_snapshots(spark, tables_dir))
+
+
+def flatten_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.flatten_snapshots(trend_snapshots(spark, tables_dir), read_table(spark, tables_dir, "places"))
+
+
+def merge_snapshots_into_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = ingest.dedupe_trend_rows(typed_trends(spark, tables_dir))
+    return snapshots.merge_into_rankings(base, flatten_snapshots(spark, tables_dir))
+
+
+def snapshot_volume_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.snapshot_volume_revisions(trend_snapshots(spark, tables_dir))
+
+
+def poll_latency_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshots.poll_latency_by_place(trend_snapshots(spark, tables_dir))
+
+
+# Places and countries.
+
+
+def place_name_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.place_name_resolution(typed_trends(spark, tables_dir), read_table(spark, tables_dir, "places"))
+
+
+def place_hierarchy_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return places.place_hierarchy_paths(read_table(spark, tables_dir, "places"))
+
+
+def country_trend_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.country_trend_volume(
+        typed_trends(spark, tables_dir),
+        read_table(spark, tables_dir, "places"),
+        read_table(spark, tables_dir, "countries"),
+    )
+
+
+def volume_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.volume_rollup(
+        typed_trends(spark, tables_dir),
+        read_table(spark, tables_dir, "places"),
+        read_table(spark, tables_dir, "countries"),
+    )
+
+
+# Watchlist runs.
+
+
+def watchlist_hours_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return watchlist.watchlist_hours_trending(typed_trends(spark, tables_dir), read_table(spark, tables_dir, "watchlist"))
+
+
+def watchlist_tweet_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return watchlist.watchlist_tweet_volume(typed_trends(spark, tables_dir), read_table(spark, tables_dir, "watchlist"))
+
+
+def watchlist_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return watchlist.watchlist_timeline(typed_trends(spark, tables_dir), read_table(spark, tables_dir, "watchlist"))
+
+
+def watchlist_location_top_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return watchlist.watchlist_location_top_trends(
+        typed_trends(spark, tables_dir), read_table(spark, tables_dir, "watchlist")
+    )
