@@ -8,11 +8,11 @@ All are narrow transformations or one aggregation; none collects data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendscope.functions.convert import iso_date, lenient_int
-from trendscope.sources.csv import TREND_FIELDS
+from trendscope.sources.csv import TREND_FIELDS, write_csv
 
 TEXT_FIELDS = ("Trend_Name", "Location", "Date")
 NUMBER_FIELDS = ("Hour", "Rank", "Tweet_Volume")
@@ -133,3 +133,26 @@ def accepted_trend_rows(raw: DataFrame) -> DataFrame:
     """Raw lines that pass every quarantine rule, converted like normalize_trends."""
     clean = quarantine_reason(raw).where(F.col("reason").isNull()).drop("reason")
     return normalize_trends(clean)
+
+
+def split_trend_lines(raw: DataFrame, clean_path: str, quarantine_path: str) -> dict[str, int]:
+    """Write accepted lines (typed) and rejected lines (raw text and reason); return counts.
+
+    The raw input is classified once and the classification is checkpointed, so
+    both outputs come from the same pass and a lost executor recomputes from
+    the checkpoint, not from the input.
+    """
+    spark: SparkSession = raw.sparkSession
+    from trendscope.sources.tables import shared_dir
+
+    shared_dir(spark)
+    classified = quarantine_reason(raw).checkpoint()
+    rejected = classified.where(F.col("reason").isNotNull())
+    accepted = normalize_trends(classified.where(F.col("reason").isNull()).drop("reason"))
+    accepted.write.mode("overwrite").parquet(clean_path)
+    write_csv(rejected, quarantine_path)
+    counts = classified.agg(
+        F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("accepted"),
+        F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rejected"),
+    ).first()
+    return {"accepted": int(counts["accepted"]), "rejected": int(counts["rejected"])}

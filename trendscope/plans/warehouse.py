@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendscope.operators import analytics, ingest, places, reports, snapshots, watchlist
 from trendscope.plans.parameters import default_location, default_trend
-from trendscope.sources.tables import read_table, shared_dir
+from trendscope.plans import jobs
+from trendscope.sources.csv import roundtrip_trend_rows
+from trendscope.sources.tables import fresh_dir, read_table, shared_dir, table_path
 
 
 def raw_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,3 +250,22 @@ def watchlist_location_top_trends(spark: SparkSession, tables_dir: str) -> DataF
     return watchlist.watchlist_location_top_trends(
         typed_trends(spark, tables_dir), read_table(spark, tables_dir, "watchlist")
     )
+
+
+# Files in and out.
+
+
+def trend_rows_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed trend rows written as CSV with a header into a fresh shared folder and read back."""
+    return roundtrip_trend_rows(spark, typed_trends(spark, tables_dir), fresh_dir(spark, "roundtrip"))
+
+
+def report_runner(spark: SparkSession, tables_dir: str, report: str = "average_rank") -> DataFrame:
+    """Run a named report job from the raw trend table to a fresh folder; read its output back."""
+    argv = [report]
+    if jobs.REPORTS[report].argument == "trend":
+        argv.append(default_trend(typed_trends(spark, tables_dir)))
+    elif jobs.REPORTS[report].argument == "location":
+        argv.append(default_location(typed_trends(spark, tables_dir)))
+    argv += [table_path(tables_dir, "raw_trends"), fresh_dir(spark, f"report-{report}")]
+    return jobs.run_report(spark, jobs.parse_args(argv))

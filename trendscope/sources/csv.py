@@ -98,3 +98,17 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .options(**_DIALECT)
         .csv(path)
     )
+
+
+def write_trend_lines(df: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write six-field trend rows as headerless comma-separated lines (gzip by default).
+
+    The folder can be read back by :func:`read_trend_csv` and by the report jobs.
+    """
+    write_csv(df.select(*TREND_FIELDS), path, header=False, compression=compression)
+
+
+def roundtrip_trend_rows(spark: SparkSession, trends: DataFrame, path: str) -> DataFrame:
+    """Write typed trend rows with a header into ``path`` and read them back typed."""
+    write_csv(trends.select(*TREND_FIELDS), path)
+    return read_report_csv(spark, path, TYPED_TREND_SCHEMA)
