@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir, duckdb_rows, spark_rows
-from trendscope.operators import analytics_sql, reports_sql, sources_sql
+from trendscope.operators import analytics_sql, graph_sql, reports_sql, sources_sql
 from trendscope.plans import warehouse
 
 TABLES = ("raw_trends", "trend_snapshots", "places", "countries", "watchlist")
 
 CASES = [
+    ("co_trending_pairs", graph_sql.CO_TRENDING_PAIRS_SQL),
+    ("location_similarity", graph_sql.LOCATION_SIMILARITY_SQL),
     ("normalize_trends", reports_sql.NORMALIZE_TRENDS_SQL),
     ("invalid_rows", reports_sql.INVALID_ROWS_SQL),
     ("average_rank", reports_sql.AVERAGE_RANK_SQL),

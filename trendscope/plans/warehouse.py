@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendscope.operators import analytics, ingest, places, reports, snapshots, watchlist
+from trendscope.operators import analytics, approx, graph, ingest, places, reports, snapshots, watchlist
 from trendscope.plans.parameters import default_location, default_trend
 from trendscope.plans import jobs
 from trendscope.sources.csv import roundtrip_trend_rows
@@ -269,3 +269,63 @@ def report_runner(spark: SparkSession, tables_dir: str, report: str = "average_r
         argv.append(default_location(typed_trends(spark, tables_dir)))
     argv += [table_path(tables_dir, "raw_trends"), fresh_dir(spark, f"report-{report}")]
     return jobs.run_report(spark, jobs.parse_args(argv))
+
+
+# Approximate summaries.
+
+
+def approx_distinct_trends_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_trends_per_location(typed_trends(spark, tables_dir))
+
+
+def approx_distinct_places_per_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_places_per_trend(typed_trends(spark, tables_dir))
+
+
+def approx_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_rank_quantiles(typed_trends(spark, tables_dir))
+
+
+def approx_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_hitters(typed_trends(spark, tables_dir))
+
+
+def approx_top_trends_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_trends_per_day(typed_trends(spark, tables_dir))
+
+
+def sampled_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.sampled_daily_volume(typed_trends(spark, tables_dir))
+
+
+# Co-occurrence and similarity graphs (iterative ones checkpoint into the shared folder).
+
+
+def co_trending_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return graph.co_trending_pairs(typed_trends(spark, tables_dir))
+
+
+def co_trending_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return graph.co_trending_components(typed_trends(spark, tables_dir))
+
+
+def location_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return graph.location_similarity(typed_trends(spark, tables_dir))
+
+
+def similar_locations_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return graph.similar_locations_estimate(typed_trends(spark, tables_dir))
+
+
+def trend_spread_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return graph.trend_spread_influence(typed_trends(spark, tables_dir))
+
+
+def trend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return graph.trend_communities(typed_trends(spark, tables_dir))
