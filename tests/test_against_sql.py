@@ -7,10 +7,18 @@ import pytest
 from conftest import data_dir, duckdb_rows, spark_rows
 from trendscope.operators import analytics_sql, graph_sql, reports_sql, sources_sql
 from trendscope.plans import warehouse
+from trendscope.streaming import streams_sql
 
 TABLES = ("raw_trends", "trend_snapshots", "places", "countries", "watchlist")
 
 CASES = [
+    ("stream_raw_trends_ingest", streams_sql.STREAM_RAW_TRENDS_INGEST_SQL),
+    ("stream_snapshots_to_rankings", streams_sql.STREAM_SNAPSHOTS_TO_RANKINGS_SQL),
+    ("stream_hourly_number_ones", streams_sql.STREAM_HOURLY_NUMBER_ONES_SQL),
+    ("stream_first_number_one_alerts", streams_sql.STREAM_FIRST_NUMBER_ONE_ALERTS_SQL),
+    ("stream_running_trend_volume", streams_sql.STREAM_RUNNING_TREND_VOLUME_SQL),
+    ("stream_trend_sessions", streams_sql.STREAM_TREND_SESSIONS_SQL),
+    ("stream_late_poll_counts", streams_sql.STREAM_LATE_POLL_COUNTS_SQL),
     ("co_trending_pairs", graph_sql.CO_TRENDING_PAIRS_SQL),
     ("location_similarity", graph_sql.LOCATION_SIMILARITY_SQL),
     ("normalize_trends", reports_sql.NORMALIZE_TRENDS_SQL),

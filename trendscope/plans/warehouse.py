@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from trendscope.operators import analytics, approx, graph, ingest, places, reports, snapshots, watchlist
 from trendscope.plans.parameters import default_location, default_trend
 from trendscope.plans import jobs
+from trendscope.streaming import ingest as stream_ingest
+from trendscope.streaming import polls as stream_polls
+from trendscope.streaming.sources import poll_stream, raw_trend_stream, table_stream_path
 from trendscope.sources.csv import roundtrip_trend_rows
 from trendscope.sources.tables import fresh_dir, read_table, shared_dir, table_path
 
@@ -329,3 +332,58 @@ def trend_spread_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_dir(spark)
     return graph.trend_communities(typed_trends(spark, tables_dir))
+
+
+# Stream jobs.  Each run streams the table as it stands (an available-now
+# trigger), keeps its state and progress under a fresh folder of the shared
+# scratch area, and returns the resulting table.
+
+
+def _stream_run_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = fresh_dir(spark, label)
+    return f"{base}/store", f"{base}/checkpoint"
+
+
+def stream_raw_trends_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table, checkpoint = _stream_run_dirs(spark, "ingest")
+    source = raw_trend_stream(spark, table_stream_path(tables_dir, "raw_trends"), fmt="parquet")
+    stream_ingest.start_trend_ingest(source, table, checkpoint).awaitTermination()
+    return spark.read.parquet(table)
+
+
+def _slot_store(spark: SparkSession, tables_dir: str) -> str:
+    store, checkpoint = _stream_run_dirs(spark, "slots")
+    polls = poll_stream(spark, table_stream_path(tables_dir, "trend_snapshots"))
+    stream_polls.start_slot_stream(polls, store, checkpoint).awaitTermination()
+    return store
+
+
+def stream_snapshots_to_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    slots = stream_polls.current_slots(spark, _slot_store(spark, tables_dir))
+    return stream_polls.rankings_from_slots(slots, read_table(spark, tables_dir, "places"))
+
+
+def stream_hourly_number_ones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_polls.hourly_number_ones(stream_polls.current_slots(spark, _slot_store(spark, tables_dir)))
+
+
+def stream_running_trend_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_polls.running_trend_volume(stream_polls.current_slots(spark, _slot_store(spark, tables_dir)))
+
+
+def stream_trend_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_polls.trend_sessions(stream_polls.current_slots(spark, _slot_store(spark, tables_dir)))
+
+
+def stream_first_number_one_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, checkpoint = _stream_run_dirs(spark, "alerts")
+    polls = poll_stream(spark, table_stream_path(tables_dir, "trend_snapshots"))
+    stream_polls.start_alert_stream(polls, store, checkpoint).awaitTermination()
+    return stream_polls.read_alerts(spark, store)
+
+
+def stream_late_poll_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, checkpoint = _stream_run_dirs(spark, "late")
+    polls = poll_stream(spark, table_stream_path(tables_dir, "trend_snapshots"))
+    stream_polls.start_late_poll_stream(polls, store, checkpoint).awaitTermination()
+    return stream_polls.read_late_poll_counts(spark, store)
