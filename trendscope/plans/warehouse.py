@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendscope.operators import analytics, approx, graph, ingest, places, reports, snapshots, watchlist
+from trendscope.operators import analytics, approx, graph, ingest, models, places, reports, snapshots, watchlist
 from trendscope.plans.parameters import default_location, default_trend
 from trendscope.plans import jobs
 from trendscope.streaming import ingest as stream_ingest
@@ -387,3 +387,31 @@ def stream_late_poll_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     polls = poll_stream(spark, table_stream_path(tables_dir, "trend_snapshots"))
     stream_polls.start_late_poll_stream(polls, store, checkpoint).awaitTermination()
     return stream_polls.read_late_poll_counts(spark, store)
+
+
+# Forecasts and predictions (models checkpoint their training tables).
+
+
+def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return models.volume_forecast(typed_trends(spark, tables_dir))
+
+
+def number_one_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return models.number_one_prediction(typed_trends(spark, tables_dir))
+
+
+def trend_trajectory_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return models.trend_trajectory_clusters(typed_trends(spark, tables_dir))
+
+
+def unrecorded_volume_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return models.unrecorded_volume_imputation(typed_trends(spark, tables_dir))
+
+
+def trend_lifetime_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return models.trend_lifetime_prediction(typed_trends(spark, tables_dir))
