@@ -86,11 +86,20 @@ def write_csv(
     writer.csv(path)
 
 
+# The writer leaves nulls unquoted-empty and quotes empty text.  Reading with a
+# null marker that never occurs in text keeps the two apart.
+_NULL_MARKER = "\u0000"
+
+
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by :func:`write_csv` back with an explicit schema."""
+    """Read a folder written by :func:`write_csv` back with an explicit schema.
+
+    Empty text comes back as empty text and nulls as nulls.
+    """
     return (
         spark.read.schema(schema)
         .option("header", "true")
+        .option("nullValue", _NULL_MARKER)
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", "false")
