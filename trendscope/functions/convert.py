@@ -25,17 +25,44 @@ def _col(c: Column | str) -> Column:
 
 
 def lenient_int(text: Column | str) -> Column:
-    """Integer part of decimal text as int, or null when the text is not a number."""
-    return F.regexp_extract(_col(text), INTEGER_TEXT, 1).try_cast("int")
+    """Integer part of decimal text as int, or null when the text is not a number.
+
+    Plain integer text, the common case, is cast directly: when the first
+    character is a digit or sign and the last a digit, nothing is trimmed, so
+    a successful cast means the text was an integer.  Anything else goes
+    through the exact pattern.
+    """
+    t = _col(text)
+    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
+    plain = (first.between("0", "9") | first.isin("+", "-")) & last.between("0", "9")
+    exact = F.regexp_extract(t, INTEGER_TEXT, 1).try_cast("int")
+    return F.coalesce(F.when(plain, t.try_cast("int")), exact)
 
 
 def iso_date(text: Column | str) -> Column:
-    """The date written in ``text`` when it is a real yyyy-MM-dd date, else null."""
+    """The date written in ``text`` when it is a real yyyy-MM-dd date, else null.
+
+    Checked with integer arithmetic (month 1-12, day within the month's length)
+    rather than a date parser, which keeps the per-row cost low.
+    """
     t = _col(text)
-    parsed = F.try_to_date(t, "yyyy-MM-dd")
-    return F.when(
-        t.rlike(ISO_DATE_TEXT) & (F.date_format(parsed, "yyyy-MM-dd") == t), parsed
+    year = F.substring(t, 1, 4).try_cast("int")
+    month = F.substring(t, 6, 2).try_cast("int")
+    day = F.substring(t, 9, 2).try_cast("int")
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    month_days = (
+        F.when(month == 2, F.when(leap, 29).otherwise(28))
+        .when(month.isin(4, 6, 9, 11), 30)
+        .otherwise(31)
+    )
+    valid = (
+        t.rlike(ISO_DATE_TEXT)
+        & (year >= 1)
+        & month.between(1, 12)
+        & (day >= 1)
+        & (day <= month_days)
     )
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def calendar_hour(date_text: Column | str, hour: Column | str) -> Column:

@@ -64,10 +64,15 @@ def fold_text(value: str) -> str:
 
 
 def fold_case(col: Column | str) -> Column:
-    """Per-character case fold of a string column (null stays null)."""
+    """Per-character case fold of a string column (null stays null).
+
+    All exception characters are non-ASCII, so ASCII-only text (as many bytes
+    as characters) takes the plain ``lower`` path.
+    """
     c = F.col(col) if isinstance(col, str) else col
     src, dst = fold_exceptions()
-    return F.translate(F.lower(F.translate(c, src, dst)), FINAL_SIGMA, SMALL_SIGMA)
+    full = F.translate(F.lower(F.translate(c, src, dst)), FINAL_SIGMA, SMALL_SIGMA)
+    return F.when(F.octet_length(c) == F.length(c), F.lower(c)).otherwise(full)
 
 
 def equals_ignore_case(col: Column | str, value: str) -> Column:

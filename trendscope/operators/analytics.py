@@ -69,7 +69,8 @@ def trend_first_last_seen(trends: DataFrame) -> DataFrame:
 
 def _distinct_pair_hours(trends: DataFrame) -> DataFrame:
     seen = with_calendar_hour(trends.where(_not_null("Trend_Name", "Location")))
-    return seen.where(_not_null("hour_index")).select("Trend_Name", "Location", "hour_index").distinct()
+    hours = seen.where(_not_null("hour_index")).select("Trend_Name", "Location", "hour_index")
+    return hours.distinct()
 
 
 def trend_longest_streak(trends: DataFrame) -> DataFrame:
@@ -99,11 +100,10 @@ def trend_longest_streak(trends: DataFrame) -> DataFrame:
 def hourly_groups(trends: DataFrame) -> DataFrame:
     """One row per (trend, place, calendar hour) with the best rank in it."""
     seen = with_calendar_hour(trends.where(_not_null("Trend_Name", "Location", "Rank")))
-    return (
-        seen.where(_not_null("hour_index"))
-        .groupBy("Trend_Name", "Location", "hour_index")
-        .agg(F.min("Rank").alias("Rank"))
-    )
+    hours = seen.where(_not_null("hour_index")).select("Trend_Name", "Location", "hour_index", "Rank")
+    # Aggregate before the window: repeated rows collapse on the map side, so even
+    # a row copied many times never piles up in one task.
+    return hours.groupBy("Trend_Name", "Location", "hour_index").agg(F.min("Rank").alias("Rank"))
 
 
 def rank_movement(trends: DataFrame) -> DataFrame:
@@ -259,10 +259,9 @@ def volume_spikes(
     ``window_hours`` hours before, and at least ``min_history`` of them are needed.
     """
     seen = with_calendar_hour(trends.where(_not_null("Trend_Name", "Location") & (F.col("Tweet_Volume") > 0)))
-    hourly = (
-        seen.where(_not_null("hour_index"))
-        .groupBy("Trend_Name", "Location", "hour_index")
-        .agg(F.max("Tweet_Volume").alias("volume"))
+    hours = seen.where(_not_null("hour_index")).select("Trend_Name", "Location", "hour_index", "Tweet_Volume")
+    hourly = hours.groupBy("Trend_Name", "Location", "hour_index").agg(
+        F.max("Tweet_Volume").alias("volume")
     )
     w = Window.partitionBy("Trend_Name", "Location").orderBy("hour_index").rangeBetween(-window_hours, -1)
     scored = hourly.select(

@@ -12,7 +12,7 @@ trend's rows over many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendscope.functions.text import equals_ignore_case
@@ -83,27 +83,38 @@ def average_rank(trends: DataFrame) -> DataFrame:
     )
 
 
+# Salt groups per trend for the best-rank search: a hot trend's rows are spread
+# over this many window partitions.
+PEAK_SALT_BUCKETS = 64
+
+
 def peak_rank(trends: DataFrame) -> DataFrame:
     """Every row at which a trend held its own best (lowest) rank, ties and repeats kept.
 
-    The best rank per name is a map-side-combined aggregate, joined back to the
-    rows on (name, rank).  Adaptive execution broadcasts the aggregate when its
-    measured size is small and otherwise sort-merges, splitting a hot name's
-    partition when it is skewed.
+    Rows are ranked within (trend, salt) groups, the salt being a hash of the
+    row's place, time and volume.  A ``rank() == 1`` filter lets Spark keep only
+    each task's locally best rows before the shuffle, and the salt spreads a hot
+    trend over many tasks.  The surviving candidates hold every best row.  The
+    trend's overall best comes from a two-column partial aggregate and is
+    joined to the candidates on (name, rank), so the full rows are never
+    shuffled: only candidates and one row per trend are.
     """
-    named = _named(trends)
-    best = (
-        named.groupBy("Trend_Name")
-        .agg(F.min("Rank").alias("Highest_trending_rank"))
-        .where(F.col("Highest_trending_rank").isNotNull())
-        .select(F.col("Trend_Name").alias("Name"), "Highest_trending_rank")
+    ranked = _named(trends).where(F.col("Rank").isNotNull())
+    salt = F.pmod(F.xxhash64("Location", "Date", "Hour", "Tweet_Volume"), F.lit(PEAK_SALT_BUCKETS))
+    w = Window.partitionBy("Trend_Name", "salt").orderBy("Rank")
+    candidates = (
+        ranked.withColumn("salt", salt)
+        .withColumn("local_rank", F.rank().over(w))
+        .where(F.col("local_rank") == 1)
+        .drop("salt", "local_rank")
     )
-    joined = named.join(
+    best = ranked.groupBy(F.col("Trend_Name").alias("Name")).agg(F.min("Rank").alias("Highest_trending_rank"))
+    joined = candidates.join(
         best,
-        (named["Trend_Name"] == best["Name"]) & (named["Rank"] == best["Highest_trending_rank"]),
+        (candidates["Trend_Name"] == best["Name"]) & (candidates["Rank"] == best["Highest_trending_rank"]),
         "inner",
     )
-    return joined.select(*named.columns, "Name", "Highest_trending_rank").orderBy(*order_columns(PEAK_RANK_ORDER))
+    return joined.select(*trends.columns, "Name", "Highest_trending_rank").orderBy(*order_columns(PEAK_RANK_ORDER))
 
 
 def hours_trending(trends: DataFrame, trend: str, calendar: bool = False) -> DataFrame:
