@@ -298,16 +298,25 @@ def rank_median_per_trend(trends: DataFrame) -> DataFrame:
 
 
 def trend_spread_order(trends: DataFrame) -> DataFrame:
-    """Per (folded trend, place): first calendar hour, and its dense order among the places."""
+    """Per (folded trend, place): first calendar hour, and its dense order among the places.
+
+    The order is ranked over the distinct first hours of each trend, at most one
+    per hour of history however many places list the trend, and joined back to
+    the places; no task ever holds all places of a widespread trend.
+    """
     seen = with_calendar_hour(with_folded_name(trends.where(_not_null("Location")))).where(_not_null("hour_index"))
     first = seen.groupBy("folded", "Location").agg(F.min("hour_index").alias("first_index"))
+    # Aggregating over every column of ``first`` keeps both branches on the
+    # same exchange, so Spark reuses it instead of scanning the table twice.
+    hours = first.groupBy("folded", "first_index").agg(F.count("Location").alias("places_then"))
     w = Window.partitionBy("folded").orderBy("first_index")
-    return first.select(
+    ordered = hours.select("folded", "first_index", F.dense_rank().over(w).cast("int").alias("spread_order"))
+    return first.join(ordered, ["folded", "first_index"]).select(
         "folded",
         "Location",
         hour_index_date("first_index").alias("first_date"),
         hour_index_hour("first_index").alias("first_hour"),
-        F.dense_rank().over(w).cast("int").alias("spread_order"),
+        "spread_order",
     )
 
 

@@ -264,8 +264,10 @@ def spread_incidence(trends: DataFrame) -> DataFrame:
     first = seen.groupBy(
         fold_case("Trend_Name").alias("trend"), fold_case(trim_blanks("Location")).alias("place")
     ).agg(F.min("hour_index").alias("first_index"))
-    w = Window.partitionBy("trend")
-    return first.withColumn("origin", F.col("first_index") == F.min("first_index").over(w))
+    start = first.groupBy("trend").agg(F.min("first_index").alias("start_index"))
+    return first.join(start, "trend").select(
+        "trend", "place", "first_index", (F.col("first_index") == F.col("start_index")).alias("origin")
+    )
 
 
 def trend_spread_influence(

@@ -53,25 +53,36 @@ def place_name_resolution(trends: DataFrame, places: DataFrame) -> DataFrame:
     return resolve_place_names(counts, places)
 
 
-def location_countries(trends: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
-    """Per distinct place text: country_id and country_code when it resolves uniquely."""
-    resolved = place_name_resolution(trends, places).where(F.col("status") == "unique")
-    with_country = resolved.join(places.select("place_id", "country_id"), "place_id", "inner")
-    return with_country.join(countries.select("country_id", "country_code"), "country_id", "left").select(
-        "Location", "country_id", "country_code"
+def key_countries(places: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per place-name key held by exactly one place: its country_id and country_code.
+
+    Built from the places table alone (one row per key), so trend rows can be
+    matched to countries with one join on the key of their place text.
+    """
+    keyed = places.select(place_key("name").alias("key"), "place_id", "country_id")
+    unique = keyed.groupBy("key").agg(
+        F.count(F.lit(1)).alias("matches"), F.min("country_id").alias("country_id")
+    ).where((F.col("matches") == 1) & F.col("country_id").isNotNull())
+    return unique.join(countries.select("country_id", "country_code"), "country_id", "left").select(
+        "key", "country_id", "country_code"
     )
 
 
+def with_country(rows: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
+    """Add country_id and country_code to rows with a ``Location`` text (null when unresolved)."""
+    keyed = rows.withColumn("key", place_key("Location"))
+    return keyed.join(key_countries(places, countries), "key", "left").drop("key")
+
+
 def country_trend_volume(trends: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
     """Per (country, trend name): rows and total volume; unresolved rows share a null country."""
     per_place = trends.groupBy("Location", "Trend_Name").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("Tweet_Volume").cast("bigint")).alias("v")
     )
-    located = per_place.join(location_countries(trends, places, countries), "Location", "left")
-    cid = F.col("country_id")
-    return located.groupBy(cid, F.when(cid.isNotNull(), F.col("country_code")).alias("country_code"), "Trend_Name").agg(
+    located = with_country(per_place, places, countries)
+    return located.groupBy("country_id", "country_code", "Trend_Name").agg(
         F.sum("n").alias("rows"), F.sum("v").alias("total_volume")
-    ).select("country_id", "country_code", "Trend_Name", "rows", "total_volume")
+    )
 
 
 def volume_rollup(trends: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
@@ -79,9 +90,7 @@ def volume_rollup(trends: DataFrame, places: DataFrame, countries: DataFrame) ->
     per_day = trends.groupBy("Location", "Date").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("Tweet_Volume").cast("bigint")).alias("v")
     )
-    located = per_day.join(location_countries(trends, places, countries), "Location", "left").withColumn(
-        "country_code", F.when(F.col("country_id").isNotNull(), F.col("country_code"))
-    )
+    located = with_country(per_day, places, countries)
     rolled = located.rollup("country_code", "Location", "Date").agg(
         F.sum("n").alias("rows"),
         F.sum("v").alias("total_volume"),
