@@ -108,3 +108,33 @@ def test_quarantine_split_counts(spark, scratch_dir):
     raw = read_trend_csv(spark, _split_input(scratch_dir))
     counts = ingest.split_trend_lines(raw, os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "quarantine"))
     assert counts == {"accepted": len(GOLDEN_LINES), "rejected": 0}
+
+
+def test_versioned_publish_and_idempotent_merge(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from trendscope.operators import snapshots
+    from trendscope.sources.versioned import current_version, publish, read_current
+
+    root = os.path.join(scratch_dir, "rankings")
+    # Made-up rankings rows for the test.
+    base = spark.createDataFrame(
+        [("A", "P", "2025-03-01", 1, 1, 10), ("B", "P", "2025-03-01", 1, 2, 5), ("C", "Q", "2025-03-01", 1, 1, 7),
+         ("D", None, "2025-03-01", 1, 1, 1)],
+        "Trend_Name string, Location string, Date string, Hour int, Rank int, Tweet_Volume int",
+    )
+    updates = spark.createDataFrame(
+        [("Z", "P", "2025-03-01", 1, 1, 99)],
+        "Trend_Name string, Location string, Date string, Hour int, Rank int, Tweet_Volume int",
+    )
+    assert current_version(spark, root) is None
+    first = publish(base, root)
+    assert current_version(spark, root) == first
+    second = snapshots.publish_merged_rankings(root, updates)
+    after_once = spark_rows(read_current(spark, root))
+    third = snapshots.publish_merged_rankings(root, updates)
+    assert len({first, second, third}) == 3
+    assert spark_rows(read_current(spark, root)) == after_once
+    assert after_once == spark_rows(base.where(F.col("Location") != "P").union(updates).unionByName(
+        base.where(F.col("Location").isNull())))
+    assert spark_rows(spark.read.parquet(first)) == spark_rows(base)

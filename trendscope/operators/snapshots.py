@@ -122,6 +122,20 @@ def flatten_snapshots(snapshots: DataFrame, places: DataFrame) -> DataFrame:
 SLOT_COLUMNS = ("Location", "Date", "Hour")
 
 
+def publish_merged_rankings(base_root: str, updates: DataFrame) -> str:
+    """Merge ``updates`` into the published rankings table at ``base_root``; publish the result.
+
+    Reads the current version, replaces the updated slots and publishes a new
+    version (see :mod:`trendscope.sources.versioned`).  Readers see the old or
+    the new table; running it again with the same updates gives the same table.
+    """
+    from trendscope.sources.versioned import publish, read_current
+
+    spark = updates.sparkSession
+    merged = merge_into_rankings(read_current(spark, base_root), updates)
+    return publish(merged, base_root)
+
+
 def merge_into_rankings(base: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace every (Location, Date, Hour) slot present in ``updates`` by its update rows.
 

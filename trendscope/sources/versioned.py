@@ -1,0 +1,71 @@
+"""Publish a table as immutable versions behind a one-line pointer file.
+
+Each publication writes the full table into a new folder ``<root>/v-<id>``;
+when that write has committed, a small pointer file ``<root>/CURRENT`` is
+replaced to name it.  The pointer is written to a temporary name and renamed
+over the old one, so readers that resolve the pointer see the old version
+or the new one, never a partly written table.  A failed or repeated
+publication leaves the pointer on a complete version; old versions stay in
+place for readers still using them.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+POINTER = "CURRENT"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the current version of the table at ``root``, or None before the first one."""
+    fs, pointer = _fs(spark, f"{root.rstrip('/')}/{POINTER}")
+    if not fs.exists(pointer):
+        return None
+    stream = fs.open(pointer)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        name = reader.readLine()
+    finally:
+        stream.close()
+    return f"{root.rstrip('/')}/{name.strip()}"
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The table's current version."""
+    version = current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no published version under {root}")
+    return spark.read.parquet(version)
+
+
+def publish(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new version under ``root`` and make it current; return its folder."""
+    spark = df.sparkSession
+    name = f"v-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{name}"
+    df.write.mode("errorifexists").parquet(folder)
+    fs, pointer = _fs(spark, f"{root.rstrip('/')}/{POINTER}")
+    _, staged = _fs(spark, f"{root.rstrip('/')}/.{POINTER}-{uuid.uuid4().hex}")
+    out = fs.create(staged, True)
+    try:
+        out.write(bytearray(name + "\n", "utf-8"))
+    finally:
+        out.close()
+    jvm = spark.sparkContext._jvm
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        pointer.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(staged, pointer, options)
+    return folder
