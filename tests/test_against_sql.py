@@ -12,6 +12,9 @@ from trendscope.streaming import streams_sql
 TABLES = ("raw_trends", "trend_snapshots", "places", "countries", "watchlist")
 
 CASES = [
+    ("peak_rank_folded", reports_sql.PEAK_RANK_FOLDED_SQL),
+    ("trend_country_spread", sources_sql.TREND_COUNTRY_SPREAD_SQL),
+    ("place_daily_number_ones", sources_sql.PLACE_DAILY_NUMBER_ONES_SQL),
     ("stream_raw_trends_ingest", streams_sql.STREAM_RAW_TRENDS_INGEST_SQL),
     ("stream_snapshots_to_rankings", streams_sql.STREAM_SNAPSHOTS_TO_RANKINGS_SQL),
     ("stream_hourly_number_ones", streams_sql.STREAM_HOURLY_NUMBER_ONES_SQL),

@@ -13,9 +13,10 @@ result is checkpointed so lineage stays short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendscope.functions.convert import calendar_hour, hour_index_date, hour_index_hour
 from trendscope.functions.text import fold_case, trim_blanks
 
 
@@ -105,6 +106,68 @@ def volume_rollup(trends: DataFrame, places: DataFrame, countries: DataFrame) ->
     return rolled.select(level.alias("level"), "country_code", "Location", "Date", "rows", "total_volume")
 
 
+def key_places(places: DataFrame) -> DataFrame:
+    """Per place-name key held by exactly one place: that place's id."""
+    return (
+        places.select(place_key("name").alias("key"), "place_id")
+        .groupBy("key")
+        .agg(F.count(F.lit(1)).alias("matches"), F.min("place_id").alias("place_id"))
+        .where(F.col("matches") == 1)
+        .drop("matches")
+    )
+
+
+def trend_country_spread(trends: DataFrame, places: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per folded trend and country: first calendar hour there and the order countries picked it up.
+
+    Rows are matched to countries through their place name (unique matches
+    only).  ``hours_after_start`` counts from the trend's first hour in any
+    country; ``country_order`` is the dense order of first hours, so countries
+    reached in the same hour share an order.  The order is ranked over the
+    trend's distinct first hours (at most one per hour of history) and joined
+    back, so no task holds all countries of every trend at once.
+    """
+    seen = trends.where(F.col("Trend_Name").isNotNull() & F.col("Location").isNotNull()).select(
+        fold_case("Trend_Name").alias("folded"), "Location", calendar_hour("Date", "Hour").alias("h")
+    ).where(F.col("h").isNotNull())
+    per_place = seen.groupBy("folded", "Location").agg(F.min("h").alias("h"))
+    located = with_country(per_place, places, countries).where(F.col("country_id").isNotNull())
+    first = located.groupBy("folded", "country_id", "country_code").agg(F.min("h").alias("first_h"))
+    hours = first.groupBy("folded", "first_h").agg(F.count("country_id").alias("countries_then"))
+    w = Window.partitionBy("folded").orderBy("first_h")
+    ordered = hours.select(
+        "folded",
+        "first_h",
+        F.dense_rank().over(w).cast("int").alias("country_order"),
+        F.min("first_h").over(Window.partitionBy("folded")).alias("start_h"),
+    )
+    return first.join(ordered, ["folded", "first_h"]).select(
+        "folded",
+        "country_id",
+        "country_code",
+        hour_index_date("first_h").alias("first_date"),
+        hour_index_hour("first_h").alias("first_hour"),
+        (F.col("first_h") - F.col("start_h")).cast("bigint").alias("hours_after_start"),
+        "country_order",
+    )
+
+
+def place_daily_number_ones(trends: DataFrame, places: DataFrame) -> DataFrame:
+    """Per resolved place, date and trend name: hours of that day the trend held rank 1.
+
+    Place texts in any case or with stray blanks count for the one place they
+    name; rows whose place text names no place or several are left out.
+    """
+    rank1 = trends.where(
+        (F.col("Rank") == 1) & F.col("Location").isNotNull() & F.col("Date").isNotNull() & F.col("Hour").isNotNull()
+    )
+    per_text = rank1.groupBy("Location", "Date", "Trend_Name", "Hour").agg(F.count(F.lit(1)).alias("n"))
+    keyed = per_text.withColumn("key", place_key("Location")).join(key_places(places), "key")
+    return keyed.groupBy("place_id", "Date", "Trend_Name").agg(
+        F.count_distinct("Hour").alias("hours_at_number_one"), F.sum("n").alias("rows")
+    )
+
+
 def place_hierarchy_paths(places: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Per place: its chain of enclosing places up to the root, with depth and root id.
 

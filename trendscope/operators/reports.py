@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendscope.functions.text import equals_ignore_case
+from trendscope.functions.text import equals_ignore_case, fold_case
 
 OBSERVATION_COLUMNS = ("Trend_Name", "Location", "Date", "Hour", "Rank")
 
@@ -88,33 +88,58 @@ def average_rank(trends: DataFrame) -> DataFrame:
 PEAK_SALT_BUCKETS = 64
 
 
-def peak_rank(trends: DataFrame) -> DataFrame:
-    """Every row at which a trend held its own best (lowest) rank, ties and repeats kept.
+def best_rank_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Rows of ``rows`` at the lowest non-null Rank of their ``key``, ties and repeats kept.
 
-    Rows are ranked within (trend, salt) groups, the salt being a hash of the
+    Rows are ranked within (key, salt) groups, the salt being a hash of the
     row's place, time and volume.  A ``rank() == 1`` filter lets Spark keep only
     each task's locally best rows before the shuffle, and the salt spreads a hot
-    trend over many tasks.  The surviving candidates hold every best row.  The
-    trend's overall best comes from a two-column partial aggregate and is
-    joined to the candidates on (name, rank), so the full rows are never
-    shuffled: only candidates and one row per trend are.
+    key over many tasks.  The surviving candidates hold every best row.  The
+    key's overall best comes from a two-column partial aggregate and is joined
+    to the candidates, so full rows are never shuffled: only candidates and one
+    row per key are.  Adds ``Highest_trending_rank``.
     """
-    ranked = _named(trends).where(F.col("Rank").isNotNull())
+    ranked = rows.where(F.col(key).isNotNull() & F.col("Rank").isNotNull())
     salt = F.pmod(F.xxhash64("Location", "Date", "Hour", "Tweet_Volume"), F.lit(PEAK_SALT_BUCKETS))
-    w = Window.partitionBy("Trend_Name", "salt").orderBy("Rank")
+    w = Window.partitionBy(key, "salt").orderBy("Rank")
     candidates = (
         ranked.withColumn("salt", salt)
         .withColumn("local_rank", F.rank().over(w))
         .where(F.col("local_rank") == 1)
         .drop("salt", "local_rank")
     )
-    best = ranked.groupBy(F.col("Trend_Name").alias("Name")).agg(F.min("Rank").alias("Highest_trending_rank"))
+    best = ranked.groupBy(F.col(key).alias("_best_key")).agg(F.min("Rank").alias("Highest_trending_rank"))
     joined = candidates.join(
         best,
-        (candidates["Trend_Name"] == best["Name"]) & (candidates["Rank"] == best["Highest_trending_rank"]),
+        (candidates[key] == best["_best_key"]) & (candidates["Rank"] == best["Highest_trending_rank"]),
         "inner",
     )
-    return joined.select(*trends.columns, "Name", "Highest_trending_rank").orderBy(*order_columns(PEAK_RANK_ORDER))
+    return joined.drop("_best_key")
+
+
+def peak_rank(trends: DataFrame) -> DataFrame:
+    """Every row at which a trend held its own best (lowest) rank, ties and repeats kept.
+
+    See :func:`best_rank_rows` for how the best rows are found without
+    shuffling full rows or piling a hot trend into one task.
+    """
+    best = best_rank_rows(trends, "Trend_Name")
+    return best.select(
+        *trends.columns, F.col("Trend_Name").alias("Name"), "Highest_trending_rank"
+    ).orderBy(*order_columns(PEAK_RANK_ORDER))
+
+
+def peak_rank_folded(trends: DataFrame) -> DataFrame:
+    """The peak-rank report with spellings that differ only in case merged into one trend.
+
+    Every row whose folded name reaches the folded trend's best rank, with the
+    stored spelling kept in Trend_Name.
+    """
+    folded = trends.where(F.col("Trend_Name").isNotNull()).withColumn("folded", fold_case("Trend_Name"))
+    best = best_rank_rows(folded, "folded")
+    return best.select("folded", *trends.columns, "Highest_trending_rank").orderBy(
+        F.asc("Highest_trending_rank"), F.asc("folded"), *order_columns(PEAK_RANK_ORDER[1:])
+    )
 
 
 def hours_trending(trends: DataFrame, trend: str, calendar: bool = False) -> DataFrame:

@@ -120,3 +120,10 @@ WHERE Location IS NOT NULL AND Date IS NOT NULL AND Hour IS NOT NULL AND Rank IS
 GROUP BY Location, Date, Hour, Rank
 HAVING count(DISTINCT (Trend_Name, Tweet_Volume)) > 1
 """
+
+PEAK_RANK_FOLDED_SQL = f"""{_WITH},
+f AS (SELECT {fold_sql('Trend_Name')} AS folded, * FROM trends WHERE Trend_Name IS NOT NULL)
+SELECT f.*, b.Highest_trending_rank
+FROM f JOIN (SELECT folded, min(Rank) AS Highest_trending_rank FROM f GROUP BY folded) b
+  ON f.folded = b.folded AND f.Rank = b.Highest_trending_rank
+"""

@@ -158,3 +158,34 @@ WITH t AS ({TYPED_TRENDS_SQL})
 SELECT w.watch_id, t.Trend_Name, t.Location, t.Date, t.Hour, t.Rank
 FROM t JOIN {_WATCH_PLACES} w ON {fold_sql('t.Location')} = w.key WHERE t.Rank = 1
 """
+
+_TYPED = f"({TYPED_TRENDS_SQL})"
+_UNIQUE_KEYS = f"""(SELECT {fold_sql("trim(name, ' ')")} AS key, min(place_id) AS place_id, min(country_id) AS country_id
+                   FROM places GROUP BY 1 HAVING count(*) = 1)"""
+_VALID_HIDX = (
+    "CASE WHEN regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND strftime(TRY_STRPTIME(Date, '%Y-%m-%d'), '%Y-%m-%d') = Date AND Hour BETWEEN 0 AND 23 THEN "
+    "CAST(date_diff('day', DATE '1970-01-01', CAST(TRY_STRPTIME(Date, '%Y-%m-%d') AS DATE)) AS BIGINT) * 24 + Hour END"
+)
+
+TREND_COUNTRY_SPREAD_SQL = f"""
+WITH s AS (SELECT {fold_sql('Trend_Name')} AS folded, Location, {_VALID_HIDX} AS h FROM {_TYPED} t
+           WHERE Trend_Name IS NOT NULL AND Location IS NOT NULL),
+f AS (SELECT s.folded, k.country_id, c.country_code, min(s.h) AS first_h
+      FROM s JOIN {_UNIQUE_KEYS} k ON k.key = {fold_sql("trim(s.Location, ' ')")}
+      LEFT JOIN countries c ON c.country_id = k.country_id
+      WHERE s.h IS NOT NULL AND k.country_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT folded, country_id, country_code,
+       strftime(DATE '1970-01-01' + CAST(floor(first_h / 24) AS INTEGER), '%Y-%m-%d') AS first_date,
+       CAST(first_h % 24 AS INTEGER) AS first_hour,
+       first_h - min(first_h) OVER (PARTITION BY folded) AS hours_after_start,
+       CAST(dense_rank() OVER (PARTITION BY folded ORDER BY first_h) AS INTEGER) AS country_order
+FROM f
+"""
+
+PLACE_DAILY_NUMBER_ONES_SQL = f"""
+SELECT k.place_id, t.Date, t.Trend_Name, count(DISTINCT t.Hour) AS hours_at_number_one, count(*) AS rows
+FROM {_TYPED} t JOIN {_UNIQUE_KEYS} k ON k.key = {fold_sql("trim(t.Location, ' ')")}
+WHERE t.Rank = 1 AND t.Location IS NOT NULL AND t.Date IS NOT NULL AND t.Hour IS NOT NULL
+GROUP BY 1, 2, 3
+"""

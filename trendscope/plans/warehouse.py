@@ -415,3 +415,22 @@ def unrecorded_volume_imputation(spark: SparkSession, tables_dir: str) -> DataFr
 def trend_lifetime_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_dir(spark)
     return models.trend_lifetime_prediction(typed_trends(spark, tables_dir))
+
+
+# Further reports on the same tables.
+
+
+def peak_rank_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.peak_rank_folded(typed_trends(spark, tables_dir))
+
+
+def trend_country_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.trend_country_spread(
+        typed_trends(spark, tables_dir),
+        read_table(spark, tables_dir, "places"),
+        read_table(spark, tables_dir, "countries"),
+    )
+
+
+def place_daily_number_ones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return places.place_daily_number_ones(typed_trends(spark, tables_dir), read_table(spark, tables_dir, "places"))
