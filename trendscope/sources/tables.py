@@ -29,19 +29,23 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder named by ``spark.checkpoint.dir``.
 
     Checkpoints, intermediate tables and stream state go there so that every
-    executor can reach them and they survive the loss of any one machine.  In
-    local mode, with no setting, a fresh local folder is used instead (it is the
-    only machine); on a cluster the setting is required.
+    executor can reach them and they survive the loss of any one machine.  A
+    setting made on the running session is passed on to the SparkContext, so
+    ``DataFrame.checkpoint`` uses it too.  In local mode, with no setting, a
+    fresh local folder is used instead (it is the only machine); on a cluster
+    the setting is required.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+        configured = sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
+    if sc.master.startswith("local"):
         local = tempfile.mkdtemp(prefix="trendscope-")
-        spark.sparkContext.setCheckpointDir(os.path.join(local, "checkpoints"))
+        sc.setCheckpointDir(os.path.join(local, "checkpoints"))
         return local
     raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
 
