@@ -42,27 +42,13 @@ def lenient_int(text: Column | str) -> Column:
 def iso_date(text: Column | str) -> Column:
     """The date written in ``text`` when it is a real yyyy-MM-dd date, else null.
 
-    Checked with integer arithmetic (month 1-12, day within the month's length)
-    rather than a date parser, which keeps the per-row cost low.
+    A cheap shape check (four, two and two digits) guards one strict parse,
+    which rejects days past the month's end and February 29 outside leap
+    years.  The expression stays small, which matters where it is evaluated
+    inside a filter, since filters get no common-subexpression elimination.
     """
     t = _col(text)
-    year = F.substring(t, 1, 4).try_cast("int")
-    month = F.substring(t, 6, 2).try_cast("int")
-    day = F.substring(t, 9, 2).try_cast("int")
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    month_days = (
-        F.when(month == 2, F.when(leap, 29).otherwise(28))
-        .when(month.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-    valid = (
-        t.rlike(ISO_DATE_TEXT)
-        & (year >= 1)
-        & month.between(1, 12)
-        & (day >= 1)
-        & (day <= month_days)
-    )
-    return F.when(valid, F.make_date(year, month, day))
+    return F.when(t.rlike(ISO_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def calendar_hour(date_text: Column | str, hour: Column | str) -> Column:
