@@ -290,6 +290,7 @@ def approx_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    shared_dir(spark)
     return approx.approx_heavy_hitters(typed_trends(spark, tables_dir))
 
 
