@@ -57,10 +57,18 @@ def test_scan_reads_only_needed_columns(spark):
     assert set(re.findall(r"(\w+):", schema)) == {"Trend_Name", "Tweet_Volume"}
 
 
-def test_peak_rank_never_shuffles_full_rows_for_the_best_rank(spark):
+def test_peak_rank_broadcasts_a_small_best_rank_table(spark):
+    plan = _plan(warehouse.peak_rank(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert plan.count("raw_trends.parquet") == 1
+
+
+def test_peak_rank_with_many_keys_shuffles_only_candidates(spark, monkeypatch):
+    from trendscope.operators import reports
+
+    monkeypatch.setattr(reports, "BEST_BROADCAST_ROWS", 0)
     plan = _plan(warehouse.peak_rank(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in plan
-    assert plan.count("raw_trends.parquet") == 2
 
 
 def test_country_rollups_scan_trends_once(spark):

@@ -108,3 +108,17 @@ def test_half_even_rounding(spark):
         (r[0], r[1]) for r in reports.average_rank(ingest.normalize_trends(make_raw(spark, lines))).collect()
     )
     assert out == {"A": 1.12, "B": 1.38, "C": 1.22}
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_peak_rank_paths_agree(spark, monkeypatch, limit):
+    from conftest import data_dir, spark_rows
+    from trendscope.plans import warehouse
+
+    typed = warehouse.typed_trends(spark, data_dir("odd"))
+    monkeypatch.setattr(reports, "BEST_BROADCAST_ROWS", limit)
+    got = [tuple(r) for r in reports.peak_rank(typed).collect()]
+    monkeypatch.setattr(reports, "BEST_BROADCAST_ROWS", 1 - limit if limit == 0 else 0)
+    other = [tuple(r) for r in reports.peak_rank(typed).collect()]
+    assert got == other
+    assert spark_rows(reports.peak_rank_folded(typed)) is not None

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendscope.functions.text import equals_ignore_case, fold_case
+from trendscope.sources.tables import shared_dir
 
 OBSERVATION_COLUMNS = ("Trend_Name", "Location", "Date", "Hour", "Rank")
 
@@ -87,31 +88,46 @@ def average_rank(trends: DataFrame) -> DataFrame:
 # over this many window partitions.
 PEAK_SALT_BUCKETS = 64
 
+# Largest number of per-key best ranks joined by broadcast (about 100 MB of
+# hash table); more keys take the salted candidate search.
+BEST_BROADCAST_ROWS = 1_000_000
+
 
 def best_rank_rows(rows: DataFrame, key: str) -> DataFrame:
     """Rows of ``rows`` at the lowest non-null Rank of their ``key``, ties and repeats kept.
 
-    Rows are ranked within (key, salt) groups, the salt being a hash of the
-    row's place, time and volume.  A ``rank() == 1`` filter lets Spark keep only
-    each task's locally best rows before the shuffle, and the salt spreads a hot
-    key over many tasks.  The surviving candidates hold every best row.  The
-    key's overall best comes from a two-column partial aggregate and is joined
-    to the candidates, so full rows are never shuffled: only candidates and one
-    row per key are.  Adds ``Highest_trending_rank``.
+    The best rank per key comes from a two-column partial aggregate, which is
+    checkpointed and counted.  When it has at most ``BEST_BROADCAST_ROWS``
+    keys it is broadcast and joined to the rows where they are, so the rows
+    are never shuffled or sorted.  With more keys, rows are first ranked within
+    (key, salt) groups, the salt being a hash of the row's place, time and
+    volume: a ``rank() == 1`` filter keeps only each task's locally best rows
+    before the shuffle, the salt spreads a hot key over many tasks, and only
+    those candidates are joined to the best ranks.  Adds
+    ``Highest_trending_rank``.
     """
     ranked = rows.where(F.col(key).isNotNull() & F.col("Rank").isNotNull())
-    salt = F.pmod(F.xxhash64("Location", "Date", "Hour", "Tweet_Volume"), F.lit(PEAK_SALT_BUCKETS))
-    w = Window.partitionBy(key, "salt").orderBy("Rank")
-    candidates = (
-        ranked.withColumn("salt", salt)
-        .withColumn("local_rank", F.rank().over(w))
-        .where(F.col("local_rank") == 1)
-        .drop("salt", "local_rank")
+    shared_dir(rows.sparkSession)
+    best = (
+        ranked.groupBy(F.col(key).alias("_best_key"))
+        .agg(F.min("Rank").alias("Highest_trending_rank"))
+        .checkpoint()
     )
-    best = ranked.groupBy(F.col(key).alias("_best_key")).agg(F.min("Rank").alias("Highest_trending_rank"))
+    if best.count() <= BEST_BROADCAST_ROWS:
+        candidates, best_side = ranked, F.broadcast(best)
+    else:
+        salt = F.pmod(F.xxhash64("Location", "Date", "Hour", "Tweet_Volume"), F.lit(PEAK_SALT_BUCKETS))
+        w = Window.partitionBy(key, "salt").orderBy("Rank")
+        candidates = (
+            ranked.withColumn("salt", salt)
+            .withColumn("local_rank", F.rank().over(w))
+            .where(F.col("local_rank") == 1)
+            .drop("salt", "local_rank")
+        )
+        best_side = best
     joined = candidates.join(
-        best,
-        (candidates[key] == best["_best_key"]) & (candidates["Rank"] == best["Highest_trending_rank"]),
+        best_side,
+        (candidates[key] == best_side["_best_key"]) & (candidates["Rank"] == best_side["Highest_trending_rank"]),
         "inner",
     )
     return joined.drop("_best_key")
