@@ -271,7 +271,7 @@ def spread_incidence(trends: DataFrame) -> DataFrame:
 
 
 def trend_spread_influence(
-    trends: DataFrame, damping: float = 0.85, rounds: int = 20
+    trends: DataFrame, damping: float = 0.85, rounds: int = 20, checkpoint_every: int = 5
 ) -> DataFrame:
     """PageRank of places over 'adopter place -> trend -> origin places' walks.
 
@@ -279,6 +279,12 @@ def trend_spread_influence(
     score, split over the trends it adopted, to the places where those trends
     first appeared.  Places rank high when trends tend to start there and are
     picked up by other influential places.
+
+    Uses the linear-system form of PageRank: iterate
+    ``x <- damping * P^T x + (1 - damping) / n`` and normalise at the end, which
+    equals PageRank with the mass of places that adopted nothing spread
+    uniformly, without a driver round trip per round.  State is checkpointed
+    every ``checkpoint_every`` rounds to keep lineage short.
     """
     inc = spread_incidence(trends).checkpoint()
     places = inc.select("place").distinct().checkpoint()
@@ -296,28 +302,22 @@ def trend_spread_influence(
     walk_a = adopted.join(out_deg, "place").select("place", "trend", (1.0 / F.col("deg")).alias("w1")).checkpoint()
     walk_b = origins.join(n_origins, "trend").select("trend", "origin", (1.0 / F.col("k")).alias("w2")).checkpoint()
     scores = places.withColumn("score", F.lit(1.0 / n))
-    for _ in range(rounds):
+    for i in range(1, rounds + 1):
         to_trend = walk_a.join(scores, "place").groupBy("trend").agg(F.sum(F.col("score") * F.col("w1")).alias("m"))
         to_place = walk_b.join(to_trend, "trend").groupBy(F.col("origin").alias("place")).agg(
             F.sum(F.col("m") * F.col("w2")).alias("inflow")
         )
-        moved = to_place.agg(F.sum("inflow")).first()[0] or 0.0
-        leak = max(0.0, 1.0 - moved)
-        scores = (
-            places.join(to_place, "place", "left")
-            .select(
-                "place",
-                (
-                    F.lit((1.0 - damping) / n)
-                    + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(leak / n))
-                ).alias("score"),
-            )
-            .checkpoint()
+        scores = places.join(to_place, "place", "left").select(
+            "place",
+            (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"),
         )
+        if i % checkpoint_every == 0 or i == rounds:
+            scores = scores.checkpoint()
+    total = scores.agg(F.sum("score")).first()[0] or 1.0
     originated = origins.groupBy(F.col("origin").alias("place")).agg(F.count(F.lit(1)).alias("originated"))
     ranked = scores.join(originated, "place", "left").select(
         F.col("place").alias("Location"),
-        "score",
+        (F.col("score") / F.lit(total)).alias("score"),
         F.coalesce(F.col("originated"), F.lit(0)).cast("bigint").alias("originated"),
     )
     return ranked.orderBy(F.desc("score"), F.asc("Location"))
