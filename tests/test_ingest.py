@@ -104,3 +104,10 @@ def test_dedupe_and_conflicts(spark):
     assert ingest.dedupe_trend_rows(typed).count() == 4
     conflicts = [tuple(r) for r in ingest.listing_conflicts(typed).collect()]
     assert conflicts == [("P", "2025-03-01", 1, 1, 2, 3)]
+
+
+def test_quoted_fields_follow_rfc4180(spark):
+    # Made-up lines: a doubled quote inside a quoted name, and a quoted comma.
+    lines = ['"He said ""hi""",Boston,2020-10-01,9,1,5', '"a,b",Boston,2020-10-01,9,2,6', ",Boston,2020-10-01,9,3,7"]
+    got = [r[0] for r in ingest.normalize_trends(make_raw(spark, lines)).collect()]
+    assert got == ['He said "hi"', "a,b", None]

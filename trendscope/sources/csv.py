@@ -3,6 +3,9 @@
 Input lines carry six positional fields and no header.  They are read as text
 with an explicit schema (no inference, no comment character, so hashtags
 survive), missing trailing fields become null and extra fields are ignored.
+Quoted fields follow RFC 4180: a quote inside a quoted field is doubled, the
+way common CSV tools and this module's writer produce it.  An empty field
+reads as null.
 The same reader handles a single file or a folder of plain and gzip files on
 any Hadoop file system; the codec is chosen by file extension.
 
@@ -41,14 +44,21 @@ _DIALECT = {
 }
 
 
+# Reader options for headerless trend lines, shared by batch and stream readers.
+TREND_LINE_OPTIONS = {
+    "header": "false",
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    **_DIALECT,
+}
+
+
 def read_trend_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Read headerless six-field trend lines as six nullable text columns."""
     return (
         spark.read.schema(RAW_TREND_SCHEMA)
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+        .options(**TREND_LINE_OPTIONS)
         .csv(path if isinstance(path, str) else list(path))
     )
 
