@@ -1,4 +1,4 @@
-"""Each warehouse query against its reference SQL, run by DuckDB on the same tables."""
+"""Each warehouse query against its expected-result SQL, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the descriptive analytics, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the descriptive analytics, used to test them.
 
 Statements read ``raw_trends`` and convert it as the reports do (see
 :mod:`trendscope.operators.reports_sql`).  ``hidx`` is the calendar-hour index:

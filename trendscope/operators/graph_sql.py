@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact graph queries, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the exact graph queries, used to test them.
 
 The similarity statement compares every pair of places directly, which is
 fine for test-sized tables; the library uses prefix filtering instead.

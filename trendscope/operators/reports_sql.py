@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trend reports, used to test them.
+"""Expected-result SQL (DuckDB dialect) for the trend reports, used to test them.
 
 Every statement reads the raw text table ``raw_trends`` and converts it the way
 :func:`trendscope.operators.ingest.normalize_trends` does.  Filter arguments are

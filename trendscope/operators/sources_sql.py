@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the poll, place and watchlist queries.
+"""Expected-result SQL (DuckDB dialect) for the poll, place and watchlist queries.
 
 Statements read the tables ``raw_trends``, ``trend_snapshots``, ``places``,
 ``countries`` and ``watchlist`` under those names.  Hours are whole UTC hours

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final results of the stream jobs.
+"""Expected-result SQL (DuckDB dialect) for the final results of the stream jobs.
 
 A stream job's final table, after the whole input has streamed through, must
 equal these batch statements over the same polls, whatever the batch
