@@ -111,3 +111,15 @@ def test_quoted_fields_follow_rfc4180(spark):
     lines = ['"He said ""hi""",Boston,2020-10-01,9,1,5', '"a,b",Boston,2020-10-01,9,2,6', ",Boston,2020-10-01,9,3,7"]
     got = [r[0] for r in ingest.normalize_trends(make_raw(spark, lines)).collect()]
     assert got == ['He said "hi"', "a,b", None]
+
+
+def test_fold_matches_the_per_character_rule_across_the_bmp(spark):
+    import unicodedata
+
+    chars = [chr(c) for c in range(0x10000) if not (0xD800 <= c <= 0xDFFF)]
+    df = spark.createDataFrame([("a" + c + "b",) for c in chars], "w string")
+    folded = [r[0] for r in df.select(fold_case("w")).collect()]
+    mismatched = [c for c, f in zip(chars, folded) if f != fold_text("a" + c + "b")]
+    # Characters newer than Python's Unicode tables may differ; every assigned one agrees.
+    assert all(unicodedata.category(c) == "Cn" for c in mismatched)
+    assert len(mismatched) < 50
