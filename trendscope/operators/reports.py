@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendscope.functions.text import equals_ignore_case, fold_case
-from trendscope.sources.tables import shared_dir
+from trendscope.sources.tables import checkpoint_if_possible
 
 OBSERVATION_COLUMNS = ("Trend_Name", "Location", "Date", "Hour", "Rank")
 
@@ -97,7 +97,7 @@ def best_rank_rows(rows: DataFrame, key: str) -> DataFrame:
     """Rows of ``rows`` at the lowest non-null Rank of their ``key``, ties and repeats kept.
 
     The best rank per key comes from a two-column partial aggregate, which is
-    checkpointed and counted.  When it has at most ``BEST_BROADCAST_ROWS``
+    checkpointed (when a shared folder is configured) and counted.  When it has at most ``BEST_BROADCAST_ROWS``
     keys it is broadcast and joined to the rows where they are, so the rows
     are never shuffled or sorted.  With more keys, rows are first ranked within
     (key, salt) groups, the salt being a hash of the row's place, time and
@@ -107,11 +107,8 @@ def best_rank_rows(rows: DataFrame, key: str) -> DataFrame:
     ``Highest_trending_rank``.
     """
     ranked = rows.where(F.col(key).isNotNull() & F.col("Rank").isNotNull())
-    shared_dir(rows.sparkSession)
-    best = (
-        ranked.groupBy(F.col(key).alias("_best_key"))
-        .agg(F.min("Rank").alias("Highest_trending_rank"))
-        .checkpoint()
+    best = checkpoint_if_possible(
+        ranked.groupBy(F.col(key).alias("_best_key")).agg(F.min("Rank").alias("Highest_trending_rank"))
     )
     if best.count() <= BEST_BROADCAST_ROWS:
         candidates, best_side = ranked, F.broadcast(best)

@@ -53,3 +53,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under :func:`shared_dir` for one run's output."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint_if_possible(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder, or ``df`` itself when none is configured.
+
+    For small intermediate results that are read twice: with a shared folder
+    they are computed once, without one they are simply computed again.
+    """
+    try:
+        shared_dir(df.sparkSession)
+    except RuntimeError:
+        return df
+    return df.checkpoint()
