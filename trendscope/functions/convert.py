@@ -42,13 +42,14 @@ def lenient_int(text: Column | str) -> Column:
 def iso_date(text: Column | str) -> Column:
     """The date written in ``text`` when it is a real yyyy-MM-dd date, else null.
 
-    A cheap shape check (four, two and two digits) guards one strict parse,
-    which rejects days past the month's end and February 29 outside leap
-    years.  The expression stays small, which matters where it is evaluated
-    inside a filter, since filters get no common-subexpression elimination.
+    A cheap shape check (four, two and two digits) guards a cast to date, which
+    uses Spark's hand-written date parser (no formatter) and rejects days past
+    the month's end and February 29 outside leap years.  The expression stays
+    small and cheap, which matters where it is evaluated inside a filter, since
+    filters get no common-subexpression elimination.
     """
     t = _col(text)
-    return F.when(t.rlike(ISO_DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DATE_TEXT), t.try_cast("date"))
 
 
 def calendar_hour(date_text: Column | str, hour: Column | str) -> Column:
