@@ -48,6 +48,7 @@ def test_slot_stream_with_restart_equals_batch(spark, poll_parts, tmp_path):
     landing, store, ck = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ck")
     _land(paths[:3], landing)
     stream_polls.start_slot_stream(poll_stream(spark, landing, 1), store, ck).awaitTermination()
+    assert stream_polls.compact_slots(spark, store) is not None
     _land(paths[3:], landing)
     stream_polls.start_slot_stream(poll_stream(spark, landing, 1), store, ck).awaitTermination()
     slots = stream_polls.current_slots(spark, store)

@@ -31,7 +31,8 @@ from trendscope.operators.snapshots import SECONDS_PER_HOUR, flatten_listings, h
 from trendscope.streaming.sources import (
     BATCH_COLUMN,
     POLL_SCHEMA,
-    newest_per_key,
+    compact_store,
+    current_view,
     read_store,
     write_batch,
 )
@@ -119,7 +120,12 @@ def current_slots(spark: SparkSession, store: str) -> DataFrame:
     A later batch only rewrites a slot when its state changed, and state only
     moves to a later fetch, so the newest entry is the latest poll.
     """
-    return newest_per_key(read_store(spark, store, SLOT_SCHEMA), ["place_id", "hour_start"])
+    return current_view(spark, store, SLOT_SCHEMA, ["place_id", "hour_start"])
+
+
+def compact_slots(spark: SparkSession, store: str) -> str | None:
+    """Fold the slot store's batches into one row per slot (see :func:`compact_store`)."""
+    return compact_store(spark, store, SLOT_SCHEMA, ["place_id", "hour_start"])
 
 
 def rankings_from_slots(slots: DataFrame, places: DataFrame) -> DataFrame:
@@ -235,4 +241,4 @@ def start_late_poll_stream(
 
 
 def read_late_poll_counts(spark: SparkSession, store: str) -> DataFrame:
-    return newest_per_key(read_store(spark, store, LATE_SCHEMA), ["hour_start"])
+    return current_view(spark, store, LATE_SCHEMA, ["hour_start"])
