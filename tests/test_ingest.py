@@ -123,3 +123,43 @@ def test_fold_matches_the_per_character_rule_across_the_bmp(spark):
     # Characters newer than Python's Unicode tables may differ; every assigned one agrees.
     assert all(unicodedata.category(c) == "Cn" for c in mismatched)
     assert len(mismatched) < 50
+
+
+def _int_rule(text):
+    """The conversion rule written directly: optional sign, digits, optional dot and digits."""
+    import re
+
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text, flags=re.ASCII):
+        return None
+    value = int(text.split(".")[0])
+    return value if -(2**31) <= value < 2**31 else None
+
+
+def test_integer_conversion_matches_the_rule_on_random_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    pieces = st.sampled_from(["0", "7", "9", "12", "-", "+", ".", " ", "e", "x", ",", "2147483648", "٣", "\t", ""])
+    texts = st.lists(st.lists(pieces, max_size=6).map("".join), min_size=50, max_size=200)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "t string")
+        got = [r[0] for r in df.select(lenient_int("t")).collect()]
+        assert got == [_int_rule(v) for v in values]
+
+    check()
+
+
+def test_quarantine_split_writes_both_sides(spark, scratch_dir):
+    import os
+
+    raw = make_raw(spark, DIRTY_LINES + ["E,Boston,2020-10-01,9,1,5"])
+    clean, rejected = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "rejected")
+    counts = ingest.split_trend_lines(raw, clean, rejected)
+    assert counts["accepted"] + counts["rejected"] == len(DIRTY_LINES) + 1
+    assert spark.read.parquet(clean).count() == counts["accepted"]
+    back = spark.read.option("header", "true").option("escape", '"').csv(rejected)
+    assert back.count() == counts["rejected"]
+    assert set(r["reason"] for r in back.collect()) <= set(ingest.QUARANTINE_REASONS)
