@@ -117,24 +117,25 @@ def test_versioned_publish_and_idempotent_merge(spark, scratch_dir):
     from trendscope.sources.versioned import current_version, publish, read_current
 
     root = os.path.join(scratch_dir, "rankings")
-    # Made-up rankings rows for the test.
+    schema = "Trend_Name string, Location string, Date string, Hour int, Rank int, Tweet_Volume int"
+    # Made-up rankings rows for the test, over two dates plus null and empty dates.
     base = spark.createDataFrame(
         [("A", "P", "2025-03-01", 1, 1, 10), ("B", "P", "2025-03-01", 1, 2, 5), ("C", "Q", "2025-03-01", 1, 1, 7),
-         ("D", None, "2025-03-01", 1, 1, 1)],
-        "Trend_Name string, Location string, Date string, Hour int, Rank int, Tweet_Volume int",
-    )
-    updates = spark.createDataFrame(
-        [("Z", "P", "2025-03-01", 1, 1, 99)],
-        "Trend_Name string, Location string, Date string, Hour int, Rank int, Tweet_Volume int",
+         ("D", None, "2025-03-01", 1, 1, 1), ("E", "P", "2025-03-02", 3, 1, 2), ("F", "P", None, 3, 1, 2),
+         ("G", "P", "", 3, 1, 2), ("H", "P", "03/07/2025", 3, 1, 2)],
+        schema,
     )
+    updates = spark.createDataFrame([("Z", "P", "2025-03-01", 1, 1, 99)], schema)
     assert current_version(spark, root) is None
-    first = publish(base, root)
-    assert current_version(spark, root) == first
+    first = publish(base, root, "Date")
+    assert spark_rows(read_current(spark, root)) == spark_rows(base)
     second = snapshots.publish_merged_rankings(root, updates)
     after_once = spark_rows(read_current(spark, root))
     third = snapshots.publish_merged_rankings(root, updates)
     assert len({first, second, third}) == 3
+    assert current_version(spark, root) == third
     assert spark_rows(read_current(spark, root)) == after_once
-    assert after_once == spark_rows(base.where(F.col("Location") != "P").union(updates).unionByName(
-        base.where(F.col("Location").isNull())))
-    assert spark_rows(spark.read.parquet(first)) == spark_rows(base)
+    slot = (F.col("Location") == "P") & (F.col("Date") == "2025-03-01") & (F.col("Hour") == 1)
+    expected = base.where(~slot | F.col("Location").isNull() | F.col("Date").isNull()).unionByName(updates)
+    assert after_once == spark_rows(expected)
+    assert spark_rows(read_current(spark, root, ["2025-03-02"])) == spark_rows(base.where(F.col("Date") == "2025-03-02"))

@@ -122,18 +122,22 @@ def flatten_snapshots(snapshots: DataFrame, places: DataFrame) -> DataFrame:
 SLOT_COLUMNS = ("Location", "Date", "Hour")
 
 
-def publish_merged_rankings(base_root: str, updates: DataFrame) -> str:
-    """Merge ``updates`` into the published rankings table at ``base_root``; publish the result.
-
-    Reads the current version, replaces the updated slots and publishes a new
-    version (see :mod:`trendscope.sources.versioned`).  Readers see the old or
-    the new table; running it again with the same updates gives the same table.
+def publish_merged_rankings(root: str, updates: DataFrame) -> str:
+    """Merge ``updates`` into the published rankings table at ``root`` and publish the result.
+
+    The table is stored by Date (see :mod:`trendscope.sources.versioned`).  Only
+    the dates the updates touch are read, merged and rewritten; the other dates
+    keep their files.  Readers see the old or the new table, and running it
+    again with the same updates gives the same table.  The list of touched
+    dates reaches the driver; it is bounded by the dates in one update.
     """
-    from trendscope.sources.versioned import publish, read_current
+    from trendscope.sources.versioned import publish_partitions, read_current
 
     spark = updates.sparkSession
-    merged = merge_into_rankings(read_current(spark, base_root), updates)
-    return publish(merged, base_root)
+    dates = [row[0] for row in updates.select("Date").distinct().collect()]
+    base = read_current(spark, root, dates)
+    merged = merge_into_rankings(base, updates)
+    return publish_partitions(merged, root, "Date", dates)
 
 
 def merge_into_rankings(base: DataFrame, updates: DataFrame) -> DataFrame:

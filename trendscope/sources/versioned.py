@@ -1,71 +1,169 @@
 """Publish a table as immutable versions behind a one-line pointer file.
 
-Each publication writes the full table into a new folder ``<root>/v-<id>``;
-when that write has committed, a small pointer file ``<root>/CURRENT`` is
-replaced to name it.  The pointer is written to a temporary name and renamed
-over the old one, so readers that resolve the pointer see the old version
-or the new one, never a partly written table.  A failed or repeated
-publication leaves the pointer on a complete version; old versions stay in
-place for readers still using them.
+A publication writes data into new folders only.  A small manifest then lists,
+for every partition value, the folder holding that partition's current rows,
+and the pointer file ``<root>/CURRENT`` is replaced to name the new manifest.
+The pointer is written to a temporary name and renamed over the old one, so a
+reader that resolves it sees the old table or the new one, never a mix.  A
+failed publication leaves the pointer on a complete version, and old folders
+stay in place for readers still using them.
+
+:func:`publish` writes a whole table.  :func:`publish_partitions` replaces only
+some partitions (for example the dates a merge touched); the manifest keeps
+pointing at the unchanged partitions' existing folders, so the cost of an
+update grows with what changed, not with the table.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTER = "CURRENT"
+PART = "_part"
+# Folder name Spark gives a null or empty partition value.
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _fs(spark: SparkSession, path: str):
+def _hadoop(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the current version of the table at ``root``, or None before the first one."""
-    fs, pointer = _fs(spark, f"{root.rstrip('/')}/{POINTER}")
-    if not fs.exists(pointer):
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    fs, hpath = _hadoop(spark, path)
+    if not fs.exists(hpath):
         return None
-    stream = fs.open(pointer)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        name = reader.readLine()
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
     finally:
         stream.close()
-    return f"{root.rstrip('/')}/{name.strip()}"
-
-
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The table's current version."""
-    version = current_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no published version under {root}")
-    return spark.read.parquet(version)
+    return "\n".join(lines)
 
 
-def publish(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new version under ``root`` and make it current; return its folder."""
-    spark = df.sparkSession
-    name = f"v-{uuid.uuid4().hex}"
-    folder = f"{root.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(folder)
-    fs, pointer = _fs(spark, f"{root.rstrip('/')}/{POINTER}")
-    _, staged = _fs(spark, f"{root.rstrip('/')}/.{POINTER}-{uuid.uuid4().hex}")
-    out = fs.create(staged, True)
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = _hadoop(spark, path)
+    out = fs.create(hpath, False)
     try:
-        out.write(bytearray(name + "\n", "utf-8"))
+        out.write(bytearray(text, "utf-8"))
     finally:
         out.close()
+
+
+def _swap_pointer(spark: SparkSession, root: str, target: str) -> None:
+    """Make ``<root>/CURRENT`` name ``target``: write a temporary file, rename it over the pointer."""
+    staged = f"{root}/.{POINTER}-{uuid.uuid4().hex}"
+    _write_text(spark, staged, target + "\n")
     jvm = spark.sparkContext._jvm
+    _, src = _hadoop(spark, staged)
+    _, dst = _hadoop(spark, f"{root}/{POINTER}")
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        pointer.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+        dst.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
     )
     options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    context.rename(staged, pointer, options)
-    return folder
+    context.rename(src, dst, options)
+
+
+def _manifest(spark: SparkSession, root: str) -> dict | None:
+    name = _read_text(spark, f"{root}/{POINTER}")
+    if name is None:
+        return None
+    return json.loads(_read_text(spark, f"{root}/{name.strip()}"))
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Name of the current manifest of the table at ``root``, or None before the first one."""
+    name = _read_text(spark, f"{root.rstrip('/')}/{POINTER}")
+    return None if name is None else name.strip()
+
+
+def _folders(manifest: dict, root: str, values: list | None = None) -> list[str]:
+    parts = manifest["partitions"]
+    keys = parts.keys() if values is None else [_key(v) for v in values if _key(v) in parts]
+    return [f"{root}/{parts[k]}" for k in keys]
+
+
+def _key(value) -> str:
+    return NULL_PART if value is None or value == "" else str(value)
+
+
+def read_current(spark: SparkSession, root: str, values: list | None = None) -> DataFrame:
+    """The table's current version; with ``values``, only those partitions."""
+    root = root.rstrip("/")
+    manifest = _manifest(spark, root)
+    if manifest is None:
+        raise FileNotFoundError(f"no published version under {root}")
+    folders = _folders(manifest, root, values)
+    schema = manifest["schema"]
+    from pyspark.sql.types import StructType
+
+    struct = StructType.fromJson(json.loads(schema))
+    if not folders:
+        return spark.createDataFrame([], struct)
+    return spark.read.schema(struct).parquet(*folders)
+
+
+def _write_partitions(df: DataFrame, root: str, column: str) -> tuple[str, dict]:
+    """Write ``df`` partitioned by ``column`` into a new folder; map partition keys to folders."""
+    name = f"v-{uuid.uuid4().hex}"
+    keyed = df.withColumn(PART, F.col(column).cast("string"))
+    keyed.write.mode("errorifexists").partitionBy(PART).parquet(f"{root}/{name}")
+    fs, base = _hadoop(df.sparkSession, f"{root}/{name}")
+    folders = {}
+    for status in fs.listStatus(base):
+        leaf = status.getPath().getName()
+        if status.isDirectory() and leaf.startswith(f"{PART}="):
+            folders[_unescape(leaf[len(PART) + 1:])] = f"{name}/{leaf}"
+    return name, folders
+
+
+def _unescape(value: str) -> str:
+    """Undo the path escaping Spark applies to partition values."""
+    import urllib.parse
+
+    return urllib.parse.unquote(value)
+
+
+def _commit(spark: SparkSession, root: str, partitions: dict, schema_json: str) -> str:
+    manifest_name = f"manifest-{uuid.uuid4().hex}.json"
+    _write_text(spark, f"{root}/{manifest_name}", json.dumps({"schema": schema_json, "partitions": partitions}))
+    _swap_pointer(spark, root, manifest_name)
+    return manifest_name
+
+
+def publish(df: DataFrame, root: str, column: str) -> str:
+    """Write ``df`` as a new version of the table at ``root``, partitioned by ``column``."""
+    root = root.rstrip("/")
+    _, folders = _write_partitions(df, root, column)
+    return _commit(df.sparkSession, root, folders, df.schema.json())
+
+
+def publish_partitions(df: DataFrame, root: str, column: str, values: list) -> str:
+    """Replace the partitions ``values`` of the table at ``root`` by the rows of ``df``.
+
+    ``df`` holds the complete new content of those partitions (a value with no
+    rows in ``df`` disappears); other partitions keep their current folders.
+    """
+    root = root.rstrip("/")
+    spark = df.sparkSession
+    manifest = _manifest(spark, root)
+    if manifest is None:
+        return publish(df, root, column)
+    _, folders = _write_partitions(df, root, column)
+    partitions = dict(manifest["partitions"])
+    for value in values:
+        partitions.pop(_key(value), None)
+    partitions.update(folders)
+    return _commit(spark, root, partitions, manifest["schema"])
