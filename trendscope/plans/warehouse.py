@@ -31,73 +31,89 @@ def typed_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw trend rows with named columns and integer hour, rank and volume."""
     return typed_trends(spark, tables_dir)
 
 
 def invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows lacking a name, place, hour or rank (repeats kept)."""
     return ingest.invalid_rows(typed_trends(spark, tables_dir))
 
 
 def dedupe_trend_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of each distinct typed row; nulls compare equal."""
     return ingest.dedupe_trend_rows(typed_trends(spark, tables_dir))
 
 
 def listing_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place-hour rank slots holding more than one distinct (name, volume) pair."""
     return ingest.listing_conflicts(typed_trends(spark, tables_dir))
 
 
 def quarantine_trend_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected raw lines with their six texts and the first rule they break."""
     return ingest.quarantine_trend_rows(raw_trends(spark, tables_dir))
 
 
 def average_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trend name: mean rank rounded half-even to 2 decimals, and its row count."""
     return reports.average_rank(typed_trends(spark, tables_dir))
 
 
 def peak_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row at which a trend held its own best (lowest) rank, ties and repeats kept."""
     return reports.peak_rank(typed_trends(spark, tables_dir))
 
 
 def hours_trending(spark: SparkSession, tables_dir: str, trend: str | None = None) -> DataFrame:
+    """For one trend (any case): distinct hours at which each stored spelling trended."""
     trends = typed_trends(spark, tables_dir)
     return reports.hours_trending(trends, default_trend(trends) if trend is None else trend)
 
 
 def hours_trending_calendar(spark: SparkSession, tables_dir: str, trend: str | None = None) -> DataFrame:
+    """Distinct calendar hours (date and hour together) per matching spelling."""
     trends = typed_trends(spark, tables_dir)
     return reports.hours_trending_calendar(trends, default_trend(trends) if trend is None else trend)
 
 
 def tweet_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trend name: total tweet volume as a 64-bit sum, largest first."""
     return reports.tweet_volume(typed_trends(spark, tables_dir))
 
 
 def tweet_volume_for_trend(spark: SparkSession, tables_dir: str, trend: str | None = None) -> DataFrame:
+    """:func:`tweet_volume` restricted to the spellings of one trend (any case)."""
     trends = typed_trends(spark, tables_dir)
     return reports.tweet_volume_for_trend(trends, default_trend(trends) if trend is None else trend)
 
 
 def top_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rank-1 row, by place, date and hour; repeats and null names kept."""
     return reports.top_trends(typed_trends(spark, tables_dir))
 
 
 def top_trends_for_location(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Rank-1 rows of one place given in any case; its spellings all appear."""
     trends = typed_trends(spark, tables_dir)
     place = default_location(trends) if location is None else location
     return reports.top_trends_for_location(trends, place)
 
 
 def trend_timeline(spark: SparkSession, tables_dir: str, trend: str | None = None) -> DataFrame:
+    """Every row of one trend (any case) in time order: where and at what rank."""
     trends = typed_trends(spark, tables_dir)
     return reports.trend_timeline(trends, default_trend(trends) if trend is None else trend)
 
 
 def rows_for_trend(spark: SparkSession, tables_dir: str, trend: str | None = None) -> DataFrame:
+    """All typed rows of one trend given in any case, every column kept."""
     trends = typed_trends(spark, tables_dir)
     return reports.rows_for_trend(trends, default_trend(trends) if trend is None else trend)
 
 
 def rows_for_location(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """All typed rows of one place given in any case, every column and rank kept."""
     trends = typed_trends(spark, tables_dir)
     place = default_location(trends) if location is None else location
     return reports.rows_for_location(trends, place)
@@ -107,66 +123,82 @@ def rows_for_location(spark: SparkSession, tables_dir: str, location: str | None
 
 
 def trend_location_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trend name: distinct places, distinct dates and row count."""
     return analytics.trend_location_spread(typed_trends(spark, tables_dir))
 
 
 def trend_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trend name: first and last calendar hour seen anywhere, and the span in hours."""
     return analytics.trend_first_last_seen(typed_trends(spark, tables_dir))
 
 
 def trend_longest_streak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (trend, place): longest run of consecutive listed hours and its first hour."""
     return analytics.trend_longest_streak(typed_trends(spark, tables_dir))
 
 
 def rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (trend, place, hour): best rank, the rank one hour earlier and the change."""
     return analytics.rank_movement(typed_trends(spark, tables_dir))
 
 
 def location_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per place text: listings (date-hours), rows, distinct trends and total volume."""
     return analytics.location_summary(typed_trends(spark, tables_dir))
 
 
 def number_one_counts_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per place text: rank-1 rows, distinct trends at rank 1 and distinct rank-1 hours."""
     return analytics.number_one_counts_per_location(typed_trends(spark, tables_dir))
 
 
 def daily_top_trends_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, the names whose total volume ranks in the top ``top``, ties at the cut kept."""
     return analytics.daily_top_trends_by_volume(typed_trends(spark, tables_dir))
 
 
 def hourly_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of day: rows, recorded rows (volume above 0), total and mean recorded volume."""
     return analytics.hourly_volume_profile(typed_trends(spark, tables_dir))
 
 
 def trend_rank_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trend name: rows at each rank 1..10 pivoted into columns, plus all other rows."""
     return analytics.trend_rank_histogram(typed_trends(spark, tables_dir))
 
 
 def trend_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names grouped by case fold: number of spellings, rows and the sorted spelling list."""
     return analytics.trend_spellings(typed_trends(spark, tables_dir))
 
 
 def average_rank_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The average-rank report with case-variant spellings merged into one trend."""
     return analytics.average_rank_folded(typed_trends(spark, tables_dir))
 
 
 def trend_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (folded trend, calendar hour): places listing it, best rank, rows and volume."""
     return analytics.trend_hourly_series(typed_trends(spark, tables_dir))
 
 
 def volume_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours where a (trend, place)'s recorded volume exceeds ``factor`` times its recent mean."""
     return analytics.volume_spikes(typed_trends(spark, tables_dir))
 
 
 def rank_median_per_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trend name: exact median of its non-null ranks and their number."""
     return analytics.rank_median_per_trend(typed_trends(spark, tables_dir))
 
 
 def trend_spread_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (folded trend, place): first calendar hour, and its dense order among the places."""
     return analytics.trend_spread_order(typed_trends(spark, tables_dir))
 
 
 def trend_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (date, trend name): places, hours, best rank, rows and total volume that day."""
     return analytics.trend_daily_summary(typed_trends(spark, tables_dir))
 
 
@@ -174,35 +206,43 @@ def trend_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trend_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw polls of the trends service."""
     return read_table(spark, tables_dir, "trend_snapshots")
 
 
 def snapshot_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per snapshot_id; redelivered copies are identical, so any copy is kept."""
     return snapshots.snapshot_dedupe(trend_snapshots(spark, tables_dir))
 
 
 def failed_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct failed polls, flagged ``retried`` when the same slot has a valid poll."""
     return snapshots.failed_polls(trend_snapshots(spark, tables_dir))
 
 
 def latest_snapshot_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per slot, the valid poll fetched last (ties to the larger id) and the poll count."""
     return snapshots.latest_snapshot_per_hour(trend_snapshots(spark, tables_dir))
 
 
 def flatten_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept hourly polls as the trend rows the report jobs read."""
     return snapshots.flatten_snapshots(trend_snapshots(spark, tables_dir), read_table(spark, tables_dir, "places"))
 
 
 def merge_snapshots_into_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct typed rankings rows with every polled place-hour replaced by its latest poll's rows."""
     base = ingest.dedupe_trend_rows(typed_trends(spark, tables_dir))
     return snapshots.merge_into_rankings(base, flatten_snapshots(spark, tables_dir))
 
 
 def snapshot_volume_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank and volume changes of each name between the first and last valid poll of a slot."""
     return snapshots.snapshot_volume_revisions(trend_snapshots(spark, tables_dir))
 
 
 def poll_latency_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per place: polls, failures, late arrivals, worst delay and re-fetched slots."""
     return snapshots.poll_latency_by_place(trend_snapshots(spark, tables_dir))
 
 
@@ -210,15 +250,18 @@ def poll_latency_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def place_name_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per distinct non-null place text in trend rows: matches, place id, status and rows."""
     return places.place_name_resolution(typed_trends(spark, tables_dir), read_table(spark, tables_dir, "places"))
 
 
 def place_hierarchy_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per place: its chain of enclosing places up to the root, with depth and root id."""
     shared_dir(spark)
     return places.place_hierarchy_paths(read_table(spark, tables_dir, "places"))
 
 
 def country_trend_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (country, trend name): rows and total volume; unresolved rows share a null country."""
     return places.country_trend_volume(
         typed_trends(spark, tables_dir),
         read_table(spark, tables_dir, "places"),
@@ -227,6 +270,7 @@ def country_trend_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def volume_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and volume at (country, place, date), (country, place), country and overall levels."""
     return places.volume_rollup(
         typed_trends(spark, tables_dir),
         read_table(spark, tables_dir, "places"),
@@ -238,18 +282,22 @@ def volume_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def watchlist_hours_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (watch entry, matching spelling): distinct hours of day it trended."""
     return watchlist.watchlist_hours_trending(typed_trends(spark, tables_dir), read_table(spark, tables_dir, "watchlist"))
 
 
 def watchlist_tweet_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (watch entry, matching spelling): total tweet volume (64-bit)."""
     return watchlist.watchlist_tweet_volume(typed_trends(spark, tables_dir), read_table(spark, tables_dir, "watchlist"))
 
 
 def watchlist_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of every watched trend, tagged with its watch entry, in time order per entry."""
     return watchlist.watchlist_timeline(typed_trends(spark, tables_dir), read_table(spark, tables_dir, "watchlist"))
 
 
 def watchlist_location_top_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank-1 rows of every watched place, tagged with its watch entry."""
     return watchlist.watchlist_location_top_trends(
         typed_trends(spark, tables_dir), read_table(spark, tables_dir, "watchlist")
     )
@@ -278,27 +326,33 @@ def report_runner(spark: SparkSession, tables_dir: str, report: str = "average_r
 
 
 def approx_distinct_trends_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exact place text: estimated number of distinct trend names."""
     return approx.approx_distinct_trends_per_location(typed_trends(spark, tables_dir))
 
 
 def approx_distinct_places_per_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per case-folded trend: estimated number of distinct place texts."""
     return approx.approx_distinct_places_per_trend(typed_trends(spark, tables_dir))
 
 
 def approx_rank_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trend name: exact count of ranks and approximate median and 90th percentile."""
     return approx.approx_rank_quantiles(typed_trends(spark, tables_dir))
 
 
 def approx_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend names holding at least ``share`` of the rows with a name, with their row counts."""
     shared_dir(spark)
     return approx.approx_heavy_hitters(typed_trends(spark, tables_dir))
 
 
 def approx_top_trends_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date: the ``top`` most listed names with their row counts (ties by name)."""
     return approx.approx_top_trends_per_day(typed_trends(spark, tables_dir))
 
 
 def sampled_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date: rows kept by an independent ``fraction`` sample and the scaled volume."""
     return approx.sampled_daily_volume(typed_trends(spark, tables_dir))
 
 
@@ -306,31 +360,37 @@ def sampled_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def co_trending_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of trend names sharing at least ``min_shared`` listings (trend_a < trend_b)."""
     shared_dir(spark)
     return graph.co_trending_pairs(typed_trends(spark, tables_dir))
 
 
 def co_trending_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the co-trending graph with edges sharing >= ``min_shared`` listings."""
     shared_dir(spark)
     return graph.co_trending_components(typed_trends(spark, tables_dir))
 
 
 def location_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place pairs whose trend sets have exact Jaccard similarity >= ``threshold``."""
     shared_dir(spark)
     return graph.location_similarity(typed_trends(spark, tables_dir))
 
 
 def similar_locations_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate place pairs with high Jaccard similarity, with estimated similarity."""
     shared_dir(spark)
     return graph.similar_locations_estimate(typed_trends(spark, tables_dir))
 
 
 def trend_spread_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of places over 'adopter place -> trend -> origin places' walks."""
     shared_dir(spark)
     return graph.trend_spread_influence(typed_trends(spark, tables_dir))
 
 
 def trend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities of the co-trending graph found by weighted label propagation."""
     shared_dir(spark)
     return graph.trend_communities(typed_trends(spark, tables_dir))
 
@@ -346,6 +406,7 @@ def _stream_run_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def stream_raw_trends_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw trend table into a typed Parquet table, exactly once; return that table."""
     table, checkpoint = _stream_run_dirs(spark, "ingest")
     source = raw_trend_stream(spark, table_stream_path(tables_dir, "raw_trends"), fmt="parquet")
     stream_ingest.start_trend_ingest(source, table, checkpoint).awaitTermination()
@@ -353,6 +414,7 @@ def stream_raw_trends_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _slot_store(spark: SparkSession, tables_dir: str) -> str:
+    """Run the per-slot latest-poll stream over the polls table; return its store folder."""
     store, checkpoint = _stream_run_dirs(spark, "slots")
     polls = poll_stream(spark, table_stream_path(tables_dir, "trend_snapshots"))
     stream_polls.start_slot_stream(polls, store, checkpoint).awaitTermination()
@@ -360,23 +422,28 @@ def _slot_store(spark: SparkSession, tables_dir: str) -> str:
 
 
 def stream_snapshots_to_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rankings rows kept current by the poll stream: the latest poll per place-hour, flattened."""
     slots = stream_polls.current_slots(spark, _slot_store(spark, tables_dir))
     return stream_polls.rankings_from_slots(slots, read_table(spark, tables_dir, "places"))
 
 
 def stream_hourly_number_ones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour and trend, the places whose current listing it heads, from the poll stream."""
     return stream_polls.hourly_number_ones(stream_polls.current_slots(spark, _slot_store(spark, tables_dir)))
 
 
 def stream_running_trend_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trend name, current listings holding it and their volume, from the poll stream."""
     return stream_polls.running_trend_volume(stream_polls.current_slots(spark, _slot_store(spark, tables_dir)))
 
 
 def stream_trend_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trending episodes per place and trend, split by gaps over two hours, from the poll stream."""
     return stream_polls.trend_sessions(stream_polls.current_slots(spark, _slot_store(spark, tables_dir)))
 
 
 def stream_first_number_one_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert once per (place, name) when the name first heads a valid poll there."""
     store, checkpoint = _stream_run_dirs(spark, "alerts")
     polls = poll_stream(spark, table_stream_path(tables_dir, "trend_snapshots"))
     stream_polls.start_alert_stream(polls, store, checkpoint).awaitTermination()
@@ -384,6 +451,7 @@ def stream_first_number_one_alerts(spark: SparkSession, tables_dir: str) -> Data
 
 
 def stream_late_poll_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour: polls, late arrivals and failures, counted from the poll stream."""
     store, checkpoint = _stream_run_dirs(spark, "late")
     polls = poll_stream(spark, table_stream_path(tables_dir, "trend_snapshots"))
     stream_polls.start_late_poll_stream(polls, store, checkpoint).awaitTermination()
@@ -394,26 +462,31 @@ def stream_late_poll_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast hourly total volume of busy trends (case merged) for the last ``horizon_days`` days."""
     shared_dir(spark)
     return models.volume_forecast(typed_trends(spark, tables_dir))
 
 
 def number_one_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that a below-number-one listing is number one one hour later."""
     shared_dir(spark)
     return models.number_one_prediction(typed_trends(spark, tables_dir))
 
 
 def trend_trajectory_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster trends by trajectory shape and name each cluster by its centre."""
     shared_dir(spark)
     return models.trend_trajectory_clusters(typed_trends(spark, tables_dir))
 
 
 def unrecorded_volume_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows stored with volume 0 (unrecorded) with an estimated volume and the level used."""
     shared_dir(spark)
     return models.unrecorded_volume_imputation(typed_trends(spark, tables_dir))
 
 
 def trend_lifetime_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict, when a trend appears in a place, how many further consecutive hours it stays listed."""
     shared_dir(spark)
     return models.trend_lifetime_prediction(typed_trends(spark, tables_dir))
 
@@ -422,10 +495,12 @@ def trend_lifetime_prediction(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def peak_rank_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The peak-rank report with spellings that differ only in case merged into one trend."""
     return reports.peak_rank_folded(typed_trends(spark, tables_dir))
 
 
 def trend_country_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folded trend and country: first calendar hour there and the order countries picked it up."""
     return places.trend_country_spread(
         typed_trends(spark, tables_dir),
         read_table(spark, tables_dir, "places"),
@@ -434,4 +509,5 @@ def trend_country_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def place_daily_number_ones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per resolved place, date and trend name: hours of that day the trend held rank 1."""
     return places.place_daily_number_ones(typed_trends(spark, tables_dir), read_table(spark, tables_dir, "places"))
