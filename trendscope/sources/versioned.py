@@ -143,10 +143,18 @@ def _commit(spark: SparkSession, root: str, partitions: dict, schema_json: str)
     return manifest_name
 
 
-def publish(df: DataFrame, root: str, column: str) -> str:
-    """Write ``df`` as a new version of the table at ``root``, partitioned by ``column``."""
+WHOLE = "__whole__"
+
+
+def publish(df: DataFrame, root: str, column: str | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``root``, partitioned by ``column`` if given."""
     root = root.rstrip("/")
-    _, folders = _write_partitions(df, root, column)
+    if column is None:
+        name = f"v-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{root}/{name}")
+        folders = {WHOLE: name}
+    else:
+        _, folders = _write_partitions(df, root, column)
     return _commit(df.sparkSession, root, folders, df.schema.json())
 
 
