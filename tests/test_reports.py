@@ -122,3 +122,28 @@ def test_peak_rank_paths_agree(spark, monkeypatch, limit):
     other = [tuple(r) for r in reports.peak_rank(typed).collect()]
     assert got == other
     assert spark_rows(reports.peak_rank_folded(typed)) is not None
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_peak_rank_with_one_trend_holding_a_third_of_rows(spark, monkeypatch, limit):
+    import random
+
+    from pyspark.sql import functions as F
+
+    # Made-up rows: trend "hot" holds a third of them, with ties at its best rank,
+    # spread over many partitions; the other trends are small.
+    rng = random.Random(5)
+    rows = []
+    for i in range(6000):
+        name = "hot" if i % 3 == 0 else f"t{i % 97}"
+        rows.append((name, f"P{i % 13}", f"2025-03-{1 + i % 28:02d}", i % 24, 1 + rng.randrange(5), i))
+    df = spark.createDataFrame(rows, "Trend_Name string, Location string, Date string, Hour int, Rank int, Tweet_Volume int")
+    df = df.repartition(16)
+    monkeypatch.setattr(reports, "BEST_BROADCAST_ROWS", limit)
+    got = sorted(tuple(r) for r in reports.peak_rank(df).collect())
+    best = {}
+    for r in rows:
+        best[r[0]] = min(best.get(r[0], 99), r[4])
+    expected = sorted(r + (r[0], best[r[0]]) for r in rows if r[4] == best[r[0]])
+    assert got == expected
+    assert df.where(F.col("Trend_Name") == "hot").count() == 2000
