@@ -139,3 +139,23 @@ def test_versioned_publish_and_idempotent_merge(spark, scratch_dir):
     expected = base.where(~slot | F.col("Location").isNull() | F.col("Date").isNull()).unionByName(updates)
     assert after_once == spark_rows(expected)
     assert spark_rows(read_current(spark, root, ["2025-03-02"])) == spark_rows(base.where(F.col("Date") == "2025-03-02"))
+
+
+def test_run_any_warehouse_query_by_name(spark, scratch_dir):
+    from conftest import data_dir
+    from trendscope.plans import run_query, warehouse
+
+    names = run_query.available()
+    assert {"average_rank", "trend_longest_streak", "stream_late_poll_counts", "volume_forecast"} <= set(names)
+    assert "typed_trends" not in names and "_slot_store" not in names
+    assert run_query.main(["no_such_query", "a", "b"]) == 2
+    assert run_query.main(["average_rank", "only-two"]) == 2
+    out = os.path.join(scratch_dir, "streaks")
+    run_query.run(spark, "trend_longest_streak", data_dir("sf0.001"), out)
+    expected = warehouse.trend_longest_streak(spark, data_dir("sf0.001"))
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(expected)
+    csv_out = os.path.join(scratch_dir, "places")
+    run_query.run(spark, "location_summary", data_dir("sf0.001"), csv_out, "csv")
+    assert spark.read.option("header", "true").csv(csv_out).count() == warehouse.location_summary(
+        spark, data_dir("sf0.001")
+    ).count()
