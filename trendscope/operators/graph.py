@@ -10,7 +10,8 @@
   tokens are ordered rarest first and each set only indexes a prefix long
   enough that two sets above the threshold must share a prefix token.  Very
   common trends fall outside the prefixes, so they never produce candidate
-  pairs by themselves.  Candidates are then verified with exact overlaps.
+  pairs by themselves.  A positional bound on the overlap drops more pairs,
+  and the rest are verified with exact overlaps.
 * :func:`similar_locations_estimate` does the same search approximately with
   MinHash signatures and banded locality-sensitive hashing.
 * :func:`trend_spread_influence` scores places with PageRank over the walk
@@ -125,17 +126,24 @@ def location_similarity(trends: DataFrame, threshold: float = 0.3) -> DataFrame:
     w = Window.partitionBy("place").orderBy("df", "token")
     prefix_len = F.col("size") - F.ceil(F.lit(threshold) * F.col("size")) + 1
     prefixes = ordered.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= prefix_len)
-    a = prefixes.select(F.col("place").alias("location_a"), "token", F.col("size").alias("size_a"))
-    b = prefixes.select(F.col("place").alias("location_b"), "token", F.col("size").alias("size_b"))
-    candidates = (
+    a = prefixes.select(F.col("place").alias("location_a"), "token", F.col("size").alias("size_a"), F.col("pos").alias("pos_a"))
+    b = prefixes.select(F.col("place").alias("location_b"), "token", F.col("size").alias("size_b"), F.col("pos").alias("pos_b"))
+    # Positional filter: tokens are in one global order, so the first prefix
+    # token two sets share comes first in both; the overlap is then at most
+    # 1 + min(size_a - pos_a, size_b - pos_b), and it must reach the overlap a
+    # Jaccard of ``threshold`` needs.
+    first = (
         a.join(b, "token")
         .where(
             (F.col("location_a") < F.col("location_b"))
             & (F.least("size_a", "size_b") >= F.lit(threshold) * F.greatest("size_a", "size_b"))
         )
-        .select("location_a", "location_b", "size_a", "size_b")
-        .distinct()
+        .groupBy("location_a", "location_b", "size_a", "size_b")
+        .agg(F.min("pos_a").alias("pos_a"), F.min("pos_b").alias("pos_b"))
     )
+    needed = F.ceil(F.lit(threshold / (1 + threshold)) * (F.col("size_a") + F.col("size_b")) - F.lit(1e-9))
+    bound = 1 + F.least(F.col("size_a") - F.col("pos_a"), F.col("size_b") - F.col("pos_b"))
+    candidates = first.where(bound >= needed).select("location_a", "location_b", "size_a", "size_b")
     tokens_a = sets.select(F.col("place").alias("location_a"), "token")
     tokens_b = sets.select(F.col("place").alias("location_b"), "token")
     shared = (
