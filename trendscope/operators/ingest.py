@@ -138,6 +138,8 @@ def accepted_trend_rows(raw: DataFrame) -> DataFrame:
 def split_trend_lines(raw: DataFrame, clean_path: str, quarantine_path: str) -> dict[str, int]:
     """Write accepted lines (typed) and rejected lines (raw text and reason); return counts.
 
+    Both output folders must not exist yet.
+
     The raw input is classified once and the classification is checkpointed, so
     both outputs come from the same pass and a lost executor recomputes from
     the checkpoint, not from the input.
@@ -149,8 +151,8 @@ def split_trend_lines(raw: DataFrame, clean_path: str, quarantine_path: str) ->
     classified = quarantine_reason(raw).checkpoint()
     rejected = classified.where(F.col("reason").isNotNull())
     accepted = normalize_trends(classified.where(F.col("reason").isNull()).drop("reason"))
-    accepted.write.mode("overwrite").parquet(clean_path)
-    write_csv(rejected, quarantine_path)
+    accepted.write.mode("errorifexists").parquet(clean_path)
+    write_csv(rejected, quarantine_path, mode="errorifexists")
     counts = classified.agg(
         F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("accepted"),
         F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("rejected"),

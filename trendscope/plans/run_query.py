@@ -8,8 +8,8 @@ Usage (for example under ``spark-submit``)::
 ``/warehouse`` is a folder holding the Parquet tables (``raw_trends.parquet``,
 ``trend_snapshots.parquet``, ``places.parquet``, ...).  Parquet output keeps
 nested columns; CSV output is for flat results.  The query name and argument
-count are checked before a Spark session is created, and the output folder is
-replaced.
+count are checked before a Spark session is created; the output folder must
+not exist yet.
 """
 
 from __future__ import annotations
@@ -56,9 +56,9 @@ def parse_args(argv: Sequence[str]) -> tuple[str, str, str, str]:
 def run(spark: SparkSession, name: str, tables_dir: str, output: str, fmt: str = "parquet") -> None:
     result = available()[name](spark, tables_dir)
     if fmt == "csv":
-        write_csv(result, output)
+        write_csv(result, output, mode="errorifexists")
     else:
-        result.write.mode("overwrite").parquet(output)
+        result.write.mode("errorifexists").parquet(output)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -71,9 +71,13 @@ def write_csv(
     single_file: bool = False,
     header: bool = True,
     compression: str | None = None,
+    mode: str = "overwrite",
 ) -> None:
     """Write ``df`` as comma-separated text into ``path``, replacing earlier output.
 
+    With ``mode="errorifexists"`` an existing folder is left alone and the
+    write fails instead.
+
     By default every partition writes its own part file, so the last stage stays
     parallel; a globally sorted frame keeps its order across part files.  With
     ``single_file`` the rows are gathered into one part file, sorted within it by
@@ -85,7 +89,7 @@ def write_csv(
         if order_by:
             out = out.sortWithinPartitions(*order_by)
     writer = (
-        out.write.mode("overwrite")
+        out.write.mode(mode)
         .option("header", "true" if header else "false")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -2,11 +2,12 @@
 
 A publication writes data into new folders only.  A small manifest then lists,
 for every partition value, the folder holding that partition's current rows,
-and the pointer file ``<root>/CURRENT`` is replaced to name the new manifest.
-The pointer is written to a temporary name and renamed over the old one, so a
-reader that resolves it sees the old table or the new one, never a mix.  A
-failed publication leaves the pointer on a complete version, and old folders
-stay in place for readers still using them.
+and a new numbered pointer file ``<root>/CURRENT-<n>`` names the manifest.  The
+pointer is written under a temporary name and renamed to its final name, so it
+appears complete or not at all; readers take the highest number, so they see
+the old table or the new one, never a mix.  Nothing is ever overwritten or
+deleted: a failed publication leaves the previous pointer current, and old
+folders stay in place for readers still using them.
 
 :func:`publish` writes a whole table.  :func:`publish_partitions` replaces only
 some partitions (for example the dates a merge touched); the manifest keeps
@@ -61,32 +62,44 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _swap_pointer(spark: SparkSession, root: str, target: str) -> None:
-    """Make ``<root>/CURRENT`` name ``target``: write a temporary file, rename it over the pointer."""
+def _pointers(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    fs, base = _hadoop(spark, root)
+    if not fs.exists(base):
+        return []
+    found = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith(f"{POINTER}-") and name[len(POINTER) + 1:].isdigit():
+            found.append((int(name[len(POINTER) + 1:]), name))
+    return sorted(found)
+
+
+def _new_pointer(spark: SparkSession, root: str, target: str) -> None:
+    """Publish ``target`` under the next pointer number: write a temporary file, then rename it."""
+    existing = _pointers(spark, root)
+    number = existing[-1][0] + 1 if existing else 1
     staged = f"{root}/.{POINTER}-{uuid.uuid4().hex}"
     _write_text(spark, staged, target + "\n")
-    jvm = spark.sparkContext._jvm
-    _, src = _hadoop(spark, staged)
-    _, dst = _hadoop(spark, f"{root}/{POINTER}")
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        dst.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
-    )
-    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    context.rename(src, dst, options)
+    fs, src = _hadoop(spark, staged)
+    _, dst = _hadoop(spark, f"{root}/{POINTER}-{number:012d}")
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"another publication under {root} took pointer {number}")
 
 
 def _manifest(spark: SparkSession, root: str) -> dict | None:
-    name = _read_text(spark, f"{root}/{POINTER}")
+    name = current_version(spark, root)
     if name is None:
         return None
-    return json.loads(_read_text(spark, f"{root}/{name.strip()}"))
+    return json.loads(_read_text(spark, f"{root}/{name}"))
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """Name of the current manifest of the table at ``root``, or None before the first one."""
-    name = _read_text(spark, f"{root.rstrip('/')}/{POINTER}")
-    return None if name is None else name.strip()
+    root = root.rstrip("/")
+    pointers = _pointers(spark, root)
+    if not pointers:
+        return None
+    return _read_text(spark, f"{root}/{pointers[-1][1]}").strip()
 
 
 def _folders(manifest: dict, root: str, values: list | None = None) -> list[str]:
@@ -139,7 +152,7 @@ def _unescape(value: str) -> str:
 def _commit(spark: SparkSession, root: str, partitions: dict, schema_json: str) -> str:
     manifest_name = f"manifest-{uuid.uuid4().hex}.json"
     _write_text(spark, f"{root}/{manifest_name}", json.dumps({"schema": schema_json, "partitions": partitions}))
-    _swap_pointer(spark, root, manifest_name)
+    _new_pointer(spark, root, manifest_name)
     return manifest_name
 
 
