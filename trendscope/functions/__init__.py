@@ -1,0 +1 @@
+"""Column expressions: lenient number and date conversion, case-insensitive matching."""

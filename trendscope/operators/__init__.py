@@ -1,0 +1 @@
+"""DataFrame operators: ingest, reports, analytics, approximations, graphs, polls, places, models."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: trend-file ingest and poll streams with checkpointed state."""
