@@ -159,3 +159,20 @@ def test_run_any_warehouse_query_by_name(spark, scratch_dir):
     assert spark.read.option("header", "true").csv(csv_out).count() == warehouse.location_summary(
         spark, data_dir("sf0.001")
     ).count()
+
+
+def test_outputs_never_replace_existing_folders(spark, scratch_dir):
+    from trendscope.plans import run_query
+
+    taken = os.path.join(scratch_dir, "taken")
+    os.makedirs(taken)
+    with open(os.path.join(taken, "keep.txt"), "w", encoding="utf-8") as fh:
+        fh.write("made up content that must survive\n")
+    raw = read_trend_csv(spark, _split_input(scratch_dir))
+    with pytest.raises(Exception):
+        ingest.split_trend_lines(raw, taken, os.path.join(scratch_dir, "q"))
+    from conftest import data_dir
+
+    with pytest.raises(Exception):
+        run_query.run(spark, "location_summary", data_dir("sf0.001"), taken)
+    assert os.path.exists(os.path.join(taken, "keep.txt"))
