@@ -176,3 +176,17 @@ def test_outputs_never_replace_existing_folders(spark, scratch_dir):
     with pytest.raises(Exception):
         run_query.run(spark, "location_summary", data_dir("sf0.001"), taken)
     assert os.path.exists(os.path.join(taken, "keep.txt"))
+
+
+def test_checkpoint_is_skipped_without_a_shared_folder(spark, monkeypatch):
+    from trendscope.sources import tables
+
+    df = spark.range(5)
+
+    def no_folder(_spark):
+        raise RuntimeError("no shared folder")
+
+    monkeypatch.setattr(tables, "shared_dir", no_folder)
+    assert tables.checkpoint_if_possible(df) is df
+    monkeypatch.undo()
+    assert tables.checkpoint_if_possible(df).count() == 5
