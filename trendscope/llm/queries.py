@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendscope.llm import quality, sharding, warc
+from trendscope.llm import quality, sharding, toxicity, warc, webtext
 from trendscope.sources.tables import read_table
 
 
@@ -25,3 +25,13 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents dealt into eight shards of near-equal bytes."""
     return sharding.balanced_shards(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A calibrated toxicity score for every document, learned from `labels`."""
+    return toxicity.toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return webtext.extract_main_text(read_table(spark, tables_dir, "pages"))
