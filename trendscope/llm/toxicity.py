@@ -46,8 +46,8 @@ MAX_LABELLED = 20_000
 MAX_TERMS = 5_000
 #: A learned term occurs in so many toxic texts and in so few others.
 MIN_TOXIC_TEXTS = 4
-MIN_TOXIC_SHARE = 0.9
-STEM_LENGTHS = (4, 5, 6)
+MIN_TOXIC_SHARE = 0.8
+STEM_LENGTHS = (4, 5, 6, 7, 8)
 #: Words between a term and a second-person word that still count as near.
 NEAR = 4
 HELD_OUT_FOLDS = 5
