@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendscope.llm import quality, sharding, toxicity, warc, webtext
+from trendscope.llm import chat, decontamination, pieces, quality, secrets, sharding, toxicity, warc, webtext
 from trendscope.sources.tables import read_table
 
 
@@ -35,3 +35,25 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return webtext.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def participant_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dialogue rendered once for each of its participants."""
+    return chat.rotate_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded into SentencePiece ids and decoded again."""
+    return pieces.encode_texts(read_table(spark, tables_dir, "documents"), pieces.PieceModel(pieces.default_model()))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold an item of `benchmark`, also with other values."""
+    return decontamination.find_leaks(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in every document."""
+    return secrets.scan_secrets(read_table(spark, tables_dir, "documents"))
