@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendscope.llm import chat, decontamination, pieces, quality, secrets, sharding, toxicity, warc, webtext
+from trendscope.llm import chat, decontamination, pieces, quality, secrets, sharding, similarity, toxicity, warc, webtext
 from trendscope.sources.tables import read_table
 
 
@@ -57,3 +57,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in every document."""
     return secrets.scan_secrets(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates of every document."""
+    return similarity.near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -67,7 +67,7 @@ def find_candidates(documents: DataFrame) -> DataFrame:
             ).alias("c"),
         )
         .select("doc_id", "c.*")
-        .withColumn("value", F.regexp_extract("token", r"""^(?:[\w-]+[=:])?["'(<\[]*(.*?)["')>\].,;:!?]*$""", 1))
+        .withColumn("value", F.regexp_extract("token", r"^(?:[\w-]+[=:])?[^\w/+]*(.*?)[^\w/+=]*$", 1))
         .where(F.length("value") >= MIN_LENGTH)
     )
 

@@ -51,6 +51,8 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 #: Words between a term and a second-person word that still count as near.
 NEAR = 4
 HELD_OUT_FOLDS = 5
+#: Texts with this score or more count as toxic.
+TOXIC_FROM = 0.5
 #: Words whose kind a task remembers before it starts afresh.
 MEMORY = 500_000
 
@@ -167,14 +169,19 @@ class ToxicityModel:
         self.calibration = calibration
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """`documents` (doc_id, text) as doc_id and score, from 0 to 1."""
-        raw = _tree_output(self.trees, with_features(documents.select("doc_id", "text"), self.terms))
+        """`row`, a struct of all columns of `documents`, and its `score` from 0 to 1."""
+        rows = documents.select(F.struct(*documents.columns).alias("row"), "text")
+        raw = _tree_output(self.trees, with_features(rows, self.terms))
         if self.calibration is None:
-            return raw.select("doc_id", F.col("output").alias("score"))
+            return raw.select("row", F.col("output").alias("score"))
         # Calibration joins neighbouring outputs into steps; the small share of the
         # output itself keeps their order within a step.
         score = 0.999 * F.col("calibrated") + 0.001 * F.col("output")
-        return self.calibration.transform(raw).select("doc_id", F.least(F.lit(1.0), F.greatest(F.lit(0.0), score)).alias("score"))
+        return self.calibration.transform(raw).select("row", F.least(F.lit(1.0), F.greatest(F.lit(0.0), score)).alias("score"))
+
+    def keep_clean(self, documents: DataFrame, threshold: float = TOXIC_FROM) -> DataFrame:
+        """The documents scored below `threshold`, with all their columns."""
+        return self.score(documents).where(F.col("score") < threshold).select("row.*")
 
 
 def _tree_output(trees, features: DataFrame) -> DataFrame:
@@ -224,7 +231,10 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     rows each get a score; an empty table gives an empty result; further columns, also
     one named `score`, are ignored.
     """
-    scores = fit_toxicity(documents, labels).score(documents)
+    scores = fit_toxicity(documents, labels).score(documents.select("doc_id", "text")).select("row.doc_id", "score")
     return scores.select(
-        "doc_id", (_fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id",
+        (_fold() == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
