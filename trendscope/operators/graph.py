@@ -4,7 +4,7 @@
   listings they share.  A listing holds one ranking (ranks 1..k), so the pairs
   generated per listing are bounded by the ranking length, not by the data.
 * :func:`connected_components` labels each node with the smallest node reachable
-  from it by iterated min-label propagation over edge DataFrames.
+  from it, by contracting the graph until no edge is left.
 * :func:`location_similarity` finds place pairs with Jaccard similarity of
   their trend sets at or above a threshold, exactly, with prefix filtering:
   tokens are ordered rarest first and each set only indexes a prefix long
@@ -64,40 +64,46 @@ def co_trending_pairs(trends: DataFrame, min_shared: int = 5) -> DataFrame:
     )
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("src"), F.col("dst")).unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    )
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of an undirected ``src``/``dst`` edge list.
 
-    The component label is the smallest node of the component.  Each round
-    every node takes the smallest label among itself and its neighbours; the
-    loop stops when no label changes.
+    The component label is the smallest node of the component.  In each round
+    every node points at its smallest neighbour, the pointers are followed to
+    their ends by pointer jumping, and the edges are redrawn between those
+    ends.  That at least halves a long chain each round, and the loop ends
+    when no edge is left.
     """
-    both = _undirected(edges).checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("label")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        updated = (
-            offered.unionByName(labels)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
+    edges = edges.select("src", "dst")
+    links = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    found = links.select(F.col("src").alias("node"), F.col("src").alias("component")).distinct()
+    links = links.where(F.col("src") != F.col("dst"))
+    while not links.isEmpty():
+        ends = _pointer_ends(links.groupBy("src").agg(F.least("src", F.min("dst")).alias("end")).checkpoint())
+        found = (
+            found.join(ends.withColumnRenamed("src", "component"), "component", "left")
+            .select("node", F.coalesce("end", "component").alias("component"))
             .checkpoint()
         )
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
+        links = (
+            links.join(ends, "src")
+            .select(F.col("end").alias("from"), F.col("dst").alias("src"))
+            .join(ends, "src")
+            .select(F.col("from").alias("src"), F.col("end").alias("dst"))
+            .where(F.col("src") != F.col("dst"))
+            .distinct()
+            .checkpoint()
         )
-        labels = updated
-        if changed.isEmpty():
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    return found
+
+
+def _pointer_ends(pointers: DataFrame) -> DataFrame:
+    """Follow ``src`` -> ``end`` pointers, which lead to smaller nodes, to their ends."""
+    while True:
+        onward = pointers.select(F.col("src").alias("end"), F.col("end").alias("next"))
+        jumped = pointers.join(onward, "end").select("src", "end", "next").checkpoint()
+        pointers = jumped.select("src", F.col("next").alias("end"))
+        if jumped.where(F.col("end") != F.col("next")).isEmpty():
+            return pointers
 
 
 def co_trending_components(trends: DataFrame, min_shared: int = 20) -> DataFrame:
