@@ -4,7 +4,7 @@ A text's set of shingles is hashed into a bit sketch: every shingle flips one bi
 that two sketches differ in come from shingles that only one text has, so the Hamming
 distance never exceeds the symmetric difference. The sketch comes in two forms:
 
-* short, with SKETCH_BITS bits, to turn down candidate pairs;
+* short, with about two bits for each shingle, to turn down candidate pairs;
 * long and sparse, in segments, each kept as the XOR of its shingles' hashes. Two similar
   texts can differ in a third of a text's shingles at most, hence in no more segments.
   If a text's segments are put in a fixed order, one more than that many must hold a
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendscope.llm.storage import materialize
@@ -35,11 +35,14 @@ SHINGLE_WORDS = 5
 #: Two texts are linked when this percentage of their joint shingles is common to both.
 #: The bounds below (a third, a seventh) follow from it.
 MIN_PERCENT = 75
-SKETCH_BITS = 1024
 #: A band reaches from one power of four to the next.
 BAND_RATIO = 4
 #: Segments per text, from each band, that the first join uses.
 QUICK_SEGMENTS = 8
+#: A segment is frequent if it occurs so often in a sample of so many texts.
+SAMPLE_TEXTS = 20_000
+SAMPLE_TIMES = 4
+MAX_FREQUENT = 200_000
 
 SKETCH_SCHEMA = "doc_id long, n_shingles long, sum_hash long, xor_hash long, sketch array<long>, quick array<long>"
 
@@ -71,11 +74,14 @@ def _band(size: int) -> int:
     return (int(size).bit_length() - 1) // 2
 
 
-def segment_keys(shingles: np.ndarray) -> list[np.ndarray]:
+def segment_keys(
+    shingles: np.ndarray, frequent: np.ndarray | None = None, every: bool = False
+) -> list[np.ndarray]:
     """Keys of the segments to join on, for each band that the set takes part in.
 
-    Of a set's segments, a third of its size plus one are kept, those with the smallest
-    keys. Two linked sets differ in fewer, so they share at least one that both keep.
+    Of a set's segments, a third of its size plus one are kept: those that are not among
+    the `frequent` keys first, then those with the smallest keys. Two linked sets differ
+    in fewer, so they share at least one that both keep, whatever `frequent` holds. `every` keeps all.
     """
     size = len(shingles)
     own = _band(size)
@@ -92,13 +98,18 @@ def segment_keys(shingles: np.ndarray) -> list[np.ndarray]:
         keys = mix(parity + np.uint64(band))
         if len(keys) <= size // 3:
             raise ArithmeticError("a set fills too few segments")
-        out.append(np.sort(keys)[: size // 3 + 1].view(np.int64))
+        keys.sort()
+        if frequent is not None and len(frequent):
+            at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+            keys = keys[np.argsort(frequent[at] == keys, kind="stable")]
+        out.append(keys[: None if every else size // 3 + 1].view(np.int64))
     return out
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """The short sketch as whole numbers of 64 bits."""
-    odd = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    """The short sketch as whole numbers of 64 bits. Its length depends on the band."""
+    bits = max(64, 2 * BAND_RATIO ** (_band(max(len(shingles), 1)) + 1))
+    odd = np.bincount((shingles >> np.uint64(24)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -132,14 +143,32 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values)))
 
 
-def _key_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = [
-            np.concatenate(segment_keys(found)) if len(found) else short_set().view(np.int64)
-            for found in shingle_sets(batch.column("text"))
-        ]
-        if keys:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(keys)], names=["doc_id", "keys"])
+def _key_rows(texts: DataFrame, frequent: np.ndarray | None = None, every: bool = False) -> DataFrame:
+    """doc_id and the keys of its segments as an array."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                np.concatenate(segment_keys(x, frequent, every)) if len(x) else short_set().view(np.int64)
+                for x in shingle_sets(batch.column("text"))
+            ]
+            if found:
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(found)], names=["doc_id", "keys"])
+
+    return texts.select("doc_id", "text").mapInArrow(keys, "doc_id long, keys array<long>")
+
+
+def _frequent_keys(documents: DataFrame, texts: DataFrame) -> np.ndarray:
+    """Keys of segments that many texts share, such as those of a common passage.
+
+    They come from a sample of bounded size. Texts are joined on other segments first,
+    so the sample decides how much work the join is, not what it finds.
+    """
+    sample = texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_TEXTS)
+    keys = _key_rows(documents.join(F.broadcast(sample), "doc_id"), every=True).select(F.explode("keys").alias("key"))
+    counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= SAMPLE_TIMES)
+    top = counts.orderBy(F.desc("n"), "key").limit(MAX_FREQUENT).toPandas()["key"]
+    return np.sort(top.to_numpy(np.int64).view(np.uint64))
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,14 +187,25 @@ def _common(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([len(np.intersect1d(read(x), read(y), assume_unique=True)) for x, y in zip(a, b, strict=True)], dtype="int64")
 
 
+def _sizes_allow(a: str, b: str) -> Column:
+    return 100 * F.least(a, b) >= MIN_PERCENT * F.greatest(a, b)
+
+
 def _promising(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) whose sizes and short sketches allow a link."""
     side = lambda s: texts.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("sketch").alias(f"sketch_{s}"))
-    apart = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, d) -> s + d)")
+    # A longer sketch is folded to the length of a shorter one, which keeps the bound.
+    short = "least(size(sketch_a), size(sketch_b))"
+    fold = lambda x: f"""if(size({x}) = {short}, {x}, aggregate(
+        sequence(1, greatest(1, size({x}) div {short} - 1)), slice({x}, 1, {short}),
+        (s, k) -> zip_with(s, slice({x}, k * {short} + 1, {short}), (p, q) -> p ^ q)))"""
+    apart = F.expr(
+        f"aggregate(zip_with({fold('sketch_a')}, {fold('sketch_b')}, (x, y) -> bit_count(x ^ y)), 0, (s, d) -> s + d)"
+    )
     return (
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
-        .where(100 * F.least("n_a", "n_b") >= MIN_PERCENT * F.greatest("n_a", "n_b"))
+        .where(_sizes_allow("n_a", "n_b"))
         .where(7 * apart <= F.col("n_a") + F.col("n_b"))
         .select("a", "b", "n_a", "n_b")
     )
@@ -191,10 +231,12 @@ def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _components(links: DataFrame, texts: DataFrame) -> DataFrame:
-    """doc_id and component for every text, also those without a link."""
+    """doc_id, n_shingles and component for every text, also those without a link."""
     found = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    return texts.select("doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("component")
+    return (
+        texts.select("doc_id", "n_shingles")
+        .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     )
 
 
@@ -223,8 +265,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = materialize(_components(links, texts), "quick_groups")
 
     # Segments that texts of different groups share may hide a link between the groups.
-    keys = documents.mapInArrow(_key_rows, "doc_id long, keys array<long>").join(groups, "doc_id")
-    keys = keys.select("doc_id", "component", F.explode("keys").alias("key"))
+    keys = _key_rows(documents, _frequent_keys(documents, texts)).join(groups, "doc_id")
+    keys = materialize(keys, "segment_keys").select(
+        "doc_id", "n_shingles", "component", F.explode("keys").alias("key")
+    )
     shared = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     shared = materialize(shared.where("low < high").select("key"), "shared_segments")
     members = materialize(keys.join(shared, "key"), "segment_members")
@@ -232,14 +276,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     # The members outside a segment's largest group are compared with all its members.
     others = members.join(largest, "key").where("component <> largest")
-    others = others.select("key", F.col("doc_id").alias("x"), F.col("component").alias("of_x"))
-    across = others.join(members.withColumnRenamed("doc_id", "y"), "key").where("of_x <> component")
+    others = others.select("key", F.col("doc_id").alias("x"), F.col("component").alias("of_x"), F.col("n_shingles").alias("n_x"))
+    across = others.join(members.withColumnRenamed("doc_id", "y"), "key").where(
+        (F.col("of_x") != F.col("component")) & _sizes_allow("n_x", "n_shingles")
+    )
     pairs = across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     pairs = materialize(_promising(pairs, texts), "segment_pairs")
     more = materialize(_verified(pairs, documents), "segment_links")
     groups = _components(links.unionByName(more), texts)
 
-    firsts = copies.join(groups.withColumnRenamed("doc_id", "first"), "first").drop("first")
+    firsts = copies.join(groups.select(F.col("doc_id").alias("first"), "component"), "first").drop("first")
     return rows.join(firsts, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
