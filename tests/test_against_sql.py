@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, duckdb_rows, spark_rows
+from trend_helpers import data_dir, duckdb_rows, spark_rows
 from trendscope.operators import analytics_sql, graph_sql, reports_sql, sources_sql
 from trendscope.plans import warehouse
 from trendscope.streaming import streams_sql

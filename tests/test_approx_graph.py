@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from conftest import data_dir
+from pyspark.sql import functions as F
+
+from trend_helpers import data_dir
 from trendscope.functions.text import fold_text
 from trendscope.operators import approx, graph, ingest
 from trendscope.plans import warehouse
@@ -159,3 +161,10 @@ def test_label_propagation_splits_two_cliques(spark):
 def test_ingest_keeps_every_row(spark, rows):
     typed, data = rows
     assert ingest.dedupe_trend_rows(typed).count() == len(set(data))
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.range(150).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    apart = spark.createDataFrame([(500, 400), (400, 450), (700, 700)], "src long, dst long")
+    got = {r[0]: r[1] for r in graph.connected_components(edges.unionByName(apart)).collect()}
+    assert got == {**dict.fromkeys(range(151), 0), 400: 400, 450: 400, 500: 400, 700: 700}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import make_raw
+from trend_helpers import make_raw
 from trendscope.functions.convert import lenient_int
 from trendscope.functions.text import equals_ignore_case, fold_case, fold_text
 from trendscope.operators import ingest

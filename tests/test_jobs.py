@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import spark_rows
+from trend_helpers import spark_rows
 from test_reports import GOLDEN_LINES
 from trendscope.operators import ingest, reports
 from trendscope.plans import jobs
@@ -142,7 +142,7 @@ def test_versioned_publish_and_idempotent_merge(spark, scratch_dir):
 
 
 def test_run_any_warehouse_query_by_name(spark, scratch_dir):
-    from conftest import data_dir
+    from trend_helpers import data_dir
     from trendscope.plans import run_query, warehouse
 
     names = run_query.available()
@@ -171,7 +171,7 @@ def test_outputs_never_replace_existing_folders(spark, scratch_dir):
     raw = read_trend_csv(spark, _split_input(scratch_dir))
     with pytest.raises(Exception):
         ingest.split_trend_lines(raw, taken, os.path.join(scratch_dir, "q"))
-    from conftest import data_dir
+    from trend_helpers import data_dir
 
     with pytest.raises(Exception):
         run_query.run(spark, "location_summary", data_dir("sf0.001"), taken)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from trend_helpers import data_dir
 from trendscope.plans import warehouse
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, spark_rows
+from trend_helpers import data_dir, spark_rows
 from trendscope.functions.text import equals_ignore_case
 from trendscope.operators import reports
 from trendscope.plans import warehouse

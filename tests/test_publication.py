@@ -1,0 +1,26 @@
+"""Versioned publication: an overlapping publication is refused, not lost."""
+
+from __future__ import annotations
+
+import pytest
+
+from trendscope.sources import versioned
+
+
+def test_overlapping_publications(spark, scratch_dir, monkeypatch):
+    rows = lambda *r: spark.createDataFrame(list(r), "part string, n int")
+    root = f"{scratch_dir}/table"
+    versioned.publish(rows(("a", 1), ("b", 1)), root, "part")
+    write = versioned._write_partitions
+
+    def slow_write(df, path, column):
+        monkeypatch.setattr(versioned, "_write_partitions", write)
+        versioned.publish_partitions(rows(("b", 2)), root, "part", ["b"])
+        return write(df, path, column)
+
+    monkeypatch.setattr(versioned, "_write_partitions", slow_write)
+    with pytest.raises(RuntimeError):
+        versioned.publish_partitions(rows(("a", 2)), root, "part", ["a"])
+    versioned.publish_partitions(rows(("a", 3)), root, "part", ["a"])
+    found = versioned.read_current(spark, root)
+    assert {(r["part"], r["n"]) for r in found.collect()} == {("a", 3), ("b", 2)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import make_raw
+from trend_helpers import make_raw
 from trendscope.operators import ingest, reports
 
 # Made-up ranking lines for the tests: case variants, a tie, a repeat, a quoted
@@ -112,7 +112,7 @@ def test_half_even_rounding(spark):
 
 @pytest.mark.parametrize("limit", [0, 1_000_000])
 def test_peak_rank_paths_agree(spark, monkeypatch, limit):
-    from conftest import data_dir, spark_rows
+    from trend_helpers import data_dir, spark_rows
     from trendscope.plans import warehouse
 
     typed = warehouse.typed_trends(spark, data_dir("odd"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir, spark_rows
+from trend_helpers import data_dir, spark_rows
 from trendscope.operators import snapshots
 from trendscope.plans import warehouse
 from trendscope.sources.csv import RAW_TREND_SCHEMA

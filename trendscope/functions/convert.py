@@ -12,10 +12,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, ASCII digits, optional dot with ASCII digits; nothing else.
-INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+INTEGER_TEXT = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 
 # A calendar date written as four, two and two digits joined by '-'.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 HOURS_PER_DAY = 24
 

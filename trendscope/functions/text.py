@@ -10,7 +10,8 @@ agrees with the per-character key except for a small, rule-derived set of
 characters (dotless i, final sigma, Greek symbol variants, long s, ...), which
 are translated to their key before ``lower`` runs.  ``lower`` also turns a
 word-final capital sigma into a final sigma, which is mapped back afterwards.
-Everything stays a built-in expression, so folding runs inside whole-stage
+Characters above U+FFFF are two UTF-16 units without a case of their own, so they keep
+their form.  Everything stays a built-in expression, so folding runs inside whole-stage
 codegen and a literal's fold is constant-folded by Catalyst.
 """
 
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 FINAL_SIGMA = "ς"
 SMALL_SIGMA = "σ"
 
+# Capitals above U+FFFF, which `lower` would change.
+HIGH_CAPITALS = r"[\x{10000}-\x{10FFFF}&&\p{Lu}]"
+
 
 def simple_upper(ch: str) -> str:
     up = ch.upper()
@@ -60,7 +64,7 @@ def fold_exceptions() -> tuple[str, str]:
 
 def fold_text(value: str) -> str:
     """Fold a Python string the same way :func:`fold_case` folds a column."""
-    return "".join(simple_lower(simple_upper(ch)) for ch in value)
+    return "".join(ch if ord(ch) > 0xFFFF else simple_lower(simple_upper(ch)) for ch in value)
 
 
 def fold_case(col: Column | str) -> Column:
@@ -71,8 +75,13 @@ def fold_case(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     src, dst = fold_exceptions()
-    full = F.translate(F.lower(F.translate(c, src, dst)), FINAL_SIGMA, SMALL_SIGMA)
-    return F.when(F.octet_length(c) == F.length(c), F.lower(c)).otherwise(full)
+    full = lambda text: F.translate(F.lower(F.translate(text, src, dst)), FINAL_SIGMA, SMALL_SIGMA)
+    each = F.transform(F.split(c, ""), lambda ch: F.when(F.octet_length(ch) == 4, ch).otherwise(full(ch)))
+    return (
+        F.when(F.octet_length(c) == F.length(c), F.lower(c))
+        .when(c.rlike(HIGH_CAPITALS), F.array_join(each, ""))
+        .otherwise(full(c))
+    )
 
 
 def equals_ignore_case(col: Column | str, value: str) -> Column:

@@ -132,16 +132,11 @@ def rank_movement(trends: DataFrame) -> DataFrame:
 
 def location_summary(trends: DataFrame) -> DataFrame:
     """Per place text: listings (date-hours), rows, distinct trends and total volume."""
-    per_key = (
-        trends.where(_not_null("Location"))
-        .groupBy("Location", "Date", "Hour", "Trend_Name")
-        .agg(F.count(F.lit(1)).alias("n"), _volume_sum().alias("v"))
-    )
-    return per_key.groupBy("Location").agg(
+    return trends.where(_not_null("Location")).groupBy("Location").agg(
         F.count_distinct("Date", "Hour").alias("listings"),
-        F.sum("n").alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.count_distinct("Trend_Name").alias("trends"),
-        F.sum("v").alias("total_volume"),
+        _volume_sum().alias("total_volume"),
     )
 
 
@@ -322,15 +317,10 @@ def trend_spread_order(trends: DataFrame) -> DataFrame:
 
 def trend_daily_summary(trends: DataFrame) -> DataFrame:
     """Per (date, trend name): places, hours, best rank, rows and total volume that day."""
-    per_key = (
-        trends.where(_not_null("Date", "Trend_Name"))
-        .groupBy("Date", "Trend_Name", "Location", "Hour")
-        .agg(F.min("Rank").alias("r"), F.count(F.lit(1)).alias("n"), _volume_sum().alias("v"))
-    )
-    return per_key.groupBy("Date", "Trend_Name").agg(
+    return trends.where(_not_null("Date", "Trend_Name")).groupBy("Date", "Trend_Name").agg(
         F.count_distinct("Location").alias("places"),
         F.count_distinct("Hour").alias("hours"),
-        F.min("r").alias("best_rank"),
-        F.sum("n").alias("rows"),
-        F.sum("v").alias("total_volume"),
+        F.min("Rank").alias("best_rank"),
+        F.count(F.lit(1)).alias("rows"),
+        _volume_sum().alias("total_volume"),
     )

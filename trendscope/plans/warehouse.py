@@ -20,6 +20,10 @@ from trendscope.streaming import polls as stream_polls
 from trendscope.streaming.sources import poll_stream, raw_trend_stream, table_stream_path
 
 
+# The weeks that the prediction queries cover: three to learn from, the last to predict.
+FOUR_WEEKS = ("2025-03-01", "2025-03-28")
+
+
 def raw_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw six-text-field trend rows of a warehouse folder."""
     return read_table(spark, tables_dir, "raw_trends")
@@ -464,13 +468,13 @@ def stream_late_poll_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast hourly total volume of busy trends (case merged) for the last ``horizon_days`` days."""
     shared_dir(spark)
-    return models.volume_forecast(typed_trends(spark, tables_dir))
+    return models.volume_forecast(models.within_dates(typed_trends(spark, tables_dir), *FOUR_WEEKS))
 
 
 def number_one_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that a below-number-one listing is number one one hour later."""
     shared_dir(spark)
-    return models.number_one_prediction(typed_trends(spark, tables_dir))
+    return models.number_one_prediction(models.within_dates(typed_trends(spark, tables_dir), *FOUR_WEEKS))
 
 
 def trend_trajectory_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -488,7 +492,7 @@ def unrecorded_volume_imputation(spark: SparkSession, tables_dir: str) -> DataFr
 def trend_lifetime_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict, when a trend appears in a place, how many further consecutive hours it stays listed."""
     shared_dir(spark)
-    return models.trend_lifetime_prediction(typed_trends(spark, tables_dir))
+    return models.trend_lifetime_prediction(models.within_dates(typed_trends(spark, tables_dir), *FOUR_WEEKS))
 
 
 # Further reports on the same tables.

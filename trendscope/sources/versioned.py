@@ -74,15 +74,21 @@ def _pointers(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
-def _new_pointer(spark: SparkSession, root: str, target: str) -> None:
-    """Publish ``target`` under the next pointer number: write a temporary file, then rename it."""
+def _next_number(spark: SparkSession, root: str) -> int:
     existing = _pointers(spark, root)
-    number = existing[-1][0] + 1 if existing else 1
+    return existing[-1][0] + 1 if existing else 1
+
+
+def _new_pointer(spark: SparkSession, root: str, target: str, number: int) -> None:
+    """Publish ``target`` under a pointer number: write a temporary file, then rename it.
+
+    Fails if another publication has taken the number.
+    """
     staged = f"{root}/.{POINTER}-{uuid.uuid4().hex}"
     _write_text(spark, staged, target + "\n")
     fs, src = _hadoop(spark, staged)
     _, dst = _hadoop(spark, f"{root}/{POINTER}-{number:012d}")
-    if not fs.rename(src, dst):
+    if fs.exists(dst) or not fs.rename(src, dst):
         raise RuntimeError(f"another publication under {root} took pointer {number}")
 
 
@@ -149,10 +155,10 @@ def _unescape(value: str) -> str:
     return urllib.parse.unquote(value)
 
 
-def _commit(spark: SparkSession, root: str, partitions: dict, schema_json: str) -> str:
+def _commit(spark: SparkSession, root: str, partitions: dict, schema_json: str, number: int) -> str:
     manifest_name = f"manifest-{uuid.uuid4().hex}.json"
     _write_text(spark, f"{root}/{manifest_name}", json.dumps({"schema": schema_json, "partitions": partitions}))
-    _new_pointer(spark, root, manifest_name)
+    _new_pointer(spark, root, manifest_name, number)
     return manifest_name
 
 
@@ -168,7 +174,7 @@ def publish(df: DataFrame, root: str, column: str | None = None) -> str:
         folders = {WHOLE: name}
     else:
         _, folders = _write_partitions(df, root, column)
-    return _commit(df.sparkSession, root, folders, df.schema.json())
+    return _commit(df.sparkSession, root, folders, df.schema.json(), _next_number(df.sparkSession, root))
 
 
 def publish_partitions(df: DataFrame, root: str, column: str, values: list) -> str:
@@ -176,9 +182,12 @@ def publish_partitions(df: DataFrame, root: str, column: str, values: list) -> s
 
     ``df`` holds the complete new content of those partitions (a value with no
     rows in ``df`` disappears); other partitions keep their current folders.
+    If another publication ends first, this one raises an error and changes nothing.
     """
     root = root.rstrip("/")
     spark = df.sparkSession
+    # The number is taken before the manifest is read, so a publication in between is noticed.
+    number = _next_number(spark, root)
     manifest = _manifest(spark, root)
     if manifest is None:
         return publish(df, root, column)
@@ -187,4 +196,4 @@ def publish_partitions(df: DataFrame, root: str, column: str, values: list) -> s
     for value in values:
         partitions.pop(_key(value), None)
     partitions.update(folders)
-    return _commit(spark, root, partitions, manifest["schema"])
+    return _commit(spark, root, partitions, manifest["schema"], number)

@@ -215,8 +215,12 @@ def read_alerts(spark: SparkSession, store: str) -> DataFrame:
 
 
 def late_poll_counts(polls: DataFrame, late_after_seconds: int = SECONDS_PER_HOUR) -> DataFrame:
-    """Streaming per-hour counts of distinct polls, late arrivals and failures."""
-    distinct = polls.withWatermark("as_of", LATENESS).dropDuplicates(["snapshot_id", "as_of"])
+    """Streaming per-hour counts of distinct polls, late arrivals and failures.
+
+    However late a poll comes, it counts.  So there is no watermark, and the
+    stream's state keeps one id for every poll.
+    """
+    distinct = polls.dropDuplicates(["snapshot_id"])
     late = (F.unix_micros("fetched_at") - F.unix_micros("as_of")) > late_after_seconds * 1_000_000
     agg = distinct.groupBy(F.window("as_of", "1 hour").alias("slot")).agg(
         F.count(F.lit(1)).alias("polls"),
