@@ -31,7 +31,7 @@ HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Penalty below the lowest score for a character without a piece.
 UNKNOWN_PENALTY = 10.0
 #: Words a task remembers before it starts afresh, and texts it encodes at a time.
-MEMORY = 400_000
+MEMORY = 1_000_000
 TEXTS_PER_STEP = 500
 NEVER = np.iinfo(np.int64).max
 #: Leading bits of a hash that choose a slot in the tables of keys and of neighbours.
