@@ -14,12 +14,15 @@ Segments depend on the size of a set, so sets are joined within bands of sizes,
 near the top of a band also take part in the next. Candidates are verified on the sets.
 
 Copies are merged first, and a first join on a few segments links most near copies. The
-full join then has to look only at segments that texts of different groups share.
+full join then has to look only at segments that texts of different groups share. Many
+texts can share a segment without being similar enough. They are dealt into cells of
+bounded size, and only pairs whose sketches are close leave a cell.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -43,8 +46,15 @@ QUICK_SEGMENTS = 8
 SAMPLE_TEXTS = 20_000
 SAMPLE_TIMES = 4
 MAX_FREQUENT = 200_000
+#: Bits of the sketch that is compared within cells; the same for texts of every size.
+CELL_BITS = 512
+#: Texts on either side of a cell, on average.
+CELL_TEXTS = 512
+#: Pairs of a cell compared at a time.
+PAIR_BLOCK = 1 << 18
 
-SKETCH_SCHEMA = "doc_id long, n_shingles long, sum_hash long, xor_hash long, sketch array<long>, quick array<long>"
+SKETCH_SCHEMA = """doc_id long, n_shingles long, sum_hash long, xor_hash long,
+    sketch array<long>, cell_sketch array<long>, quick array<long>"""
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -106,21 +116,22 @@ def segment_keys(
     return out
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """The short sketch as whole numbers of 64 bits. Its length depends on the band."""
-    bits = max(64, 2 * BAND_RATIO ** (_band(max(len(shingles), 1)) + 1))
+def _sketch(shingles: np.ndarray, bits: int | None = None) -> np.ndarray:
+    """The short sketch as whole numbers of 64 bits. By default, its length depends on the band."""
+    bits = bits or max(64, 2 * BAND_RATIO ** (_band(max(len(shingles), 1)) + 1))
     odd = np.bincount((shingles >> np.uint64(24)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = {"n": [], "sum": [], "xor": [], "sketch": [], "quick": []}
+        rows = {"n": [], "sum": [], "xor": [], "sketch": [], "cell_sketch": [], "quick": []}
         for found in shingle_sets(batch.column("text")):
             rows["n"].append(len(found))
             rows["sum"].append(found.sum(dtype=np.uint64))
             rows["xor"].append(np.bitwise_xor.reduce(mix(found)) if len(found) else np.uint64(0))
             rows["sketch"].append(_sketch(found))
+            rows["cell_sketch"].append(_sketch(found, CELL_BITS))
             rows["quick"].append(
                 np.concatenate([k[:QUICK_SEGMENTS] for k in segment_keys(found)]) if len(found) else short_set().view(np.int64)
             )
@@ -132,9 +143,10 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(np.array(rows["sum"], np.uint64).view(np.int64)),
                     pa.array(np.array(rows["xor"], np.uint64).view(np.int64)),
                     _lists(rows["sketch"]),
+                    _lists(rows["cell_sketch"]),
                     _lists(rows["quick"]),
                 ],
-                names=["doc_id", "n_shingles", "sum_hash", "xor_hash", "sketch", "quick"],
+                names=["doc_id", "n_shingles", "sum_hash", "xor_hash", "sketch", "cell_sketch", "quick"],
             )
 
 
@@ -187,6 +199,71 @@ def _common(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([len(np.intersect1d(read(x), read(y), assume_unique=True)) for x, y in zip(a, b, strict=True)], dtype="int64")
 
 
+def _in_cells(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members of each segment, dealt into cells in which they are to be compared.
+
+    The members outside a segment's largest group (the others) have to be compared with all
+    its members. Both are split into blocks, and each pair of blocks is a cell. `role` is 0
+    for members to compare with, 1 for the others to be compared, and 2 for others that are
+    both, in a segment of a single cell.
+    """
+    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    segments = sizes.groupBy("key").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.ceil(F.sum("n") / CELL_TEXTS).alias("blocks"),
+        F.ceil((F.sum("n") - F.max("n")) / CELL_TEXTS).alias("other_blocks"),
+    )
+    cells = F.expr("""
+        if(blocks = 1, array(struct(0L as i, 0L as j, if(component = largest, 0, 2) as role)), concat(
+            transform(sequence(0L, other_blocks - 1), i -> struct(i, pmod(xxhash64(doc_id), blocks) as j, 0 as role)),
+            if(component = largest, array(), transform(
+                sequence(0L, blocks - 1), j -> struct(pmod(xxhash64(doc_id), other_blocks) as i, j, 1 as role)))))""")
+    return (
+        members.join(segments, "key")
+        .join(texts.select("doc_id", "n_shingles", "cell_sketch"), "doc_id")
+        .withColumn("at", F.explode(cells))
+        .select(F.xxhash64("key", "at.i", "at.j").alias("cell"), "at.role", "doc_id", "component", "n_shingles", "cell_sketch")
+    )
+
+
+def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of texts in one cell, but of different groups, that sizes and sketches allow.
+
+    Rows come sorted by cell; the last cell of a batch waits for the next batch.
+    """
+    rest = None
+    for batch in chain(batches, [None]):
+        rows = pa.concat_batches([x for x in (rest, batch) if x is not None]) if rest or batch else None
+        if not rows:
+            continue
+        cell, role, doc, group, size = (rows.column(i).to_numpy() for i in range(5))
+        starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
+        if batch is not None:
+            rest = rows.slice(starts[-1])
+            starts, end = starts[:-1], starts[-1]
+        else:
+            end = len(cell)
+        sketch = rows.column(5).flatten().to_numpy().view(np.uint64).reshape(len(cell), -1)
+        length = np.diff(starts, append=end)
+        first, count = np.repeat(starts, length), np.repeat(length, length)
+        left = np.flatnonzero(role[:end] > 0)
+        total = np.cumsum(count[left])
+        while len(left):
+            take = max(1, int(np.searchsorted(total, total[0] - count[left[0]] + PAIR_BLOCK)))
+            x, left, total = left[:take], left[take:], total[take:]
+            n = count[x]
+            y = np.arange(n.sum()) + np.repeat(first[x] - np.cumsum(n) + n, n)
+            x = np.repeat(x, n)
+            keep = (group[x] != group[y]) & ((role[y] == 0) | ((role[y] == 2) & (x < y)))
+            x, y = x[keep], y[keep]
+            keep = 100 * np.minimum(size[x], size[y]) >= MIN_PERCENT * np.maximum(size[x], size[y])
+            x, y = x[keep], y[keep]
+            apart = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1, dtype=np.int64)
+            keep = 7 * apart <= size[x] + size[y]
+            a, b = doc[x[keep]], doc[y[keep]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+
 def _sizes_allow(a: str, b: str) -> Column:
     return 100 * F.least(a, b) >= MIN_PERCENT * F.greatest(a, b)
 
@@ -265,22 +342,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = materialize(_components(links, texts), "quick_groups")
 
     # Segments that texts of different groups share may hide a link between the groups.
-    keys = _key_rows(documents, _frequent_keys(documents, texts)).join(groups, "doc_id")
-    keys = materialize(keys, "segment_keys").select(
-        "doc_id", "n_shingles", "component", F.explode("keys").alias("key")
-    )
+    keys = _key_rows(documents, _frequent_keys(documents, texts)).join(groups.drop("n_shingles"), "doc_id")
+    keys = materialize(keys, "segment_keys").select("doc_id", "component", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     shared = materialize(shared.where("low < high").select("key"), "shared_segments")
     members = materialize(keys.join(shared, "key"), "segment_members")
-    sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
-    # The members outside a segment's largest group are compared with all its members.
-    others = members.join(largest, "key").where("component <> largest")
-    others = others.select("key", F.col("doc_id").alias("x"), F.col("component").alias("of_x"), F.col("n_shingles").alias("n_x"))
-    across = others.join(members.withColumnRenamed("doc_id", "y"), "key").where(
-        (F.col("of_x") != F.col("component")) & _sizes_allow("n_x", "n_shingles")
-    )
-    pairs = across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    cells = _in_cells(members, texts).repartition("cell").sortWithinPartitions("cell")
+    pairs = cells.mapInArrow(_close_pairs, "a long, b long").distinct()
     pairs = materialize(_promising(pairs, texts), "segment_pairs")
     more = materialize(_verified(pairs, documents), "segment_links")
     groups = _components(links.unionByName(more), texts)
