@@ -50,6 +50,9 @@ MAX_FREQUENT = 200_000
 CELL_BITS = 512
 #: Texts on either side of a cell, on average.
 CELL_TEXTS = 512
+#: In segments of so few texts, pairs are compared by their full sketches later: their number
+#: grows with the texts, and most segments are small, so their rows need no sketch.
+FEW_TEXTS = 8
 #: Pairs of a cell compared at a time.
 PAIR_BLOCK = 1 << 18
 
@@ -210,6 +213,7 @@ def _in_cells(members: DataFrame, texts: DataFrame) -> DataFrame:
     sizes = members.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     segments = sizes.groupBy("key").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.sum("n").alias("total"),
         F.ceil(F.sum("n") / CELL_TEXTS).alias("blocks"),
         F.ceil((F.sum("n") - F.max("n")) / CELL_TEXTS).alias("other_blocks"),
     )
@@ -218,11 +222,13 @@ def _in_cells(members: DataFrame, texts: DataFrame) -> DataFrame:
             transform(sequence(0L, other_blocks - 1), i -> struct(i, pmod(xxhash64(doc_id), blocks) as j, 0 as role)),
             if(component = largest, array(), transform(
                 sequence(0L, blocks - 1), j -> struct(pmod(xxhash64(doc_id), other_blocks) as i, j, 1 as role)))))""")
+    # Sketches of zeros are never apart.
+    sketch = F.when(F.col("total") > FEW_TEXTS, F.col("cell_sketch")).otherwise(F.array_repeat(F.lit(0).cast("long"), CELL_BITS // 64))
     return (
         members.join(segments, "key")
         .join(texts.select("doc_id", "n_shingles", "cell_sketch"), "doc_id")
         .withColumn("at", F.explode(cells))
-        .select(F.xxhash64("key", "at.i", "at.j").alias("cell"), "at.role", "doc_id", "component", "n_shingles", "cell_sketch")
+        .select(F.xxhash64("key", "at.i", "at.j").alias("cell"), "at.role", "doc_id", "component", "n_shingles", sketch.alias("cell_sketch"))
     )
 
 
