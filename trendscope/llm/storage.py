@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 
 from trendscope.sources.tables import fresh_dir
 
+#: Spark setting: remove the shuffle files of a query from the executors' disks when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write `df` as Parquet to a new folder in shared storage and read it back.
 
     Later steps then start from files that survive lost executors, and Spark knows
-    the table's true size when it chooses joins.
+    the table's true size when it chooses joins. Nothing needs the shuffle files of the
+    write afterwards, so Spark removes them instead of keeping those of every step.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
