@@ -3,12 +3,13 @@
 Numbers, the units after them and names are replaced with typed placeholders. Windows of
 such template words from the benchmark are looked up in all documents. Where a document
 matches, the values behind the placeholders must correspond one to one, so a question
-asked again with other numbers is found, and a chance likeness of form is not.
+asked again with other numbers is found, and a chance likeness of form is not. Words added
+or left out break a copy into pieces, which are counted together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendscope.llm.storage import materialize
@@ -21,13 +22,16 @@ UNITS = (
     "euros", "euro", "pounds", "pound", "meters", "metres", "miles", "feet", "inches", "degrees",
 )
 
-#: Template words in a window, and how many of them must be plain words.
+#: Template words in a window, at most.
 WINDOW = 8
+#: Plain words that the single window of a short item needs. In other windows half must be plain.
 MIN_PLAIN = 4
 #: Items with fewer template words say too little to be recognised.
 MIN_ITEM_WORDS = 5
 #: Share of an item's windows that a document must hold.
 MIN_COVERAGE = 0.5
+#: Words added or left out between two pieces of one copy, at most.
+MAX_SLIP = 8
 
 _MARK = "\x01"
 _SENTENCE = "\x02"
@@ -47,15 +51,6 @@ def template_words(text: Column) -> Column:
     return F.regexp_extract_all(measured, F.lit(rf"{_MARK}[^{_MARK}]+{_MARK}|\p{{L}}+"), F.lit(0))
 
 
-def _windows(width: int) -> Column:
-    """Hashes of all windows of `form`; null where placeholders outweigh plain words."""
-    plain = f"size(filter(slice(form, i, {width}), w -> left(w, 1) <> '{_MARK}')) >= {min(MIN_PLAIN, width)}"
-    return F.expr(
-        f"if(size(form) < {width}, array(), transform(sequence(1, size(form) - {width} + 1), "
-        f"i -> if({plain}, xxhash64(slice(form, i, {width})), null)))"
-    )
-
-
 def _with_form(rows: DataFrame, words: str) -> DataFrame:
     """Adds `form`: the template words without the placeholders' values."""
     return rows.withColumn(
@@ -63,6 +58,52 @@ def _with_form(rows: DataFrame, words: str) -> DataFrame:
     )
 
 
+#: Positions in `form` of the windows in which placeholders do not outweigh plain words.
+_STARTS = f"""filter(
+    sequence(0, size(form) - width),
+    i -> size(filter(slice(form, i + 1, width), w -> left(w, 1) <> '{_MARK}'))
+        >= if(size(form) > {WINDOW}, greatest(3, (width + 1) div 2), {MIN_PLAIN})
+)"""
+
+
+def _width(words: Column) -> Column:
+    """Words in a window of an item of so many template words.
+
+    One word more or less anywhere breaks at most width - 1 windows and may leave a piece
+    too short for any. Windows of a third of the item keep half of the coverage then.
+    Items of up to WINDOW words are a single window.
+    """
+    third = F.floor((words + 3) / 3).cast("int")
+    return F.when(words <= WINDOW, words).otherwise(F.least(F.lit(WINDOW), third))
+
+
+def _hashed(rows: DataFrame, words: str, widths: list[int]) -> DataFrame:
+    """doc_id, doc_at and hash of all windows of the given widths."""
+    if not widths:
+        return rows.select("doc_id", F.lit(0).alias("doc_at"), F.lit(0).cast("long").alias("hash")).where("false")
+    places = f"if(size({words}) > 0, sequence(0, size({words}) - 1), array())"
+    windows = [
+        F.expr(f"transform({places}, i -> struct(i as doc_at, xxhash64(slice({words}, i + 1, {width})) as hash))")
+        for width in widths
+    ]
+    return rows.select("doc_id", F.explode(F.concat(*windows)).alias("w")).select("doc_id", "w.*")
+
+
+def _covered(runs: DataFrame, copy: list[str], items: DataFrame, *more: Column) -> DataFrame:
+    """Adds up the pieces of every copy: `coverage` is the share of the item's windows held.
+
+    Windows that only a break between two pieces destroys count as held, so it is the
+    words of the pieces that are counted.
+    """
+    words = "size(array_distinct(flatten(transform({}, i -> sequence(i, i + width - 1))))) - width + 1"
+    return (
+        runs.groupBy(*copy)
+        .agg(F.flatten(F.collect_list("held")).alias("held"), *more)
+        .join(items.select("item", "item_id", "width", "form"), "item")
+        .withColumn("coverage", F.expr(f"({words.format('held')}) / (size(form) - width + 1)"))
+    )
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Documents that hold a benchmark item, also with other numbers, names or units.
 
@@ -74,50 +115,54 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
     words = benchmark.select("item_id", template_words(F.col("text")).alias("item_words")).distinct()
     items = materialize(
         _with_form(words.where(F.size("item_words") >= MIN_ITEM_WORDS), "item_words")
-        .withColumn("width", F.least(F.lit(WINDOW), F.size("form")))
+        .withColumn("width", _width(F.size("form")))
+        .withColumn("starts", F.expr(_STARTS))
         .withColumn("item", F.xxhash64("item_id", "item_words")),
         "benchmark_items",
     )
+    known = materialize(
+        items.select("item", F.explode(F.expr("transform(starts, i -> struct(i as item_at, xxhash64(slice(form, i + 1, width)) as hash))")).alias("w"))
+        .select("item", "w.*"),
+        "benchmark_windows",
+    )
     forms = _with_form(documents.select("doc_id", template_words(F.col("text")).alias("doc_words")), "doc_words")
-    found = documents.select("doc_id", F.expr("0L as item"), F.expr("0 as item_at"), F.expr("0 as shift")).where("false")
-    # Short items have shorter windows; there are at most WINDOW different widths.
-    for (width,) in sorted(items.select("width").distinct().collect()):
-        known = items.where(F.col("width") == width).select("item", F.posexplode(_windows(width)).alias("item_at", "hash"))
-        known = materialize(known.where("hash is not null"), "benchmark_windows")
-        met = forms.select("doc_id", F.posexplode(_windows(width)).alias("doc_at", "hash")).join(known, "hash")
-        found = found.unionByName(met.select("doc_id", "item", "item_at", F.expr("doc_at - item_at as shift")))
-    # A copy of an item, or of a piece of it, keeps one shift.
-    runs = found.groupBy("doc_id", "item", "shift").agg(
-        F.count_distinct("item_at").alias("held"), F.min("item_at").alias("first"), F.max("item_at").alias("last")
+    widths = sorted(r["width"] for r in items.select("width").distinct().collect())
+    met = _hashed(forms, "form", widths).join(known, "hash")
+    # A piece of a copy keeps one shift; the pieces of one copy have neighbouring shifts.
+    runs = met.groupBy("doc_id", "item", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
+        F.collect_set("item_at").alias("held")
     )
-    likely = runs.join(items.drop("form"), "item").withColumn(
-        "coverage", F.col("held") / (F.size("item_words") - F.col("width") + 1)
+    order = Window.partitionBy("doc_id", "item").orderBy("shift")
+    apart = F.coalesce(F.col("shift") - F.lag("shift").over(order) > MAX_SLIP, F.lit(False)).cast("int")
+    runs = materialize(runs.withColumn("apart", apart).withColumn("copy", F.sum("apart").over(order)), "template_runs")
+    copy = ["doc_id", "item", "copy"]
+    likely = _covered(runs, copy, items).where(F.col("coverage") >= min_coverage)
+    pieces = materialize(
+        runs.join(likely.select(*copy), copy, "left_semi").join(items.drop("form", "starts"), "item"), "template_matches"
     )
-    likely = materialize(likely.where(F.col("coverage") >= min_coverage), "template_matches")
     # The values behind the placeholders, side by side.
     slots = F.expr(
         f"""filter(
             zip_with(
-                slice(item_words, first + 1, last - first + width),
-                slice(doc_words, first + shift + 1, last - first + width),
+                slice(item_words, array_min(held) + 1, array_max(held) - array_min(held) + width),
+                slice(doc_words, array_min(held) + shift + 1, array_max(held) - array_min(held) + width),
                 (i, d) -> struct(i as item, d as doc)
             ),
             s -> left(s.item, 1) = '{_MARK}' and left(s.doc, 1) = '{_MARK}'
         )"""
     )
-    texts = documents.join(likely.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = documents.join(pieces.select("doc_id").distinct(), "doc_id", "left_semi")
     aligned = (
         texts.select("doc_id", template_words(F.col("text")).alias("doc_words"))
-        .join(likely, "doc_id")
-        .select("doc_id", "item_id", "coverage", slots.alias("slots"))
+        .join(pieces, "doc_id")
+        .select(*copy, "held", slots.alias("slots"))
     )
     pairs = F.size(F.array_distinct("slots"))
     one_to_one = (pairs == F.size(F.array_distinct("slots.item"))) & (pairs == F.size(F.array_distinct("slots.doc")))
+    differs = F.exists("slots", lambda s: s["item"] != s["doc"])
     return (
-        aligned.where(one_to_one)
+        _covered(aligned.where(one_to_one).withColumn("differs", differs), copy, items, F.max("differs").alias("altered"))
+        .where(F.col("coverage") >= min_coverage)
         .groupBy("doc_id", "item_id")
-        .agg(
-            F.max("coverage").alias("coverage"),
-            F.min(F.exists("slots", lambda s: s["item"] != s["doc"])).alias("altered"),
-        )
+        .agg(F.max("coverage").alias("coverage"), F.min("altered").alias("altered"))
     )
