@@ -4,7 +4,8 @@ Numbers, the units after them and names are replaced with typed placeholders. Wi
 such template words from the benchmark are looked up in all documents. Where a document
 matches, the values behind the placeholders must correspond one to one, so a question
 asked again with other numbers is found, and a chance likeness of form is not. Words added
-or left out break a copy into pieces, which are counted together.
+or left out break a copy into pieces, which are counted together. Items that are too short
+or hold too many numbers for templates are looked up word by word.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ UNITS = (
 WINDOW = 8
 #: Plain words that the single window of a short item needs. In other windows half must be plain.
 MIN_PLAIN = 4
-#: Items with fewer template words say too little to be recognised.
+#: Items with fewer template words are only recognised unaltered.
 MIN_ITEM_WORDS = 5
 #: Share of an item's windows that a document must hold.
 MIN_COVERAGE = 0.5
@@ -77,6 +78,11 @@ def _width(words: Column) -> Column:
     return F.when(words <= WINDOW, words).otherwise(F.least(F.lit(WINDOW), third))
 
 
+def exact_words(text: Column) -> Column:
+    """The words and numbers of a text in lower case."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\d+(?:[.,]\d+)*|\p{L}+"), F.lit(0))
+
+
 def _hashed(rows: DataFrame, words: str, widths: list[int]) -> DataFrame:
     """doc_id, doc_at and hash of all windows of the given widths."""
     if not widths:
@@ -89,30 +95,65 @@ def _hashed(rows: DataFrame, words: str, widths: list[int]) -> DataFrame:
     return rows.select("doc_id", F.explode(F.concat(*windows)).alias("w")).select("doc_id", "w.*")
 
 
+def _held(starts: str) -> str:
+    """SQL for the number of windows in the words that the windows at `starts` cover."""
+    return f"(size(array_distinct(flatten(transform({starts}, i -> sequence(i, i + width - 1))))) - width + 1)"
+
+
 def _covered(runs: DataFrame, copy: list[str], items: DataFrame, *more: Column) -> DataFrame:
-    """Adds up the pieces of every copy: `coverage` is the share of the item's windows held.
+    """Adds up the pieces of every copy: `coverage` is the share of the item's usable windows held.
 
     Windows that only a break between two pieces destroys count as held, so it is the
     words of the pieces that are counted.
     """
-    words = "size(array_distinct(flatten(transform({}, i -> sequence(i, i + width - 1))))) - width + 1"
     return (
         runs.groupBy(*copy)
         .agg(F.flatten(F.collect_list("held")).alias("held"), *more)
-        .join(items.select("item", "item_id", "width", "form"), "item")
-        .withColumn("coverage", F.expr(f"({words.format('held')}) / (size(form) - width + 1)"))
+        .join(items.select("item", "item_id", "width", "starts"), "item")
+        .withColumn("coverage", F.expr(f"{_held('held')} / {_held('starts')}"))
     )
 
 
+def find_copies(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """doc_id and item_id wherever a document holds all words of an item in their order.
+
+    `items` need item_id and exact_words. Their first words are looked up in all documents,
+    and the rest is compared where these are found.
+    """
+    items = materialize(
+        items.where(F.size("exact_words") > 0)
+        .withColumn("width", F.least(F.lit(WINDOW), F.size("exact_words")))
+        .withColumn("hash", F.expr("xxhash64(slice(exact_words, 1, width))")),
+        "exact_items",
+    )
+    widths = sorted(r["width"] for r in items.select("width").distinct().collect())
+    if not widths:
+        return documents.select("doc_id").join(items.select("item_id"), F.lit(False))
+    split = lambda rows: rows.select("doc_id", exact_words(F.col("text")).alias("doc_words"))
+    # One place is enough for an item that lies within its first words.
+    place = F.when(F.size("exact_words") > F.col("width"), F.col("doc_at")).otherwise(-1)
+    met = _hashed(split(documents), "doc_words", widths).join(items, "hash")
+    met = materialize(met.select("doc_id", "item_id", "exact_words", place.alias("doc_at")).distinct(), "exact_matches")
+    whole = met.where("doc_at < 0")
+    longer = met.where("doc_at >= 0")
+    texts = split(documents.join(longer.select("doc_id").distinct(), "doc_id", "left_semi"))
+    longer = texts.join(longer, "doc_id").where("slice(doc_words, doc_at + 1, size(exact_words)) = exact_words")
+    return whole.select("doc_id", "item_id").unionByName(longer.select("doc_id", "item_id")).distinct()
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Documents that hold a benchmark item, also with other numbers, names or units.
 
     Returns one row per document and item: doc_id, item_id, coverage (share of the
-    item's windows found in the document) and altered (some value differs). Null and
-    empty texts match nothing, nor do items of fewer than MIN_ITEM_WORDS words. Repeated
-    rows count once. Empty tables give an empty result; further columns are ignored.
+    item's windows found in the document) and altered (some value differs). Unaltered
+    copies are found whatever an item's length, even of a single word; items of fewer than
+    MIN_ITEM_WORDS words are not found with other values. Null and empty texts match
+    nothing. Repeated rows count once. Empty tables give an empty result; further columns
+    are ignored.
     """
-    words = benchmark.select("item_id", template_words(F.col("text")).alias("item_words")).distinct()
+    words = benchmark.select(
+        "item_id", template_words(F.col("text")).alias("item_words"), exact_words(F.col("text")).alias("exact_words")
+    ).distinct()
     items = materialize(
         _with_form(words.where(F.size("item_words") >= MIN_ITEM_WORDS), "item_words")
         .withColumn("width", _width(F.size("form")))
@@ -120,6 +161,13 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
         .withColumn("item", F.xxhash64("item_id", "item_words")),
         "benchmark_items",
     )
+    # What stands before a copy can make a name of its first word. Only items that keep enough
+    # windows without it are certain to be found by templates.
+    later = "filter(starts, i -> i > 0)"
+    certain = items.where(f"size({later}) > 0 and {_held(later)} >= {min_coverage} * {_held('starts')}")
+    certain = certain.select("item_id", "exact_words")
+    copies = find_copies(documents, words.join(certain, ["item_id", "exact_words"], "left_anti"))
+    items = items.drop("exact_words").where("size(starts) > 0")
     known = materialize(
         items.select("item", F.explode(F.expr("transform(starts, i -> struct(i as item_at, xxhash64(slice(form, i + 1, width)) as hash))")).alias("w"))
         .select("item", "w.*"),
@@ -160,9 +208,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
     pairs = F.size(F.array_distinct("slots"))
     one_to_one = (pairs == F.size(F.array_distinct("slots.item"))) & (pairs == F.size(F.array_distinct("slots.doc")))
     differs = F.exists("slots", lambda s: s["item"] != s["doc"])
-    return (
+    found = (
         _covered(aligned.where(one_to_one).withColumn("differs", differs), copy, items, F.max("differs").alias("altered"))
         .where(F.col("coverage") >= min_coverage)
+        .select("doc_id", "item_id", "coverage", "altered")
+    )
+    exact = copies.select("doc_id", "item_id", F.lit(1.0).alias("coverage"), F.lit(False).alias("altered"))
+    return (
+        found.unionByName(exact)
         .groupBy("doc_id", "item_id")
         .agg(F.max("coverage").alias("coverage"), F.min("altered").alias("altered"))
     )
