@@ -8,7 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendscope.llm import chat, decontamination, pieces, quality, secrets, sharding, similarity, toxicity, warc, webtext
+from trendscope.llm import (
+    chat,
+    decontamination,
+    pieces,
+    quality,
+    search,
+    secrets,
+    sharding,
+    simhash,
+    similarity,
+    toxicity,
+    warc,
+    webtext,
+    whitening,
+)
 from trendscope.sources.tables import read_table
 
 
@@ -62,3 +76,18 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return similarity.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and its group of close fingerprints."""
+    return simhash.similar_fingerprints(read_table(spark, tables_dir, "documents"))
+
+
+def ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each item of `benchmark` best."""
+    return search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    return whitening.whiten_embeddings(read_table(spark, tables_dir, "embeddings"))
