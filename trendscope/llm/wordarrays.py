@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are taken in blocks of about this many bytes, which bounds the memory of a task.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15 | 1
 MASK = (1 << 64) - 1
 
