@@ -54,7 +54,7 @@ HELD_OUT_FOLDS = 5
 #: Texts with this score or more count as toxic.
 TOXIC_FROM = 0.5
 #: Words whose kind a task remembers before it starts afresh.
-MEMORY = 500_000
+MEMORY = 100_000
 
 
 class TextFeatures:
