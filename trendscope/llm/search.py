@@ -27,7 +27,7 @@ from trendscope.llm.words import PUNCTUATION, word_lists
 
 TOP_DOCUMENTS = 50
 #: Queries are answered in blocks with about this many terms, which bounds what tasks receive.
-BLOCK_TERMS = 200_000
+BLOCK_TERMS = 50_000
 #: Pairs of a term in a class and a query that holds the term, taken at a time.
 SCORE_BLOCK = 1 << 20
 
@@ -186,7 +186,8 @@ def _search_block(documents: DataFrame, queries: Queries, top: int) -> DataFrame
     place = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "first"))
     best = materialize(best.withColumn("place", place).where(F.col("place") <= top).drop("place"), "best_classes")
 
-    members = bags.join(best.select("class_hash").distinct(), "class_hash", "left_semi")
+    # A block has few queries, and each has few classes, so their hashes can go to every task.
+    members = bags.join(F.broadcast(best.select("class_hash").distinct()), "class_hash", "left_semi")
     place = F.row_number().over(Window.partitionBy(*CLASS).orderBy("doc_id"))
     members = members.withColumn("place", place).where(F.col("place") <= top)
     return members.join(best, CLASS).select("item_id", "doc_id", "score")

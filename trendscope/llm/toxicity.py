@@ -42,8 +42,6 @@ FEATURES = (
 
 #: Labelled texts used for fitting, at most. They are drawn by a hash of the id.
 MAX_LABELLED = 20_000
-#: Learned terms kept, at most, those of most toxic texts first.
-MAX_TERMS = 5_000
 #: A learned term occurs in so many toxic texts and in so few others.
 MIN_TOXIC_TEXTS = 4
 MIN_TOXIC_SHARE = 0.8
@@ -153,7 +151,8 @@ def learned_terms(labelled: DataFrame) -> list[str]:
     )
     counts = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("texts"))
     chosen = counts.where((F.col("toxic") >= MIN_TOXIC_TEXTS) & (F.col("toxic") >= MIN_TOXIC_SHARE * F.col("texts")))
-    return [r["term"] for r in chosen.orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).collect()]
+    # The labelled texts are bounded in number, and so are their frequent terms.
+    return [r["term"] for r in chosen.orderBy(F.desc("toxic"), "term").collect()]
 
 
 def _fold() -> F.Column:
@@ -194,7 +193,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
     """Fit on labelled documents whose id does not fall into the held-out fold.
 
     At most `max_labelled` of them are used. Terms, trees and calibration are fitted on
-    separate folds. Without labels of both kinds every score is 0.
+    separate folds. Without labels of both kinds in the trees' fold every score is 0.
     """
     drawn = (
         labels.select("doc_id", "toxic")
@@ -213,11 +212,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MA
         ),
         "labelled_features",
     )
-    kinds = {(r["calibrates"], r["toxic"]) for r in features.select((F.col("fold") == 4).alias("calibrates"), "toxic").distinct().collect()}
+    kinds = {(r["fold"], r["toxic"]) for r in features.select("fold", "toxic").distinct().collect()}
     trees = calibration = None
-    if {(False, 0), (False, 1)} <= kinds:
+    if {(3, 0), (3, 1)} <= kinds:
         trees = GBTClassifier(maxIter=20, maxDepth=3, seed=7).fit(features.where("fold = 3"))
-    if trees is not None and {(True, 0), (True, 1)} <= kinds:
+    if trees is not None and {(4, 0), (4, 1)} <= kinds:
         outputs = _tree_output(trees, features.where("fold = 4")).select("output", "label")
         calibration = IsotonicRegression(featuresCol="output", labelCol="label", predictionCol="calibrated").fit(outputs)
     return ToxicityModel(terms, trees, calibration)
