@@ -5,13 +5,19 @@ from __future__ import annotations
 import pytest
 
 from trend_helpers import data_dir, duckdb_rows, spark_rows
-from trendscope.operators import analytics_sql, graph_sql, reports_sql, sources_sql
-from trendscope.plans import warehouse
+from trendscope.operators import analytics_sql, charts_sql, graph_sql, reports_sql, sources_sql
+from trendscope.plans import nightly_sql, warehouse
 from trendscope.streaming import streams_sql
 
-TABLES = ("raw_trends", "trend_snapshots", "places", "countries", "watchlist")
+TABLES = ("raw_trends", "trend_snapshots", "places", "place_geo", "countries", "watchlist")
 
 CASES = [
+    ("stream_watchlist_board", streams_sql.STREAM_WATCHLIST_BOARD_SQL),
+    ("trend_travel_distance", charts_sql.TREND_TRAVEL_DISTANCE_SQL),
+    ("country_signature_trends", charts_sql.COUNTRY_SIGNATURE_TRENDS_SQL),
+    ("weekly_country_chart", charts_sql.WEEKLY_COUNTRY_CHART_SQL),
+    ("ranking_gaps", charts_sql.RANKING_GAPS_SQL),
+    ("nightly_refresh", nightly_sql.NIGHTLY_REFRESH_SQL),
     ("peak_rank_folded", reports_sql.PEAK_RANK_FOLDED_SQL),
     ("trend_country_spread", sources_sql.TREND_COUNTRY_SPREAD_SQL),
     ("place_daily_number_ones", sources_sql.PLACE_DAILY_NUMBER_ONES_SQL),

@@ -13,12 +13,12 @@ _VALID_DATE = (
     "(regexp_full_match(Date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
     "AND strftime(TRY_STRPTIME(Date, '%Y-%m-%d'), '%Y-%m-%d') = Date)"
 )
-_HIDX = (
+CALENDAR_HOUR = (
     f"CASE WHEN {_VALID_DATE} AND Hour BETWEEN 0 AND 23 THEN "
     "CAST(date_diff('day', DATE '1970-01-01', CAST(TRY_STRPTIME(Date, '%Y-%m-%d') AS DATE)) AS BIGINT) * 24 + Hour END"
 )
 _WITH = f"""WITH trends AS ({TYPED_TRENDS_SQL}),
-cal AS (SELECT *, {_HIDX} AS hidx, {fold_sql('Trend_Name')} AS folded FROM trends)"""
+cal AS (SELECT *, {CALENDAR_HOUR} AS hidx, {fold_sql('Trend_Name')} AS folded FROM trends)"""
 
 
 def _date(expr: str) -> str:

@@ -209,3 +209,15 @@ def place_hierarchy_paths(places: DataFrame, max_depth: int | None = None) -> Da
         (F.size("path") - 1).cast("int").alias("depth"),
         F.col("path").cast("array<bigint>").alias("path"),
     )
+
+
+def place_listings(trends: DataFrame, places: DataFrame) -> DataFrame:
+    """(place_id, folded, h): each hour at which a place listed a trend, case merged, once.
+
+    Rows without a name or calendar hour, and rows whose place text names no place or
+    several, are left out.
+    """
+    rows = trends.where(F.col("Trend_Name").isNotNull() & F.col("Location").isNotNull()).select(
+        fold_case("Trend_Name").alias("folded"), place_key("Location").alias("key"), calendar_hour("Date", "Hour").alias("h")
+    )
+    return rows.where(F.col("h").isNotNull()).join(key_places(places), "key").select("place_id", "folded", "h").distinct()

@@ -10,11 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendscope.operators import analytics, approx, graph, ingest, models, places, reports, snapshots, watchlist
-from trendscope.plans import jobs
+from trendscope.operators import (
+    adoption,
+    analytics,
+    approx,
+    charts,
+    communities,
+    graph,
+    ingest,
+    models,
+    places,
+    reports,
+    snapshots,
+    watchlist,
+)
+from trendscope.plans import jobs, nightly
 from trendscope.plans.parameters import default_location, default_trend
 from trendscope.sources.csv import roundtrip_trend_rows
 from trendscope.sources.tables import fresh_dir, read_table, shared_dir, table_path
+from trendscope.streaming import board, sessions
 from trendscope.streaming import ingest as stream_ingest
 from trendscope.streaming import polls as stream_polls
 from trendscope.streaming.sources import poll_stream, raw_trend_stream, table_stream_path
@@ -22,6 +36,10 @@ from trendscope.streaming.sources import poll_stream, raw_trend_stream, table_st
 
 # The weeks that the prediction queries cover: three to learn from, the last to predict.
 FOUR_WEEKS = ("2025-03-01", "2025-03-28")
+#: The weeks that the adoption query learns from; it predicts the week after.
+THREE_WEEKS = ("2025-03-01", "2025-03-21")
+#: The period of the gap query, up to but excluding its end.
+GAP_PERIOD = ("2025-03-01 00:00:00", "2025-03-29 00:00:00")
 
 
 def raw_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,9 +412,9 @@ def trend_spread_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trend_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Communities of the co-trending graph found by weighted label propagation."""
+    """Communities of trends that are listed together, found by modularity."""
     shared_dir(spark)
-    return graph.trend_communities(typed_trends(spark, tables_dir))
+    return communities.trend_communities(typed_trends(spark, tables_dir))
 
 
 # Stream jobs.  Each run streams the table as it stands (an available-now
@@ -443,7 +461,18 @@ def stream_running_trend_volume(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_trend_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trending episodes per place and trend, split by gaps over two hours, from the poll stream."""
-    return stream_polls.trend_sessions(stream_polls.current_slots(spark, _slot_store(spark, tables_dir)))
+    store, checkpoint = _stream_run_dirs(spark, "sessions")
+    polls = poll_stream(spark, table_stream_path(tables_dir, "trend_snapshots"))
+    sessions.start_session_stream(polls, store, checkpoint).awaitTermination()
+    return sessions.read_sessions(spark, store).drop("closed")
+
+
+def stream_watchlist_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each watched trend is listed now, and at what rank, from the poll stream."""
+    store, checkpoint = _stream_run_dirs(spark, "board")
+    polls = poll_stream(spark, table_stream_path(tables_dir, "trend_snapshots"))
+    board.start_board_stream(polls, read_table(spark, tables_dir, "watchlist"), store, checkpoint).awaitTermination()
+    return board.read_board(spark, store)
 
 
 def stream_first_number_one_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -515,3 +544,55 @@ def trend_country_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 def place_daily_number_ones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per resolved place, date and trend name: hours of that day the trend held rank 1."""
     return places.place_daily_number_ones(typed_trends(spark, tables_dir), read_table(spark, tables_dir, "places"))
+
+
+def trend_adoption_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per place, the 20 trends new to it that are likeliest to be listed there next."""
+    shared_dir(spark)
+    return adoption.adoption_candidates(
+        typed_trends(spark, tables_dir), read_table(spark, tables_dir, "places"), *THREE_WEEKS
+    )
+
+
+def trend_travel_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trend, case merged, how far from its first place it was listed, in all and within a day."""
+    return charts.trend_travel_distance(
+        typed_trends(spark, tables_dir),
+        read_table(spark, tables_dir, "places"),
+        read_table(spark, tables_dir, "place_geo"),
+    )
+
+
+def country_signature_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trends listed in one country at least three times as often as in all others together."""
+    shared_dir(spark)
+    return charts.country_signature_trends(typed_trends(spark, tables_dir), read_table(spark, tables_dir, "places"))
+
+
+def weekly_country_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly top 40 of every country, with each trend's history on the chart."""
+    return charts.weekly_country_chart(
+        typed_trends(spark, tables_dir),
+        read_table(spark, tables_dir, "places"),
+        read_table(spark, tables_dir, "countries"),
+    )
+
+
+def ranking_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per place, the runs of hours without a ranking in the table or the polls."""
+    return charts.ranking_gaps(
+        typed_trends(spark, tables_dir),
+        read_table(spark, tables_dir, "trend_snapshots"),
+        read_table(spark, tables_dir, "places"),
+        *GAP_PERIOD,
+    )
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the raw lines, merge the polls, publish rankings and reports; return what was written."""
+    return nightly.nightly_refresh(
+        raw_trends(spark, tables_dir),
+        read_table(spark, tables_dir, "trend_snapshots"),
+        read_table(spark, tables_dir, "places"),
+        fresh_dir(spark, "nightly"),
+    )

@@ -72,7 +72,7 @@ LATE_SCHEMA = T.StructType(
 )
 
 
-def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+def start_writer(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -111,7 +111,7 @@ def start_slot_stream(
         write_batch(batch, store, batch_id)
 
     writer = slot_updates(polls).writeStream.outputMode("update").foreachBatch(sink)
-    return _start(writer, checkpoint, available_now, processing_time)
+    return start_writer(writer, checkpoint, available_now, processing_time)
 
 
 def current_slots(spark: SparkSession, store: str) -> DataFrame:
@@ -207,7 +207,7 @@ def start_alert_stream(
         write_batch(fresh, store, batch_id)
 
     writer = polls.writeStream.outputMode("append").foreachBatch(sink)
-    return _start(writer, checkpoint, available_now, processing_time)
+    return start_writer(writer, checkpoint, available_now, processing_time)
 
 
 def read_alerts(spark: SparkSession, store: str) -> DataFrame:
@@ -241,7 +241,7 @@ def start_late_poll_stream(
         write_batch(batch, store, batch_id)
 
     writer = late_poll_counts(polls).writeStream.outputMode("update").foreachBatch(sink)
-    return _start(writer, checkpoint, available_now, processing_time)
+    return start_writer(writer, checkpoint, available_now, processing_time)
 
 
 def read_late_poll_counts(spark: SparkSession, store: str) -> DataFrame:

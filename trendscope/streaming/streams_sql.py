@@ -7,8 +7,8 @@ boundaries.
 
 from __future__ import annotations
 
-from trendscope.operators.reports_sql import NORMALIZE_TRENDS_SQL
-from trendscope.operators.sources_sql import _DEDUP, _LATEST, _VALID, FLATTEN_SNAPSHOTS_SQL
+from trendscope.operators.reports_sql import NORMALIZE_TRENDS_SQL, fold_sql
+from trendscope.operators.sources_sql import _DEDUP, _LATEST, _VALID, FLATTEN_SNAPSHOTS_SQL, LATEST_SNAPSHOT_PER_HOUR_SQL
 
 STREAM_RAW_TRENDS_INGEST_SQL = NORMALIZE_TRENDS_SQL
 
@@ -56,3 +56,14 @@ SELECT to_timestamp(CAST(floor(epoch(as_of) / 3600) AS BIGINT) * 3600) AS hour_s
        count(*) FILTER (WHERE NOT {_VALID}) AS failed
 FROM {_DEDUP} GROUP BY 1
 """
+
+STREAM_WATCHLIST_BOARD_SQL = f"""
+WITH now AS (SELECT place_id, hour_start, trends FROM
+               (SELECT *, row_number() OVER (PARTITION BY place_id ORDER BY hour_start DESC) AS k FROM ({LATEST_SNAPSHOT_PER_HOUR_SQL}))
+             WHERE k = 1),
+entries AS (SELECT place_id, hour_start, unnest(trends) AS e, unnest(range(1, len(trends) + 1)) AS rank FROM now),
+hits AS (SELECT watch_id, term, place_id, hour_start, e.name AS name, rank, e.tweet_volume AS tweet_volume,
+                row_number() OVER (PARTITION BY watch_id, place_id ORDER BY rank) AS k
+         FROM entries JOIN watchlist ON kind = 'trend' AND {fold_sql('term')} = {fold_sql('e.name')})
+SELECT watch_id, term, place_id, hour_start, name, rank, tweet_volume FROM hits WHERE k = 1
+"""
