@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendscope.operators.graph import co_trending_pairs, listing_members
+from trendscope.sources.tables import written
 
+#: Two trends are tied if they are listed together so many times as often as by chance.
+MIN_LIFT = 2
 #: Rounds of moves on one graph, and how often the graph is made smaller, at most.
 MAX_ROUNDS = 6
-MAX_LEVELS = 2
+MAX_LEVELS = 3
 #: A graph is made smaller once at most this share of its nodes moved in two rounds.
 FEW_MOVES = 0.05
 
@@ -26,11 +29,8 @@ FEW_MOVES = 0.05
 def _moved(links: DataFrame, nodes: DataFrame, total: float, half: int) -> DataFrame:
     """One round of moves. `nodes` has node, weight and community; `links` both directions of all edges."""
     sizes = nodes.groupBy("community").agg(F.sum("weight").alias("community_weight"))
-    near = (
-        links.join(nodes.select(F.col("node").alias("dst"), "community"), "dst")
-        .groupBy(F.col("src").alias("node"), "community")
-        .agg(F.sum("weight").alias("shared"))
-    )
+    near = links.join(nodes.select(F.col("node").alias("dst"), "community"), "dst")
+    near = near.select(F.col("src").alias("node"), "community", F.col("weight").alias("shared"))
     # A node may also stay where it has no neighbour.
     stay = nodes.select("node", "community", F.lit(0.0).alias("shared"))
     options = near.unionByName(stay).groupBy("node", "community").agg(F.sum("shared").alias("shared"))
@@ -51,49 +51,59 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     once. An empty graph has no communities.
     """
     back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
-    links = edges.select("src", "dst", "weight").unionByName(back).checkpoint()
+    links = written(edges.select("src", "dst", "weight").unionByName(back), "links")
     found = None
     for _ in range(MAX_LEVELS):
         nodes = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("weight"))
-        nodes = nodes.withColumn("community", F.col("node")).checkpoint()
+        nodes = written(nodes.withColumn("community", F.col("node")), "nodes")
         size, total = nodes.agg(F.count(F.lit(1)), F.coalesce(F.sum("weight"), F.lit(0.0))).first()
         between = links.where("src <> dst")
-        moves = size
+        moves = 0
         for k in range(MAX_ROUNDS if size else 0):
-            after = _moved(between, nodes, total, k).checkpoint()
-            before, moves = moves, after.where("community <> own").count()
+            after = written(_moved(between, nodes, total, k), "moves")
             nodes = after.drop("own")
-            if k and before + moves <= FEW_MOVES * size:
-                break
+            # Each node may move in one of two rounds.
+            moves += after.where("community <> own").count()
+            if k % 2:
+                if moves <= FEW_MOVES * size:
+                    break
+                moves = 0
         names = nodes.select("node", "community")
         if found is None:
             found = names
         else:
-            found = found.withColumnRenamed("community", "inner").join(
-                names.withColumnRenamed("node", "inner"), "inner"
-            ).select("node", "community").checkpoint()
+            inner = names.withColumnRenamed("node", "inner")
+            found = found.withColumnRenamed("community", "inner").join(inner, "inner").select("node", "community")
         if names.select("community").distinct().count() == size:
             break
-        links = (
+        links = written(
             links.join(names.select(F.col("node").alias("src"), F.col("community").alias("a")), "src")
             .join(names.select(F.col("node").alias("dst"), F.col("community").alias("b")), "dst")
             .groupBy(F.col("a").alias("src"), F.col("b").alias("dst"))
-            .agg(F.sum("weight").alias("weight"))
-            .checkpoint()
+            .agg(F.sum("weight").alias("weight")),
+            "links",
         )
     return found
 
 
 def trend_communities(trends: DataFrame, min_shared: int = 5) -> DataFrame:
-    """The community of every trend name that shares at least `min_shared` listings with another.
+    """The community of every trend name that is tied to another.
 
-    Edges are weighted by the Jaccard similarity of the names' listings. Returns
-    Trend_Name, community (the name of one of its trends) and size.
+    Names are tied when they share at least `min_shared` listings and at least MIN_LIFT
+    times as many as they would by chance. A trend that is listed nearly everywhere shares
+    listings with all others by chance alone, so it holds no community together. Ties are
+    weighted by the Jaccard similarity of the names' listings. Returns Trend_Name, community
+    (the name of one of its trends) and size.
     """
-    listings = listing_members(trends).groupBy("Trend_Name").agg(F.count(F.lit(1)).alias("n"))
+    members = listing_members(trends)
+    listings = members.groupBy("Trend_Name").agg(F.count(F.lit(1)).alias("n"))
+    total = members.select("Location", "Date", "Hour").distinct().count()
     side = lambda name, n: listings.select(F.col("Trend_Name").alias(name), F.col("n").alias(n))
-    similarity = F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
     pairs = co_trending_pairs(trends, min_shared).join(side("trend_a", "n_a"), "trend_a").join(side("trend_b", "n_b"), "trend_b")
-    edges = pairs.select(F.col("trend_a").alias("src"), F.col("trend_b").alias("dst"), similarity.alias("weight"))
+    by_chance = F.col("n_a").cast("double") * F.col("n_b") / max(total, 1)
+    similarity = F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
+    edges = pairs.where(F.col("shared") >= MIN_LIFT * by_chance).select(
+        F.col("trend_a").alias("src"), F.col("trend_b").alias("dst"), similarity.alias("weight")
+    )
     size = F.count(F.lit(1)).over(Window.partitionBy("community"))
     return modularity_communities(edges).select(F.col("node").alias("Trend_Name"), "community", size.alias("size"))

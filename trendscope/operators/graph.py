@@ -18,8 +18,7 @@
   "a place that adopted a trend points at the places where it first appeared",
   computed through the place-trend incidence table so no place-to-place edge
   list is materialised.
-* :func:`trend_communities` runs weighted label propagation on the
-  co-trending graph.
+* :func:`label_propagation` labels nodes by their neighbours' votes.
 
 Iterative algorithms checkpoint their state every round into the session's
 checkpoint folder, so lineage and recomputation after a lost executor stay
@@ -372,29 +371,3 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
         if changed.isEmpty():
             break
     return labels
-
-
-def trend_communities(trends: DataFrame, min_shared: int = 5, rounds: int = 10) -> DataFrame:
-    """Communities of the co-trending graph found by weighted label propagation.
-
-    An edge joins two names sharing at least ``min_shared`` listings; its
-    weight is the Jaccard similarity of their listing sets, so a name listed
-    everywhere does not pull every neighbour into one community the way raw
-    shared counts would.
-    """
-    listings = listing_members(trends).groupBy("Trend_Name").agg(F.count(F.lit(1)).alias("n"))
-    pairs = co_trending_pairs(trends, min_shared)
-    weighted = (
-        pairs.join(listings.select(F.col("Trend_Name").alias("trend_a"), F.col("n").alias("n_a")), "trend_a")
-        .join(listings.select(F.col("Trend_Name").alias("trend_b"), F.col("n").alias("n_b")), "trend_b")
-        .select(
-            F.col("trend_a").alias("src"),
-            F.col("trend_b").alias("dst"),
-            (F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))).cast("double").alias("weight"),
-        )
-    )
-    labels = label_propagation(weighted, rounds)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("Trend_Name"), F.col("label").alias("community"), "size"
-    )

@@ -55,6 +55,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` to a new folder under :func:`shared_dir` and read it back.
+
+    Loops should prefer this to checkpoints: a checkpoint keeps what Spark has worked out
+    about the values of its columns, which grows from round to round and slows planning.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_if_possible(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` into the shared folder, or ``df`` itself when none is configured.
 
