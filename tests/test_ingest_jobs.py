@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendscope.plans.ingest_jobs import main
 from trendscope.sources.csv import TYPED_TREND_SCHEMA, read_trend_csv
-from trendscope.sources.versioned import publish, read_current
+from trendscope.sources.tables import publish_table
 
 
 def test_quarantine_splits_lines(spark, scratch_dir, capsys):
@@ -30,9 +30,9 @@ def test_polls_become_lines_and_rankings(spark, scratch_dir):
     assert [tuple(r) for r in read_trend_csv(spark, f"{scratch_dir}/lines").collect()] == [("#new", "Oslo", "2025-03-01", "5", "1", "20")]
 
     old = [("#old", "Oslo", "2025-03-01", 5, 1, 9), ("#kept", "Oslo", "2025-03-01", 6, 1, 8)]
-    publish(spark.createDataFrame(old, TYPED_TREND_SCHEMA), f"{scratch_dir}/rankings", "Date")
-    assert main(["merge-polls", scratch_dir, f"{scratch_dir}/rankings"]) == 0
-    assert {r.Trend_Name for r in read_current(spark, f"{scratch_dir}/rankings").collect()} == {"#new", "#kept"}
+    publish_table(spark.createDataFrame(old, TYPED_TREND_SCHEMA), "stored_test", f"{scratch_dir}/rankings")
+    assert main(["merge-polls", scratch_dir, "stored_test", f"{scratch_dir}/rankings"]) == 0
+    assert {r.Trend_Name for r in spark.table("stored_test").collect()} == {"#new", "#kept"}
 
 
 def test_wrong_arguments_are_refused():

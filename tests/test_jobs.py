@@ -110,35 +110,35 @@ def test_quarantine_split_counts(spark, scratch_dir):
     assert counts == {"accepted": len(GOLDEN_LINES), "rejected": 0}
 
 
-def test_versioned_publish_and_idempotent_merge(spark, scratch_dir):
+def test_merged_rankings_are_published_as_a_whole(spark, scratch_dir):
     from pyspark.sql import functions as F
 
     from trendscope.operators import snapshots
-    from trendscope.sources.versioned import current_version, publish, read_current
+    from trendscope.sources.csv import TYPED_TREND_SCHEMA
+    from trendscope.sources.tables import publish_table
 
-    root = os.path.join(scratch_dir, "rankings")
-    schema = "Trend_Name string, Location string, Date string, Hour int, Rank int, Tweet_Volume int"
     # Made-up rankings rows for the test, over two dates plus null and empty dates.
     base = spark.createDataFrame(
         [("A", "P", "2025-03-01", 1, 1, 10), ("B", "P", "2025-03-01", 1, 2, 5), ("C", "Q", "2025-03-01", 1, 1, 7),
          ("D", None, "2025-03-01", 1, 1, 1), ("E", "P", "2025-03-02", 3, 1, 2), ("F", "P", None, 3, 1, 2),
          ("G", "P", "", 3, 1, 2), ("H", "P", "03/07/2025", 3, 1, 2)],
-        schema,
+        TYPED_TREND_SCHEMA,
     )
-    updates = spark.createDataFrame([("Z", "P", "2025-03-01", 1, 1, 99)], schema)
-    assert current_version(spark, root) is None
-    first = publish(base, root, "Date")
-    assert spark_rows(read_current(spark, root)) == spark_rows(base)
-    second = snapshots.publish_merged_rankings(root, updates)
-    after_once = spark_rows(read_current(spark, root))
-    third = snapshots.publish_merged_rankings(root, updates)
-    assert len({first, second, third}) == 3
-    assert current_version(spark, root) == third
-    assert spark_rows(read_current(spark, root)) == after_once
+    updates = spark.createDataFrame([("Z", "P", "2025-03-01", 1, 1, 99)], TYPED_TREND_SCHEMA)
+    publish_table(base, "published_test", scratch_dir)
+    reader = spark.table("published_test")
+    snapshots.publish_merged_rankings("published_test", updates, scratch_dir)
     slot = (F.col("Location") == "P") & (F.col("Date") == "2025-03-01") & (F.col("Hour") == 1)
-    expected = base.where(~slot | F.col("Location").isNull() | F.col("Date").isNull()).unionByName(updates)
-    assert after_once == spark_rows(expected)
-    assert spark_rows(read_current(spark, root, ["2025-03-02"])) == spark_rows(base.where(F.col("Date") == "2025-03-02"))
+    merged = spark_rows(base.where(~F.coalesce(slot, F.lit(False))).unionByName(updates))
+    assert spark_rows(spark.table("published_test")) == merged
+    # A reader that began before the merge still sees the whole old version.
+    assert spark_rows(reader) == spark_rows(base)
+    snapshots.publish_merged_rankings("published_test", updates, scratch_dir)
+    assert spark_rows(spark.table("published_test")) == merged
+    # A run that fails leaves the published version in place.
+    with pytest.raises(Exception, match="made up failure"):
+        snapshots.publish_merged_rankings("published_test", updates.withColumn("Location", F.raise_error(F.lit("made up failure"))), scratch_dir)
+    assert spark_rows(spark.table("published_test")) == merged
 
 
 def test_run_any_warehouse_query_by_name(spark, scratch_dir):

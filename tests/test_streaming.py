@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import Window
@@ -15,7 +16,8 @@ from trendscope.plans import warehouse
 from trendscope.sources.csv import RAW_TREND_SCHEMA
 from trendscope.streaming import ingest as stream_ingest
 from trendscope.streaming import polls as stream_polls
-from trendscope.streaming.sources import poll_stream, raw_trend_stream
+from trendscope.streaming import rankings
+from trendscope.streaming.sources import POLL_SCHEMA, poll_stream, raw_trend_stream
 
 PARTS = 6
 
@@ -43,22 +45,69 @@ def _land(paths, landing):
                 os.link(os.path.join(p, f), os.path.join(landing, f"{os.path.basename(p)}-{f}"))
 
 
-def test_slot_stream_with_restart_equals_batch(spark, poll_parts, tmp_path):
+def test_rankings_stream_with_restart_equals_batch(spark, poll_parts, tmp_path):
     polls, paths = poll_parts
     landing, store, ck = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ck")
-    _land(paths[:3], landing)
-    stream_polls.start_slot_stream(poll_stream(spark, landing, 1), store, ck).awaitTermination()
-    assert stream_polls.compact_slots(spark, store) is not None
-    _land(paths[3:], landing)
-    stream_polls.start_slot_stream(poll_stream(spark, landing, 1), store, ck).awaitTermination()
-    slots = stream_polls.current_slots(spark, store)
+    for part in (paths[:3], paths[3:]):
+        _land(part, landing)
+        rankings.start_rankings_stream(poll_stream(spark, landing, 1), store, ck).awaitTermination()
     places = warehouse.read_table(spark, data_dir("sf0.01"), "places")
-    assert spark_rows(stream_polls.rankings_from_slots(slots, places)) == spark_rows(
-        snapshots.flatten_snapshots(polls, places)
-    )
-    latest = snapshots.latest_snapshot_per_hour(polls)
-    assert spark_rows(stream_polls.hourly_number_ones(slots)) == spark_rows(stream_polls.hourly_number_ones(latest))
-    assert spark_rows(stream_polls.trend_sessions(slots)) == spark_rows(stream_polls.trend_sessions(latest))
+    flat = snapshots.flatten_snapshots(polls, places)
+    assert spark_rows(rankings.read_rankings(spark, store, places)) == spark_rows(flat)
+
+
+def test_late_polls_revise_rankings_and_summaries(spark, tmp_path):
+    """Made-up polls of one day. Every batch is a run of its own, so each one restarts the stream."""
+    landing, store, ck = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ck")
+    at = lambda hour, minute=0: datetime(2025, 3, 1, hour, minute, tzinfo=timezone.utc)
+
+    def run(*polls):
+        rows = [(i, place, at(h, 5), at(h), at(*fetched), 200, [(n, None, v) for n, v in names]) for i, place, h, fetched, names in polls]
+        spark.createDataFrame(rows, POLL_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        rankings.start_rankings_stream(poll_stream(spark, landing), store, ck).awaitTermination()
+        firsts = {(r.hour_start.hour, r.Trend_Name): r.places for r in rankings.read_number_ones(spark, store).collect()}
+        return firsts, {r.name: (r.listed_slots, r.total_volume) for r in rankings.read_volumes(spark, store).collect()}
+
+    first = (1, 1, 5, (5, 10), [("a", 10), ("b", None), ("a", 99)])
+    firsts, volumes = run(first, (2, 2, 5, (5, 10), [("a", 1)]), (3, 1, 6, (6, 10), [("b", None)]))
+    assert firsts == {(5, "a"): 2, (6, "b"): 1}
+    assert volumes == {"a": (2, 11), "b": (2, None)}
+    # A later poll of hour 5 replaces a listing; a repeated and an older one change nothing.
+    firsts, volumes = run(first, (4, 1, 5, (9, 0), [("c", 7), ("b", 3)]), (5, 2, 5, (5, 1), [("x", 1)]))
+    assert firsts == {(5, "a"): 1, (5, "c"): 1, (6, "b"): 1}
+    assert volumes == {"a": (1, 1), "b": (2, 3), "c": (1, 7)}
+    # An empty list leaves the hour without a number one.
+    firsts, volumes = run((6, 1, 6, (9, 0), []))
+    assert firsts == {(5, "a"): 1, (5, "c"): 1}
+    assert volumes == {"a": (1, 1), "b": (1, 3), "c": (1, 7)}
+    places = spark.createDataFrame([(1, "Aton"), (2, "Bton")], "place_id long, name string")
+    got = sorted((r.Location, r.Hour, r.Rank, r.Trend_Name) for r in rankings.read_rankings(spark, store, places).collect())
+    assert got == [("Aton", 5, 1, "c"), ("Aton", 5, 2, "b"), ("Bton", 5, 1, "a")]
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    at = datetime(2025, 3, 1, 5, tzinfo=timezone.utc)
+    batch = lambda i, name: spark.createDataFrame([(1, at, i, at, at, [(name, None, 5)])], rankings.LISTINGS[:6])
+    store = str(tmp_path / "store")
+    rankings.update_rankings(batch(1, "a"), store, 0)
+    for _ in range(2):
+        rankings.update_rankings(batch(2, "b"), store, 1)
+        assert [tuple(r) for r in rankings.read_volumes(spark, store).collect()] == [("b", 1, 5)]
+
+
+def test_alerts_are_never_repeated(spark, tmp_path):
+    """Made-up polls; the second run brings an earlier poll of a pair that has had its alert."""
+    landing, store, ck = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ck")
+    at = lambda hour: datetime(2025, 3, 1, hour, tzinfo=timezone.utc)
+
+    def run(*polls):
+        rows = [(i, place, at(h), at(h), at(h), status, [(name, None, None)]) for i, place, h, status, name in polls]
+        spark.createDataFrame(rows, POLL_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        stream_polls.start_alert_stream(poll_stream(spark, landing), store, ck).awaitTermination()
+        return sorted((r.place_id, r.name, r.snapshot_id, r.fetched_at.hour) for r in stream_polls.read_alerts(spark, store).collect())
+
+    assert run((2, 1, 7, 200, "a"), (1, 1, 6, 200, "a"), (3, 1, 5, 503, "a"), (4, 2, 7, 200, None)) == [(1, "a", 1, 6)]
+    assert run((5, 1, 4, 200, "a"), (6, 2, 8, 200, "a")) == [(1, "a", 1, 6), (2, "a", 6, 8)]
 
 
 def test_alert_and_late_streams_with_restart(spark, poll_parts, tmp_path):

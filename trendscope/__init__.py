@@ -7,7 +7,7 @@ lazy PySpark DataFrame functions:
 * :mod:`trendscope.functions` - column expressions (lenient integers, calendar
   hours, case-insensitive matching);
 * :mod:`trendscope.sources` - CSV and Parquet input and output, shared scratch
-  storage, versioned publication;
+  storage, published catalog tables;
 * :mod:`trendscope.operators` - ingest, the trend reports, analytics,
   approximate summaries, graphs, polls, places, watchlists and models;
 * :mod:`trendscope.streaming` - Structured Streaming jobs over landing files

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendscope.functions.convert import hour_index_date, hour_index_hour
+from trendscope.sources.tables import checkpoint_if_possible, publish_table
 
 SECONDS_PER_HOUR = 3600
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -122,22 +123,15 @@ def flatten_snapshots(snapshots: DataFrame, places: DataFrame) -> DataFrame:
 SLOT_COLUMNS = ("Location", "Date", "Hour")
 
 
-def publish_merged_rankings(root: str, updates: DataFrame) -> str:
-    """Merge ``updates`` into the published rankings table at ``root`` and publish the result.
+def publish_merged_rankings(table: str, updates: DataFrame, folder: str) -> str:
+    """Merge ``updates`` into the catalog's rankings ``table`` and publish the result.
 
-    The table is stored by Date (see :mod:`trendscope.sources.versioned`).  Only
-    the dates the updates touch are read, merged and rewritten; the other dates
-    keep their files.  Readers see the old or the new table, and running it
-    again with the same updates gives the same table.  The list of touched
-    dates reaches the driver; it is bounded by the dates in one update.
+    The new version is written under ``folder`` (see
+    :func:`trendscope.sources.tables.publish_table`).  Merging the same updates
+    again gives the same table.
     """
-    from trendscope.sources.versioned import publish_partitions, read_current
-
-    spark = updates.sparkSession
-    dates = [row[0] for row in updates.select("Date").distinct().collect()]
-    base = read_current(spark, root, dates)
-    merged = merge_into_rankings(base, updates)
-    return publish_partitions(merged, root, "Date", dates)
+    updates = checkpoint_if_possible(updates)
+    return publish_table(merge_into_rankings(updates.sparkSession.table(table), updates), table, folder)
 
 
 def merge_into_rankings(base: DataFrame, updates: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@
     Split trend lines into accepted rows (Parquet) and rejected lines (CSV), and print the counts.
 ``poll-lines TABLES OUTPUT``
     Write the latest poll of every place and hour as headerless gzip trend lines.
-``merge-polls TABLES RANKINGS``
-    Merge those polls into the rankings table published at RANKINGS.
+``merge-polls TABLES RANKINGS FOLDER``
+    Merge those polls into the catalog's table RANKINGS; its new version is written under FOLDER.
 
 TABLES is a warehouse folder. New output folders must not exist yet.
 """
@@ -34,12 +34,12 @@ def poll_lines(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     write_csv(rows.select(*TREND_FIELDS), output_path, header=False, compression="gzip", mode="errorifexists")
 
 
-def merge_polls(spark: SparkSession, tables_dir: str, rankings_path: str) -> None:
+def merge_polls(spark: SparkSession, tables_dir: str, table: str, folder: str) -> None:
     rows = flatten_snapshots(read_table(spark, tables_dir, "trend_snapshots"), read_table(spark, tables_dir, "places"))
-    publish_merged_rankings(rankings_path, rows)
+    publish_merged_rankings(table, rows, folder)
 
 
-COMMANDS = {"quarantine": (quarantine, 3), "poll-lines": (poll_lines, 2), "merge-polls": (merge_polls, 2)}
+COMMANDS = {"quarantine": (quarantine, 3), "poll-lines": (poll_lines, 2), "merge-polls": (merge_polls, 3)}
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -27,8 +27,8 @@ from trendscope.operators import (
 from trendscope.plans import jobs, nightly
 from trendscope.plans.parameters import default_location, default_trend
 from trendscope.sources.csv import roundtrip_trend_rows
-from trendscope.sources.tables import fresh_dir, read_table, shared_dir, table_path
-from trendscope.streaming import board, sessions
+from trendscope.sources.tables import fresh_dir, publish_table, read_table, shared_dir, table_path
+from trendscope.streaming import board, rankings, sessions
 from trendscope.streaming import ingest as stream_ingest
 from trendscope.streaming import polls as stream_polls
 from trendscope.streaming.sources import poll_stream, raw_trend_stream, table_stream_path
@@ -252,10 +252,14 @@ def flatten_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshots.flatten_snapshots(trend_snapshots(spark, tables_dir), read_table(spark, tables_dir, "places"))
 
 
-def merge_snapshots_into_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct typed rankings rows with every polled place-hour replaced by its latest poll's rows."""
-    base = ingest.dedupe_trend_rows(typed_trends(spark, tables_dir))
-    return snapshots.merge_into_rankings(base, flatten_snapshots(spark, tables_dir))
+def merge_snapshots_into_rankings(
+    spark: SparkSession, tables_dir: str, table: str = "merged_rankings"
+) -> DataFrame:
+    """Publish the distinct typed rows as a catalog table, then merge the latest poll of every place-hour into it."""
+    folder = fresh_dir(spark, "rankings")
+    publish_table(ingest.dedupe_trend_rows(typed_trends(spark, tables_dir)), table, folder)
+    snapshots.publish_merged_rankings(table, flatten_snapshots(spark, tables_dir), folder)
+    return spark.table(table)
 
 
 def snapshot_volume_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,28 +439,28 @@ def stream_raw_trends_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def _slot_store(spark: SparkSession, tables_dir: str) -> str:
-    """Run the per-slot latest-poll stream over the polls table; return its store folder."""
-    store, checkpoint = _stream_run_dirs(spark, "slots")
+def _streamed_rankings(spark: SparkSession, tables_dir: str) -> str:
+    """Stream the polls table into rankings and their summaries; return the store folder."""
+    store, checkpoint = _stream_run_dirs(spark, "rankings")
     polls = poll_stream(spark, table_stream_path(tables_dir, "trend_snapshots"))
-    stream_polls.start_slot_stream(polls, store, checkpoint).awaitTermination()
+    rankings.start_rankings_stream(polls, store, checkpoint).awaitTermination()
     return store
 
 
 def stream_snapshots_to_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rankings rows kept current by the poll stream: the latest poll per place-hour, flattened."""
-    slots = stream_polls.current_slots(spark, _slot_store(spark, tables_dir))
-    return stream_polls.rankings_from_slots(slots, read_table(spark, tables_dir, "places"))
+    store = _streamed_rankings(spark, tables_dir)
+    return rankings.read_rankings(spark, store, read_table(spark, tables_dir, "places"))
 
 
 def stream_hourly_number_ones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour and trend, the places whose current listing it heads, from the poll stream."""
-    return stream_polls.hourly_number_ones(stream_polls.current_slots(spark, _slot_store(spark, tables_dir)))
+    return rankings.read_number_ones(spark, _streamed_rankings(spark, tables_dir))
 
 
 def stream_running_trend_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trend name, current listings holding it and their volume, from the poll stream."""
-    return stream_polls.running_trend_volume(stream_polls.current_slots(spark, _slot_store(spark, tables_dir)))
+    return rankings.read_volumes(spark, _streamed_rankings(spark, tables_dir))
 
 
 def stream_trend_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -77,3 +78,24 @@ def checkpoint_if_possible(df: DataFrame) -> DataFrame:
     except RuntimeError:
         return df
     return df.checkpoint()
+
+
+def point_table_at(spark: SparkSession, table: str, schema: StructType, path: str) -> None:
+    """Make the catalog's ``table`` read the Parquet files at ``path``, creating it if needed."""
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
+def publish_table(df: DataFrame, table: str, folder: str) -> str:
+    """Write ``df`` as a new version of the catalog's ``table`` under ``folder``; return its path.
+
+    The table is switched to the version once it is complete.  Readers see the
+    old version or the new one, and a run that fails leaves the old one in
+    place.  Earlier versions stay on storage.
+    """
+    path = f"{folder.rstrip('/')}/version-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    point_table_at(df.sparkSession, table, df.schema, path)
+    return path

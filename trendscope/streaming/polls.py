@@ -1,57 +1,28 @@
-"""Stream jobs over trend polls.
-
-``start_slot_stream`` keeps the hourly rankings current.  Valid polls are
-grouped by their place and UTC hour (a one-hour event-time window on
-``as_of``); per slot the state holds the poll fetched last (ties to the larger
-id), so a re-fetched or late poll replaces the listing and a redelivered copy
-changes nothing.  A 72-hour watermark lets Spark drop the state of slots that
-no accepted poll can still change.  Every micro-batch writes its updated slots
-into its own store folder; the current rankings are the newest entry per slot.
-
-The derived views (rankings rows, hourly number ones, running totals, trend
-sessions) are computed from that slot store, so they always reflect the
-replacements, whatever the batch boundaries.
+"""Streams of alerts and of delay counts over trend polls.
 
 ``start_alert_stream`` emits one alert per (place, name) the first time the
-name heads a valid poll there; alerted pairs are remembered in the alert store,
-which the next batches read, so a restart never alerts twice.
+name heads a valid poll there.  The pairs alerted are kept as keyed state in
+the stream's checkpoint, so a restart never alerts twice.
 
-``start_late_poll_stream`` counts polls per hour after dropping redelivered
-copies with watermark-bounded state.
+``start_late_poll_stream`` counts polls per hour, each poll once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from trendscope.operators.snapshots import SECONDS_PER_HOUR, flatten_listings, hour_index_of, is_valid_poll
-from trendscope.streaming.sources import (
-    BATCH_COLUMN,
-    POLL_SCHEMA,
-    compact_store,
-    current_view,
-    read_store,
-    write_batch,
-)
+from trendscope.operators.snapshots import SECONDS_PER_HOUR, is_valid_poll
+from trendscope.streaming.sources import BATCH_COLUMN, current_view, read_store, write_batch
 
 LATENESS = "72 hours"
 
-_TRENDS_TYPE = POLL_SCHEMA["trends"].dataType
-
-SLOT_SCHEMA = T.StructType(
-    [
-        T.StructField("place_id", T.LongType(), True),
-        T.StructField("hour_start", T.TimestampType(), True),
-        T.StructField("snapshot_id", T.LongType(), True),
-        T.StructField("as_of", T.TimestampType(), True),
-        T.StructField("fetched_at", T.TimestampType(), True),
-        T.StructField("trends", _TRENDS_TYPE, True),
-    ]
-)
-
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("place_id", T.LongType(), True),
@@ -81,105 +52,33 @@ def start_writer(writer, checkpoint: str, available_now: bool, processing_time:
     return writer.start()
 
 
-def slot_updates(polls: DataFrame) -> DataFrame:
-    """Streaming per-slot state: the latest valid poll of each (place, UTC hour)."""
-    valid = polls.where(is_valid_poll()).withWatermark("as_of", LATENESS)
-    kept = F.struct("snapshot_id", "as_of", "fetched_at", "trends")
-    agg = valid.groupBy("place_id", F.window("as_of", "1 hour").alias("slot")).agg(
-        F.max_by(kept, F.struct("fetched_at", "snapshot_id")).alias("k")
-    )
-    return agg.select(
-        "place_id",
-        F.col("slot.start").alias("hour_start"),
-        F.col("k.snapshot_id").alias("snapshot_id"),
-        F.col("k.as_of").alias("as_of"),
-        F.col("k.fetched_at").alias("fetched_at"),
-        F.col("k.trends").alias("trends"),
-    )
+def _first_alert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest of a pair's polls when the pair is new, and nothing ever after."""
+    polls = pd.concat(list(batches))
+    if not state.exists:
+        state.update((True,))
+        yield polls.sort_values(["fetched", "snapshot_id"]).head(1)
 
 
-def start_slot_stream(
-    polls: DataFrame,
-    store: str,
-    checkpoint: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Run the per-slot latest-poll aggregation, writing updated slots per batch into ``store``."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, store, batch_id)
-
-    writer = slot_updates(polls).writeStream.outputMode("update").foreachBatch(sink)
-    return start_writer(writer, checkpoint, available_now, processing_time)
-
-
-def current_slots(spark: SparkSession, store: str) -> DataFrame:
-    """The listing currently held for each slot: the newest batch's entry per slot.
-
-    A later batch only rewrites a slot when its state changed, and state only
-    moves to a later fetch, so the newest entry is the latest poll.
-    """
-    return current_view(spark, store, SLOT_SCHEMA, ["place_id", "hour_start"])
-
-
-def compact_slots(spark: SparkSession, store: str) -> str | None:
-    """Fold the slot store's batches into one row per slot (see :func:`compact_store`)."""
-    return compact_store(spark, store, SLOT_SCHEMA, ["place_id", "hour_start"])
-
-
-def rankings_from_slots(slots: DataFrame, places: DataFrame) -> DataFrame:
-    """Six-field trend rows of the current listings (as the batch flattening gives)."""
-    return flatten_listings(slots, places)
-
-
-def hourly_number_ones(slots: DataFrame) -> DataFrame:
-    """Per (hour, name): places whose current listing has the name first."""
-    firsts = slots.select("hour_start", "place_id", F.get(F.col("trends"), 0)["name"].alias("Trend_Name")).where(
-        F.col("Trend_Name").isNotNull()
-    )
-    return firsts.groupBy("hour_start", "Trend_Name").agg(F.count_distinct("place_id").alias("places"))
-
-
-def _first_positions(slots: DataFrame) -> DataFrame:
-    """One row per (slot, name) at the name's first position in the listing."""
-    entries = slots.select(
-        "place_id", "hour_start", F.posexplode("trends").alias("pos", "entry")
-    ).where(F.col("entry.name").isNotNull())
-    return entries.groupBy("place_id", "hour_start", F.col("entry.name").alias("name")).agg(
-        F.min_by(F.struct("pos", "entry.tweet_volume"), F.col("pos")).alias("e")
-    )
-
-
-def running_trend_volume(slots: DataFrame) -> DataFrame:
-    """Per name: current listings holding it and the sum of its volumes there."""
-    return _first_positions(slots).groupBy("name").agg(
-        F.count(F.lit(1)).alias("listed_slots"), F.sum("e.tweet_volume").alias("total_volume")
-    )
-
-
-def trend_sessions(slots: DataFrame, max_gap_hours: int = 2) -> DataFrame:
-    """Per (place, name): runs of listed hours split by gaps longer than ``max_gap_hours``."""
-    firsts = _first_positions(slots).select(
-        "place_id", "name", hour_index_of("hour_start").alias("h"), (F.col("e.pos") + 1).alias("rank")
+def first_number_ones(polls: DataFrame) -> DataFrame:
+    """Streaming alerts: one row per (place, name), when the name first heads a valid poll there."""
+    heads = polls.where(is_valid_poll()).select(
+        "place_id",
+        F.get(F.col("trends"), 0)["name"].alias("name"),
+        "snapshot_id",
+        F.unix_micros("as_of").alias("listed"),
+        F.unix_micros("fetched_at").alias("fetched"),
     )
-    w = Window.partitionBy("place_id", "name").orderBy("h")
-    starts = firsts.withColumn(
-        "new", F.coalesce((F.col("h") - F.lag("h").over(w)) > max_gap_hours, F.lit(True)).cast("int")
-    ).withColumn("session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    agg = starts.groupBy("place_id", "name", "session").agg(
-        F.min("h").alias("first_h"),
-        F.max("h").alias("last_h"),
-        F.count(F.lit(1)).alias("hours"),
-        F.min("rank").cast("int").alias("best_rank"),
+    pairs = heads.where(F.col("name").isNotNull()).groupBy("place_id", "name")
+    alerts = pairs.applyInPandasWithState(
+        _first_alert, heads.schema, "alerted boolean", "append", GroupStateTimeout.NoTimeout
     )
-    return agg.select(
+    return alerts.select(
         "place_id",
         "name",
-        F.timestamp_seconds(F.col("first_h") * SECONDS_PER_HOUR).alias("session_start"),
-        F.timestamp_seconds((F.col("last_h") + 1) * SECONDS_PER_HOUR).alias("session_end"),
-        "hours",
-        "best_rank",
+        "snapshot_id",
+        F.timestamp_micros("listed").alias("as_of"),
+        F.timestamp_micros("fetched").alias("fetched_at"),
     )
 
 
@@ -190,23 +89,10 @@ def start_alert_stream(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Alert once per (place, name) when the name first heads a valid poll there."""
-    spark = polls.sparkSession
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        heads = (
-            batch.where(is_valid_poll())
-            .select("place_id", F.get(F.col("trends"), 0)["name"].alias("name"), "snapshot_id", "as_of", "fetched_at")
-            .where(F.col("name").isNotNull())
-        )
-        firsts = heads.groupBy("place_id", "name").agg(
-            F.min_by(F.struct("snapshot_id", "as_of", "fetched_at"), F.struct("fetched_at", "snapshot_id")).alias("p")
-        ).select("place_id", "name", "p.snapshot_id", "p.as_of", "p.fetched_at")
-        earlier = read_store(spark, store, ALERT_SCHEMA).where(F.col(BATCH_COLUMN) < batch_id)
-        fresh = firsts.join(earlier.select("place_id", "name"), ["place_id", "name"], "left_anti")
-        write_batch(fresh, store, batch_id)
-
-    writer = polls.writeStream.outputMode("append").foreachBatch(sink)
+    """Write an alert to ``store`` once per (place, name) that ever heads a valid poll."""
+    writer = first_number_ones(polls).writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: write_batch(batch, store, batch_id)
+    )
     return start_writer(writer, checkpoint, available_now, processing_time)
 
 
