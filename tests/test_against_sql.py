@@ -5,13 +5,19 @@ from __future__ import annotations
 import pytest
 
 from trend_helpers import data_dir, duckdb_rows, spark_rows
-from trendscope.operators import analytics_sql, charts_sql, graph_sql, reports_sql, sources_sql
+from trendscope.operators import analytics_sql, charts_sql, graph_sql, reports_sql, sources_sql, surges_sql
 from trendscope.plans import nightly_sql, warehouse
 from trendscope.streaming import streams_sql
 
 TABLES = ("raw_trends", "trend_snapshots", "places", "place_geo", "countries", "watchlist")
 
 CASES = [
+    ("hourly_volume_profile_local", surges_sql.HOURLY_VOLUME_PROFILE_LOCAL_SQL),
+    ("volume_spikes_folded", surges_sql.VOLUME_SPIKES_FOLDED_SQL),
+    ("trend_survival_curve", surges_sql.TREND_SURVIVAL_CURVE_SQL),
+    ("number_one_restatements", surges_sql.NUMBER_ONE_RESTATEMENTS_SQL),
+    ("rankings_change_feed", surges_sql.RANKINGS_CHANGE_FEED_SQL),
+    ("ranking_facts", surges_sql.RANKING_FACTS_SQL),
     ("stream_watchlist_board", streams_sql.STREAM_WATCHLIST_BOARD_SQL),
     ("trend_travel_distance", charts_sql.TREND_TRAVEL_DISTANCE_SQL),
     ("country_signature_trends", charts_sql.COUNTRY_SIGNATURE_TRENDS_SQL),
@@ -87,3 +93,10 @@ def test_query_matches_sql(spark, scale, name, sql):
     want = duckdb_rows(sql, folder, TABLES)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_local_outbreaks_match_sql(spark, scale):
+    """Several places can be the centre, so the SQL leaves it out."""
+    got = spark_rows(warehouse.local_outbreaks(spark, data_dir(scale)).drop("centre_place_id"))
+    assert got == duckdb_rows(surges_sql.LOCAL_OUTBREAKS_SQL, data_dir(scale), TABLES)

@@ -221,3 +221,26 @@ def place_listings(trends: DataFrame, places: DataFrame) -> DataFrame:
         fold_case("Trend_Name").alias("folded"), place_key("Location").alias("key"), calendar_hour("Date", "Hour").alias("h")
     )
     return rows.where(F.col("h").isNotNull()).join(key_places(places), "key").select("place_id", "folded", "h").distinct()
+
+
+def hourly_volume_profile_local(trends: DataFrame, places: DataFrame, place_geo: DataFrame) -> DataFrame:
+    """Rows, recorded rows and volume per hour of day in the local time of the place.
+
+    Hours are stored in UTC. Rows whose place text names no place or several, or a place
+    without a known offset, share a null hour.
+    """
+    volume, recorded = F.col("Tweet_Volume").cast("bigint"), F.col("Tweet_Volume") > 0
+    per_place = trends.where(F.col("Hour").between(0, 23)).groupBy("Location", "Hour").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(recorded, 1)).alias("recorded_rows"),
+        F.sum(volume).alias("total_volume"),
+        F.sum(F.when(recorded, volume)).alias("recorded_volume"),
+    )
+    offsets = key_places(places).join(place_geo.select("place_id", "utc_offset_minutes"), "place_id")
+    located = per_place.withColumn("key", place_key("Location")).join(offsets, "key", "left")
+    local_hour = F.pmod(F.floor((F.col("Hour") * 60 + F.col("utc_offset_minutes")) / 60), F.lit(24)).cast("int")
+    totals = located.groupBy(local_hour.alias("local_hour")).agg(
+        *[F.sum(c).alias(c) for c in ("rows", "recorded_rows", "total_volume", "recorded_volume")]
+    )
+    mean = F.when(F.col("recorded_rows") > 0, F.col("recorded_volume") / F.col("recorded_rows"))
+    return totals.select("local_hour", "rows", "recorded_rows", "total_volume", mean.alias("mean_recorded_volume"))

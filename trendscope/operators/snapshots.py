@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendscope.functions.convert import hour_index_date, hour_index_hour
+from trendscope.functions.convert import HOURS_PER_DAY, hour_index_date, hour_index_hour
 from trendscope.sources.tables import checkpoint_if_possible, publish_table
 
 SECONDS_PER_HOUR = 3600
@@ -148,6 +148,45 @@ def merge_into_rankings(base: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.select(*base.columns).unionByName(updates.select(*base.columns))
 
 
+def rankings_change_feed(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows that :func:`merge_into_rankings` removes from and adds to ``base``, with their number.
+
+    Copies of the table apply them instead of loading it again.  Rows that the
+    merge puts back unchanged are absent.  Only the rows of updated slots are compared.
+    """
+    slots = updates.select(*SLOT_COLUMNS).distinct()
+    removed = base.join(slots, list(SLOT_COLUMNS), "left_semi").select(*base.columns, F.lit(-1).alias("n"))
+    both = removed.unionByName(updates.select(*base.columns, F.lit(1).alias("n")))
+    changes = both.groupBy(*base.columns).agg(F.sum("n").alias("n")).where("n <> 0")
+    return changes.select(
+        *base.columns, F.when(F.col("n") > 0, "added").otherwise("removed").alias("change"), F.abs("n").alias("copies")
+    )
+
+
+def number_one_restatements(snapshots: DataFrame) -> DataFrame:
+    """Place-hours whose number one, as known at the end of the UTC day, was changed by later polls.
+
+    ``reason`` is 'late' if the day ended without any valid poll of the hour, else 'revised'.
+    """
+    hour = hour_index_of("as_of")
+    day_end = F.timestamp_seconds((F.floor(hour / HOURS_PER_DAY) + 1) * HOURS_PER_DAY * SECONDS_PER_HOUR)
+    order = F.struct("fetched_at", "snapshot_id")
+    first = F.struct(F.get(F.col("trends"), 0)["name"].alias("name"))
+    slots = snapshots.where(is_valid_poll()).groupBy("place_id", hour_start_of("as_of").alias("hour_start")).agg(
+        F.max_by(first, F.when(F.col("fetched_at") < day_end, order)).alias("reported"),
+        F.max_by(first, order).alias("final"),
+        F.max("fetched_at").alias("corrected_at"),
+    )
+    return slots.where(~F.col("reported.name").eqNullSafe(F.col("final.name"))).select(
+        "place_id",
+        "hour_start",
+        F.col("reported.name").alias("reported_name"),
+        F.col("final.name").alias("final_name"),
+        F.when(F.col("reported").isNull(), "late").otherwise("revised").alias("reason"),
+        "corrected_at",
+    )
+
+
 def snapshot_volume_revisions(snapshots: DataFrame) -> DataFrame:
     """Rank and volume changes of each name between the first and last valid poll of a slot."""
     polls = valid_polls(snapshots)

@@ -16,12 +16,14 @@ from trendscope.operators import (
     approx,
     charts,
     communities,
+    facts,
     graph,
     ingest,
     models,
     places,
     reports,
     snapshots,
+    surges,
     watchlist,
 )
 from trendscope.plans import jobs, nightly
@@ -600,3 +602,51 @@ def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "places"),
         fresh_dir(spark, "nightly"),
     )
+
+
+def hourly_volume_profile_local(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, recorded rows and volume per hour of day in the local time of the place."""
+    return places.hourly_volume_profile_local(
+        typed_trends(spark, tables_dir), read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "place_geo")
+    )
+
+
+def volume_spikes_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a trend's volume over all places jumped above three times its mean of the day before."""
+    return surges.volume_spikes_folded(typed_trends(spark, tables_dir))
+
+
+def local_outbreaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trends that on one day were listed in several places close together and nowhere else."""
+    return surges.local_outbreaks(
+        typed_trends(spark, tables_dir), read_table(spark, tables_dir, "places"), read_table(spark, tables_dir, "place_geo")
+    )
+
+
+def trend_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rank of entry, the share of trends still listed after each number of hours."""
+    return surges.trend_survival_curve(typed_trends(spark, tables_dir))
+
+
+def number_one_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place-hours whose number one, as known at the end of the day, was changed by later polls."""
+    return snapshots.number_one_restatements(trend_snapshots(spark, tables_dir))
+
+
+def rankings_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that merging the polls removes from and adds to the rankings table."""
+    base = ingest.dedupe_trend_rows(typed_trends(spark, tables_dir))
+    return snapshots.rankings_change_feed(base, flatten_snapshots(spark, tables_dir))
+
+
+def watchlist_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For watch entries that match nothing, the closest names or places in the table."""
+    return watchlist.watchlist_suggestions(typed_trends(spark, tables_dir), read_table(spark, tables_dir, "watchlist"))
+
+
+def ranking_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analysis table, built and published by date: one clean row per place, hour and trend."""
+    table = facts.publish_ranking_facts(
+        raw_trends(spark, tables_dir), read_table(spark, tables_dir, "places"), fresh_dir(spark, "facts")
+    )
+    return table.drop("utc_date")
