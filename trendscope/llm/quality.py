@@ -1,8 +1,10 @@
 """Quality rules: plain limits on a text, and robust multivariate outliers.
 
 Every document gets a vector of transformed text statistics. For each language and
-source, a minimum-covariance-determinant estimate describes the bulk of its documents.
-Documents too far from it by Mahalanobis distance are rejected.
+source, a minimum-covariance-determinant estimate describes the bulk of its documents. It
+is drawn towards the estimate of the language, and that towards the one of all documents,
+the more the fewer documents a group has. Documents too far from their group's estimate by
+Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +40,8 @@ FEATURES = {
 }
 #: Share of a group that the estimate must describe.
 COVERAGE = 0.75
-#: Groups with fewer documents use the estimate of their language, or of all documents.
-MIN_GROUP = 200
+#: A group of this many documents counts as much as the wider group that it is drawn towards.
+PRIOR_DOCUMENTS = 50
 #: Squared Mahalanobis distance, per feature, beyond which a document is rejected.
 CUTOFF_PER_FEATURE = 1.25
 #: Concentration steps end when no determinant shrinks by this share any more.
@@ -46,6 +49,8 @@ SETTLED = 0.02
 
 #: Name of the group of all documents.
 ALL = "all"
+#: Most groups whose estimates are sent to every executor, about 1 KB each.
+MAX_BROADCAST_GROUPS = 10_000
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SCHEMA = "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS) + ", stats array<double>"
@@ -155,8 +160,16 @@ def text_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         )
 
 
+ESTIMATE = "n double, mean array<double>, covariance array<double>, inverse array<double>, log_det double"
+
+
+def _described(n: float, mean: np.ndarray, cov: np.ndarray) -> tuple:
+    """A row of ESTIMATE."""
+    return float(n), mean.tolist(), cov.ravel().tolist(), np.linalg.inv(cov).ravel().tolist(), float(np.linalg.slogdet(cov)[1])
+
+
 def _estimates(rows: DataFrame, group: str, weight) -> DataFrame:
-    """Mean, inverse covariance and log determinant per group, from sums over its rows.
+    """ESTIMATE per group, from sums over its rows.
 
     The sums have a fixed size per group and are combined before the shuffle.
     """
@@ -173,20 +186,58 @@ def _estimates(rows: DataFrame, group: str, weight) -> DataFrame:
     def solve(batches):
         for table in batches:
             out = []
-            for n, first, second in zip(table["n"], table["first"], table["second"], strict=True):
+            for name, n, first, second in zip(table[group], table["n"], table["first"], table["second"], strict=True):
                 mean = np.asarray(first, float) / n
                 cov = np.zeros((width, width))
                 cov[np.tril_indices(width)] = np.asarray(second, float) / n
                 cov = cov + np.tril(cov, -1).T - np.outer(mean, mean) + floor
-                out.append((mean.tolist(), np.linalg.inv(cov).ravel().tolist(), float(np.linalg.slogdet(cov)[1])))
-            yield table[[group]].assign(
-                mean=[o[0] for o in out], inverse=[o[1] for o in out], log_det=[o[2] for o in out]
-            )
+                out.append((name, *_described(n, mean, cov)))
+            yield pd.DataFrame(out, columns=[group, *names])
 
     kind = dict(sums.dtypes)[group]
-    return sums.where("n > 0").mapInPandas(
-        solve, f"{group} {kind}, mean array<double>, inverse array<double>, log_det double"
-    )
+    names = [field.split()[0] for field in ESTIMATE.split(", ")]
+    return sums.where("n > 0").mapInPandas(solve, f"{group} {kind}, {ESTIMATE}")
+
+
+def drawn_towards(own: tuple, wider: tuple) -> tuple:
+    """Blend a group's (n, mean, covariance) with those of a wider group, which counts as PRIOR_DOCUMENTS.
+
+    The gap between both means widens the covariance. So a small group of another style than
+    its language is not rejected as a whole.
+    """
+    n, mean, cov = own
+    share, gap = n / (n + PRIOR_DOCUMENTS), mean - wider[1]
+    blend = share * cov + (1 - share) * wider[2] + share * (1 - share) * np.outer(gap, gap)
+    return n, wider[1] + share * gap, blend
+
+
+def group_estimates(estimates: DataFrame, groups: DataFrame) -> DataFrame:
+    """The blended estimate of every group, from the levels `own`, `language` and ALL."""
+    width = len(FEATURES)
+    levels = ("own", "language", "everything")
+    rows = groups.withColumn("everything", F.lit(ALL))
+    for level in levels:
+        found = estimates.select(F.col("level").alias(level), F.struct("n", "mean", "covariance").alias(f"{level}_estimate"))
+        rows = rows.join(found, level)
+
+    def blend(batches):
+        for table in batches:
+            out = []
+            for _, row in table.iterrows():
+                own, language, everything = (
+                    (e["n"], np.asarray(e["mean"]), np.asarray(e["covariance"]).reshape(width, width))
+                    for e in (row[f"{level}_estimate"] for level in levels)
+                )
+                out.append((row["own"], *_described(*drawn_towards(own, drawn_towards(language, everything)))))
+            yield pd.DataFrame(out, columns=["own", *names])
+
+    names = [field.split()[0] for field in ESTIMATE.split(", ")]
+    return rows.mapInPandas(blend, f"own string, {ESTIMATE}")
+
+
+def _to_all(estimates: DataFrame, groups: int) -> DataFrame:
+    """Broadcast a table with one row per group if there are few groups, so that a large group stays spread."""
+    return F.broadcast(estimates) if groups <= MAX_BROADCAST_GROUPS else estimates
 
 
 def _distance():
@@ -215,8 +266,9 @@ def robust_estimates(rows: DataFrame, group: str) -> DataFrame:
     middle = rows.groupBy(group).agg(
         *[F.percentile_approx(F.col("stats")[i], 0.5, 1000).alias(f"m{i}") for i in range(width)]
     )
-    mean = middle.select(group, F.array(*[f"m{i}" for i in range(width)]).alias("mean"))
-    start = rows.join(mean, group).withColumn(
+    mean = materialize(middle.select(group, F.array(*[f"m{i}" for i in range(width)]).alias("mean")), "robust_middle")
+    groups = mean.count()
+    start = rows.join(_to_all(mean, groups), group).withColumn(
         "distance",
         F.aggregate(
             F.zip_with(F.zip_with("stats", "mean", lambda a, b: a - b), spread, lambda d, s: (d / s) * (d / s)),
@@ -224,10 +276,10 @@ def robust_estimates(rows: DataFrame, group: str) -> DataFrame:
             lambda a, b: a + b,
         ),
     )
-    found = materialize(_nearest(start, group), "robust_start")
+    found = materialize(_nearest(start, group, groups), "robust_start")
     while True:
-        step = rows.join(found.drop("log_det"), group).withColumn("distance", _distance())
-        better = materialize(_nearest(step, group), "robust_step")
+        step = rows.join(_to_all(found.select(group, "mean", "inverse"), groups), group).withColumn("distance", _distance())
+        better = materialize(_nearest(step, group, groups), "robust_step")
         shrunk = better.join(found.select(group, F.col("log_det").alias("before")), group).where(
             F.col("log_det") < F.col("before") - SETTLED
         )
@@ -236,9 +288,9 @@ def robust_estimates(rows: DataFrame, group: str) -> DataFrame:
         found = better
 
 
-def _nearest(rows: DataFrame, group: str) -> DataFrame:
+def _nearest(rows: DataFrame, group: str, groups: int) -> DataFrame:
     limits = rows.groupBy(group).agg(F.percentile_approx("distance", COVERAGE, 1000).alias("limit"))
-    return _estimates(rows.join(limits, group), group, F.col("distance") <= F.col("limit"))
+    return _estimates(rows.join(_to_all(limits, groups), group), group, F.col("distance") <= F.col("limit"))
 
 
 def _level(*columns: str) -> Column:
@@ -246,7 +298,7 @@ def _level(*columns: str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
-def quality_verdicts(documents: DataFrame, cutoff: float = CUTOFF_PER_FEATURE, min_group: int = MIN_GROUP) -> DataFrame:
+def quality_verdicts(documents: DataFrame, cutoff: float = CUTOFF_PER_FEATURE) -> DataFrame:
     """Counts, rule verdict and outlier verdict for every document.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
@@ -261,27 +313,18 @@ def quality_verdicts(documents: DataFrame, cutoff: float = CUTOFF_PER_FEATURE, m
         "base_failed",
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
     )
-    # Small groups borrow the estimate of their language, and small languages that of all.
-    sizes = rows.where("not base_failed").groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    languages = sizes.groupBy(F.col("lang").alias("language")).agg(F.sum("n").alias("n_lang"))
-    own, language = _level("lang", "source"), _level("lang")
-    groups = sizes.join(languages, F.col("lang").eqNullSafe(F.col("language"))).select(
-        F.col("lang").alias("l"),
-        F.col("source").alias("s"),
-        F.when(F.col("n") >= min_group, own).when(F.col("n_lang") >= min_group, language).otherwise(ALL).alias("level"),
-    )
-    groups = materialize(groups, "quality_groups")
-    rows = rows.join(groups, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
-    # A borrowed estimate covers every document of its language or of the corpus.
-    levels = groups.select("level").distinct()
+    rows = rows.withColumn("own", _level("lang", "source"))
     good = rows.where("not base_failed")
+    language = _level("lang")
+    groups = good.select("own", language.alias("language")).distinct()
     pool = reduce(
         DataFrame.unionByName,
-        (good.select(x.alias("level"), "stats").join(levels, "level") for x in (own, language, F.lit(ALL))),
+        (good.select(level.alias("level"), "stats") for level in (F.col("own"), language, F.lit(ALL))),
     )
-    estimates = robust_estimates(materialize(pool, "quality_pool"), "level")
+    levels = robust_estimates(materialize(pool, "quality_pool"), "level")
+    estimates = materialize(group_estimates(levels, groups).select("own", "mean", "inverse"), "quality_groups")
     failed = F.col("base_failed")
-    graded = rows.join(estimates, "level", "left").withColumn("distance", F.when(~failed, _distance()))
+    graded = rows.join(_to_all(estimates, estimates.count()), "own", "left").withColumn("distance", F.when(~failed, _distance()))
     near = F.col("distance") <= cutoff * len(FEATURES)
     return graded.select(
         "doc_id", *COUNTS, "base_failed", "distance", (~failed & F.coalesce(near, F.lit(True))).alias("kept")
