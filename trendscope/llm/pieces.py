@@ -9,7 +9,7 @@ a maximum over the piece lengths stores the way back. Both kinds of model are co
   side by side. Exactly one segmentation of a word passes that test, the one that
   merging gives.
 
-Blanks become `▁`, one is put in front of the text, and characters without a piece are
+Long words without blanks are first cut where no piece can reach across. Blanks become `▁`, one is put in front of the text, and characters without a piece are
 spelled in byte pieces.
 """
 
@@ -33,6 +33,8 @@ UNKNOWN_PENALTY = 10.0
 #: Words a task remembers before it starts afresh, and texts it encodes at a time.
 MEMORY = 1_000_000
 TEXTS_PER_STEP = 500
+#: Words beyond this length are cut where no piece can reach across. Shorter ones are quick whole.
+LONG_WORD = 50
 NEVER = np.iinfo(np.int64).max
 #: Leading bits of a hash that choose a slot in the tables of keys and of neighbours.
 SLOT_BITS = 20
@@ -70,6 +72,8 @@ class PieceModel:
         self.score[plain] = [model.get_score(i) for i in plain]
         self.score[size] = self.score.min() - UNKNOWN_PENALTY
         self.longest = max(len(texts[i]) for i in plain)
+        #: Characters that some piece holds side by side, as one number for both.
+        self.adjacent = np.unique([ord(a) << 21 | ord(b) for i in plain for a, b in zip(texts[i], texts[i][1:], strict=False)])
         self._set_decoding(model, texts)
         if kind == "bpe":
             plain = self._set_merges({texts[i]: i for i in plain})
@@ -222,6 +226,23 @@ class PieceModel:
             ids[ids > self.unknown] = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         return ids.astype(np.int32), counts
 
+    def cut(self, words: list[str]) -> list[str]:
+        """Cut long words between characters that no piece holds side by side.
+
+        Scripts without blanks then fall into short parts, each with the pieces it has in
+        the whole word.
+        """
+        parts = []
+        for word in words:
+            if len(word) <= LONG_WORD:
+                parts.append(word)
+                continue
+            chars = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+            apart = ~np.isin(chars[:-1] << 21 | chars[1:], self.adjacent)
+            at = [0, *(np.flatnonzero(apart) + 1).tolist(), len(word)]
+            parts += [word[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
+        return parts
+
     def encode(self, texts: list[str], known: KnownWords | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of all texts in a row, and the offsets where each text begins.
 
@@ -229,6 +250,7 @@ class PieceModel:
         """
         known = KnownWords() if known is None else known
         split = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        split = [self.cut(words) if any(len(w) > LONG_WORD for w in words) else words for words in split]
         groups: dict[int, list[str]] = {}
         for word in known.missing(split):
             groups.setdefault(len(word), []).append(word)
