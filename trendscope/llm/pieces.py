@@ -226,22 +226,16 @@ class PieceModel:
             ids[ids > self.unknown] = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
         return ids.astype(np.int32), counts
 
-    def cut(self, words: list[str]) -> list[str]:
-        """Cut long words between characters that no piece holds side by side.
+    def cut(self, word: str) -> list[str]:
+        """Cut a word between characters that no piece holds side by side.
 
         Scripts without blanks then fall into short parts, each with the pieces it has in
         the whole word.
         """
-        parts = []
-        for word in words:
-            if len(word) <= LONG_WORD:
-                parts.append(word)
-                continue
-            chars = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-            apart = ~np.isin(chars[:-1] << 21 | chars[1:], self.adjacent)
-            at = [0, *(np.flatnonzero(apart) + 1).tolist(), len(word)]
-            parts += [word[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
-        return parts
+        chars = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        apart = ~np.isin(chars[:-1] << 21 | chars[1:], self.adjacent)
+        at = [0, *(np.flatnonzero(apart) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
 
     def encode(self, texts: list[str], known: KnownWords | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of all texts in a row, and the offsets where each text begins.
@@ -250,12 +244,18 @@ class PieceModel:
         """
         known = KnownWords() if known is None else known
         split = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        split = [self.cut(words) if any(len(w) > LONG_WORD for w in words) else words for words in split]
+        new = known.missing(split)
+        cut = {word: self.cut(word) for word in new if len(word) > LONG_WORD}
+        cut = {word: parts for word, parts in cut.items() if len(parts) > 1}
+        whole = set(new).difference(cut).union(*cut.values()).difference(known.index)
         groups: dict[int, list[str]] = {}
-        for word in known.missing(split):
+        for word in whole:
             groups.setdefault(len(word), []).append(word)
         for words in groups.values():
             known.add(words, *self._segment(words))
+        if cut:
+            ids, at = known.gather(list(cut.values()))
+            known.add(list(cut), ids, np.diff(at))
         return known.gather(split)
 
     def decode(self, ids: np.ndarray) -> str:
