@@ -168,3 +168,25 @@ def test_components_of_a_long_chain(spark):
     apart = spark.createDataFrame([(500, 400), (400, 450), (700, 700)], "src long, dst long")
     got = {r[0]: r[1] for r in graph.connected_components(edges.unionByName(apart)).collect()}
     assert got == {**dict.fromkeys(range(151), 0), 400: 400, 450: 400, 500: 400, 700: 700}
+
+
+@pytest.fixture()
+def few_places_in_a_block(monkeypatch):
+    monkeypatch.setattr(graph, "PLACES_PER_BLOCK", 3)
+    monkeypatch.setattr(graph, "TOKENS_AT_ONCE", 4)
+
+
+def listed_sets(spark):
+    """Twenty places whose names are made up, each with a stretch of the same trends."""
+    sets = {f"p{i}" if i % 2 else f"ö{i}": {f"t{k}" for k in range(i // 2, i // 2 + 4 + i % 5)} for i in range(20)}
+    lines = [(name, place) for place, names in sets.items() for name in names]
+    return sets, spark.createDataFrame(lines, "Trend_Name string, Location string")
+
+
+def test_similar_places_meet_once_in_blocks(spark, few_places_in_a_block):
+    sets, trends = listed_sets(spark)
+    expected = {(a, b, len(sets[a] & sets[b])) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.3 * len(sets[a] | sets[b])}
+    got = [tuple(r) for r in graph.location_similarity(trends).collect()]
+    assert len(got) == len(expected) and {r[:3] for r in got} == expected
+    assert all(j == n / len(sets[a] | sets[b]) for a, b, n, j in got)
+    assert graph.location_similarity(trends.limit(0)).count() == 0
