@@ -190,3 +190,12 @@ def test_similar_places_meet_once_in_blocks(spark, few_places_in_a_block):
     assert len(got) == len(expected) and {r[:3] for r in got} == expected
     assert all(j == n / len(sets[a] | sets[b]) for a, b, n, j in got)
     assert graph.location_similarity(trends.limit(0)).count() == 0
+
+
+def test_estimated_places_meet_once_in_blocks(spark, few_places_in_a_block):
+    sets, trends = listed_sets(spark)
+    got = [tuple(r) for r in graph.similar_locations_estimate(trends, threshold=0.0).collect()]
+    pairs = {r[:2] for r in got}
+    assert len(pairs) == len(got) and all(a < b for a, b in pairs)
+    assert {(a, b) for a in sets for b in sets if a < b and len(sets[a] & sets[b]) >= 0.5 * len(sets[a] | sets[b])} <= pairs
+    assert graph.similar_locations_estimate(trends.limit(0)).count() == 0
