@@ -25,6 +25,11 @@ def shuffles(df) -> int:
     return len(re.findall(r"Exchange \w+partitioning", plan(df)))
 
 
+def test_distinct_counts_keep_no_sketch_per_group(trends):
+    for count in (approx.approx_distinct_trends_per_location, approx.approx_distinct_places_per_trend):
+        assert "approx_count_distinct" not in plan(count(trends))
+
+
 def test_facts_are_shuffled_once(spark, trends):
     lines = trends.selectExpr("*", "cast(Rank as long) as place_id", "cast(Hour as long) as country_id")
     found = plan(facts.ranking_facts(lines))
