@@ -25,6 +25,10 @@ def shuffles(df) -> int:
     return len(re.findall(r"Exchange \w+partitioning", plan(df)))
 
 
+def test_trajectories_do_not_shuffle_places(trends):
+    assert "Location" not in "".join(re.findall(r"Exchange .*", plan(models.trajectory_features(trends))))
+
+
 def test_distinct_counts_keep_no_sketch_per_group(trends):
     for count in (approx.approx_distinct_trends_per_location, approx.approx_distinct_places_per_trend):
         assert "approx_count_distinct" not in plan(count(trends))
