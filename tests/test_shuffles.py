@@ -34,6 +34,12 @@ def test_distinct_counts_keep_no_sketch_per_group(trends):
         assert "approx_count_distinct" not in plan(count(trends))
 
 
+def test_daily_summary_counts_faulty_hours_without_multiplying_rows(trends):
+    summary = analytics.trend_daily_summary(trends)
+    assert "Expand" not in plan(summary)
+    assert [r["hours"] for r in summary.collect()] == [4]
+
+
 def test_facts_are_shuffled_once(spark, trends):
     lines = trends.selectExpr("*", "cast(Rank as long) as place_id", "cast(Hour as long) as country_id")
     found = plan(facts.ranking_facts(lines))
