@@ -25,6 +25,10 @@ def shuffles(df) -> int:
     return len(re.findall(r"Exchange \w+partitioning", plan(df)))
 
 
+def test_hourly_groups_are_shuffled_once_for_windows(trends):
+    assert shuffles(analytics.rank_movement(trends)) == 1
+
+
 def test_trajectories_do_not_shuffle_places(trends):
     assert "Location" not in "".join(re.findall(r"Exchange .*", plan(models.trajectory_features(trends))))
 
