@@ -25,6 +25,10 @@ def shuffles(df) -> int:
     return len(re.findall(r"Exchange \w+partitioning", plan(df)))
 
 
+def test_pairs_take_one_shuffle_of_listings_and_one_of_pairs(trends):
+    assert shuffles(graph.co_trending_pairs(trends)) == 2
+
+
 def test_hourly_groups_are_shuffled_once_for_windows(trends):
     assert shuffles(analytics.rank_movement(trends)) == 1
 
