@@ -25,6 +25,10 @@ def shuffles(df) -> int:
     return len(re.findall(r"Exchange \w+partitioning", plan(df)))
 
 
+def test_rows_of_a_listing_are_shuffled_once(trends):
+    assert shuffles(ingest.listing_conflicts(trends)) == 1
+
+
 def test_pairs_take_one_shuffle_of_listings_and_one_of_pairs(trends):
     assert shuffles(graph.co_trending_pairs(trends)) == 2
 
