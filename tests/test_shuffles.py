@@ -29,6 +29,11 @@ def test_rows_of_a_listing_are_shuffled_once(trends):
     assert shuffles(ingest.listing_conflicts(trends)) == 1
 
 
+def test_distinct_rows_stay_dealt_out_by_listing(trends):
+    slot = list(ingest.LISTING_FIELDS)
+    assert shuffles(ingest.dedupe_trend_rows(trends).groupBy(*slot).count()) == 1
+
+
 def test_pairs_take_one_shuffle_of_listings_and_one_of_pairs(trends):
     assert shuffles(graph.co_trending_pairs(trends)) == 2
 
