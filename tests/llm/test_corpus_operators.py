@@ -223,6 +223,16 @@ def test_copies_and_shared_passages_keep_their_text(spark):
     ]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r["page_id"]: r["text"] for r in webtext.extract_main_text(pages).collect()}
+def test_boilerplate_within_an_article_goes(spark):
+    """Other pages hold the made-up offer outside their articles; the licence stands in articles only."""
+    page = lambda i, above, within: f"{above}<article>{within}<p>Story {i}</p><p>Free to copy</p></article>"
+    offer = "<div>Special offer</div>"
+    rows = [(i, f"http://h/{i}", page(i, offer, "") if i else page(i, "", offer)) for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in webtext.extract_main_text(pages).collect()}
+    assert got == {i: f"Story {i}\nFree to copy" for i in range(5)}
+
+
     first, only = "First story\nA quoted passage", "Home\nOnly story"
     assert got == {1: first, 2: first, 3: "Second story\nA quoted passage", 4: "Third story", 5: only, 6: only}
 

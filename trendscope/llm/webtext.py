@@ -1,11 +1,13 @@
 """Main text of web pages: markup rules and differencing against the nearest page.
 
-Pages are parsed where they are read. Where the markup names an article, its lines are the
-text. Elsewhere, lines that the markup places in menus, footers, adverts and the like go, and
-the page is compared with the page of its host whose URL path is nearest: their lines are
-aligned by longest common subsequence. A line that both share is boilerplate if enough other
-pages of the host repeat it, and goes if it stands above or below the page's own text. A
-passage that a few articles share stays. Only hashes of lines are exchanged for this.
+Pages are parsed where they are read. Where the markup names an article, only its lines can
+be text. Elsewhere, lines that the markup places in menus, footers, adverts and the like go.
+Then every page is compared with the page of its host whose URL path is nearest: their lines
+are aligned by longest common subsequence. A line that both share is boilerplate if enough
+other pages of the host repeat it, and goes if it stands above or below the page's own text.
+Within an article, that takes pages that hold the line outside theirs: what only articles
+repeat, such as a licence, belongs to them. A passage that a few articles share stays. Only
+hashes of lines are exchanged for this.
 """
 
 from __future__ import annotations
@@ -157,8 +159,8 @@ def line_hash(text: str) -> int:
 def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The lines that markup leaves of each page.
 
-    Where it names an article, they are the text. Elsewhere, `marks` has their hashes,
-    `hashes` those of all lines in order, and `content` one for the page as a whole.
+    Where it names an article, they are the article's. `marks` has their hashes, `hashes`
+    those of all lines in order, and `content` one for the page as a whole.
     """
     for table in batches:
         for at in range(0, len(table), PAGES_AT_ONCE):
@@ -166,13 +168,11 @@ def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = []
             for html in part["html"]:
                 lines = page_lines(html)
-                if any(kind > 0 for _, kind in lines):
-                    rows.append((["\n".join(text for text, kind in lines if kind > 0)], [], [], 0))
-                else:
-                    hashes = [line_hash(text) for text, _ in lines]
-                    kept = [i for i, (_, kind) in enumerate(lines) if kind == 0]
-                    rows.append(([lines[i][0] for i in kept], [hashes[i] for i in kept], hashes, line_hash(repr(lines))))
-            found = pd.DataFrame(rows, columns=["lines", "marks", "hashes", "content"], index=part.index)
+                article = any(kind > 0 for _, kind in lines)
+                hashes = [line_hash(text) for text, _ in lines]
+                kept = [i for i, (_, kind) in enumerate(lines) if kind == int(article)]
+                rows.append((article, [lines[i][0] for i in kept], [hashes[i] for i in kept], hashes, line_hash(repr(lines))))
+            found = pd.DataFrame(rows, columns=["article", "lines", "marks", "hashes", "content"], index=part.index)
             yield pd.concat([part.drop(columns="html"), found], axis=1)
 
 
@@ -189,14 +189,16 @@ def _shared_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _boilerplate(parsed: DataFrame) -> DataFrame:
-    """host, content and `gone`: the lines of each page without an article that are not its own.
+    """host, content and `gone`: the lines of each page that are not its own.
 
     Pages are numbered by path within their host, equal ones once, and compared with the
     next page on either side. A line goes if the nearer one has it too, and if it recurs on
-    enough pages of the host.
+    enough pages of the host, outside their articles.
     """
-    pages = parsed.where(F.size("hashes") > 0).groupBy("host", "content").agg(F.min(F.struct("path", "page_id", "hashes")).alias("page"))
-    pages = with_position(pages.select("host", "content", "page.path", "page.page_id", "page.hashes"), "host", F.col("path"), F.col("page_id"), F.col("content"))
+    outside = F.when(F.col("article"), F.array_except("hashes", "marks")).otherwise(F.col("hashes"))
+    first = F.min(F.struct("path", "page_id", "hashes", outside.alias("outside"))).alias("page")
+    pages = parsed.where(F.size("hashes") > 0).groupBy("host", "content").agg(first).select("host", "content", "page.*")
+    pages = with_position(pages, "host", F.col("path"), F.col("page_id"), F.col("content"))
     pages = materialize(pages, "host_pages")
     side = lambda step, name: pages.select(
         "host", (F.col("position") - step).alias("position"), F.col("path").alias(f"path_{name}"), F.col("hashes").alias(name)
@@ -209,7 +211,7 @@ def _boilerplate(parsed: DataFrame) -> DataFrame:
     total = F.count(F.lit(1))
     needed = F.greatest(F.least(total, F.lit(RECURRENCE)), F.ceil(RECURRING_SHARE * total))
     needed = pages.groupBy("host").agg(needed.alias("needed"))
-    lines = pages.select("host", F.explode(F.array_distinct("hashes")).alias("line"))
+    lines = pages.select("host", F.explode(F.array_distinct("outside")).alias("line"))
     recurring = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).join(needed, "host").where("n >= needed")
     gone = shared.join(recurring.select("host", "line"), ["host", "line"], "left_semi")
     return gone.groupBy("host", "content").agg(F.collect_set("line").alias("gone"))
@@ -230,9 +232,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     rows = pages.select(
         F.col("page_id").cast("long"), "url", host.alias("host"), path.alias("path"), F.coalesce(F.col("html"), F.lit("")).alias("html")
     )
-    schema = """page_id long, url string, host string, path string, lines array<string>, marks array<long>,
-        hashes array<long>, content long"""
+    schema = """page_id long, url string, host string, path string, article boolean, lines array<string>,
+        marks array<long>, hashes array<long>, content long"""
     parsed = materialize(rows.mapInPandas(_parsed, schema), "page_lines")
+    # A host's pages with an article are compared with each other, and so are those without.
+    parsed = parsed.withColumn("host", F.concat("host", F.when(F.col("article"), " article").otherwise("")))
     if parsed.where(F.size("hashes") > 0).isEmpty():
         text = F.array_join("lines", "\n")
     else:
