@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,17 @@ def test_near_duplicates_equal_brute_force(documents):
     }
 
 
+def test_segment_keys_are_stored_in_slices(documents):
+    """Each slice has its own keys, and together they are all keys of a text."""
+    rows = similarity._key_rows(documents.where("doc_id = 9")).collect()
+    texts = [x for x in odd_texts()[9:10] for _ in range(2)]
+    (found, _) = similarity.shingle_sets(pa.array(texts))
+    assert sorted(r["slice"] for r in rows) == sorted(2 * [*range(similarity.KEY_SLICES)])
+    assert all(k % similarity.KEY_SLICES == r["slice"] for r in rows for k in r["keys"])
+    keys = Counter(k for r in rows for k in r["keys"])
+    assert keys == Counter(2 * np.concatenate(similarity.segment_keys(found)).tolist())
+
+
 def test_sketches_bound_the_difference_and_segments_meet():
     rng = np.random.default_rng(5)
     for size in (3, 15, 16, 47, 63, 64, 200, 255, 256, 1000, 5000):
@@ -211,6 +223,16 @@ def test_main_text_by_markup_and_by_difference(spark):
     assert got == {1: "First story", 2: "Second story", 3: "T & U\na b c", 4: "", 5: "alone"}
 
 
+def test_boilerplate_within_an_article_goes(spark):
+    """Other pages hold the made-up offer outside their articles; the licence stands in articles only."""
+    page = lambda i, above, within: f"{above}<article>{within}<p>Story {i}</p><p>Free to copy</p></article>"
+    offer = "<div>Special offer</div>"
+    rows = [(i, f"http://h/{i}", page(i, offer, "") if i else page(i, "", offer)) for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in webtext.extract_main_text(pages).collect()}
+    assert got == {i: f"Story {i}\nFree to copy" for i in range(5)}
+
+
 def test_copies_and_shared_passages_keep_their_text(spark):
     page = lambda *lines: "<div>Home</div>" + "".join(f"<p>{line}</p>" for line in lines)
     rows = [
@@ -223,16 +245,6 @@ def test_copies_and_shared_passages_keep_their_text(spark):
     ]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r["page_id"]: r["text"] for r in webtext.extract_main_text(pages).collect()}
-def test_boilerplate_within_an_article_goes(spark):
-    """Other pages hold the made-up offer outside their articles; the licence stands in articles only."""
-    page = lambda i, above, within: f"{above}<article>{within}<p>Story {i}</p><p>Free to copy</p></article>"
-    offer = "<div>Special offer</div>"
-    rows = [(i, f"http://h/{i}", page(i, offer, "") if i else page(i, "", offer)) for i in range(5)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    got = {r["page_id"]: r["text"] for r in webtext.extract_main_text(pages).collect()}
-    assert got == {i: f"Story {i}\nFree to copy" for i in range(5)}
-
-
     first, only = "First story\nA quoted passage", "Home\nOnly story"
     assert got == {1: first, 2: first, 3: "Second story\nA quoted passage", 4: "Third story", 5: only, 6: only}
 

@@ -16,12 +16,14 @@ near the top of a band also take part in the next. Candidates are verified on th
 Copies are merged first, and a first join on a few segments links most near copies. The
 full join then has to look only at segments that texts of different groups share. Many
 texts can share a segment without being similar enough. They are dealt into cells of
-bounded size, and only pairs whose sketches are close leave a cell.
+bounded size, and only pairs whose sketches are close leave a cell. The segments are
+joined in slices, one after the other, so that storage holds one slice's rows at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -54,12 +56,22 @@ CELL_TEXTS = 512
 #: grows with the texts, and most segments are small, so their rows need no sketch.
 FEW_TEXTS = 8
 #: Pairs of a cell compared at a time.
-PAIR_BLOCK = 1 << 18
+PAIR_BLOCK = 1 << 16
+#: Slices of the segment keys that are joined one after the other; a power of two.
+KEY_SLICES = 4
+#: Texts that a task holds the shingles of at a time.
+TEXTS_AT_ONCE = 2000
 
 SKETCH_SCHEMA = """doc_id long, n_shingles long, sum_hash long, xor_hash long,
     sketch array<long>, cell_sketch array<long>, quick array<long>"""
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(at, TEXTS_AT_ONCE)
+
+
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
 
@@ -127,7 +139,7 @@ def _sketch(shingles: np.ndarray, bits: int | None = None) -> np.ndarray:
 
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few(batches):
         rows = {"n": [], "sum": [], "xor": [], "sketch": [], "cell_sketch": [], "quick": []}
         for found in shingle_sets(batch.column("text")):
             rows["n"].append(len(found))
@@ -159,18 +171,30 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 
 def _key_rows(texts: DataFrame, frequent: np.ndarray | None = None, every: bool = False) -> DataFrame:
-    """doc_id and the keys of its segments as an array."""
+    """doc_id and the keys of its segments as an array for each slice of the keys."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             found = [
                 np.concatenate(segment_keys(x, frequent, every)) if len(x) else short_set().view(np.int64)
                 for x in shingle_sets(batch.column("text"))
             ]
-            if found:
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(found)], names=["doc_id", "keys"])
+            for k in range(KEY_SLICES if found else 0):
+                own = _lists([x[x & (KEY_SLICES - 1) == k] for x in found])
+                number = pa.array(np.full(len(found), k, np.int32))
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), own, number], names=["doc_id", "keys", "slice"])
 
-    return texts.select("doc_id", "text").mapInArrow(keys, "doc_id long, keys array<long>")
+    return texts.select("doc_id", "text").mapInArrow(keys, "doc_id long, keys array<long>, slice int")
+
+
+def _close_in_slice(keys: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups that share a segment and have close sketches."""
+    keys = keys.join(groups, "doc_id").select("doc_id", "component", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    shared = materialize(shared.where("low < high").select("key"), "shared_segments")
+    members = materialize(keys.join(shared, "key"), "segment_members")
+    cells = _in_cells(members, texts).repartition("cell").sortWithinPartitions("cell")
+    return materialize(cells.mapInArrow(_close_pairs, "a long, b long").distinct(), "close_pairs")
 
 
 def _frequent_keys(documents: DataFrame, texts: DataFrame) -> np.ndarray:
@@ -187,7 +211,7 @@ def _frequent_keys(documents: DataFrame, texts: DataFrame) -> np.ndarray:
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few(batches):
         sets = [found.tobytes() for found in shingle_sets(batch.column("text"))]
         if sets:
             columns = [c for c in batch.schema.names if c != "text"]
@@ -348,13 +372,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = materialize(_components(links, texts), "quick_groups")
 
     # Segments that texts of different groups share may hide a link between the groups.
-    keys = _key_rows(documents, _frequent_keys(documents, texts)).join(groups.drop("n_shingles"), "doc_id")
-    keys = materialize(keys, "segment_keys").select("doc_id", "component", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    shared = materialize(shared.where("low < high").select("key"), "shared_segments")
-    members = materialize(keys.join(shared, "key"), "segment_members")
-    cells = _in_cells(members, texts).repartition("cell").sortWithinPartitions("cell")
-    pairs = cells.mapInArrow(_close_pairs, "a long, b long").distinct()
+    keys = _key_rows(documents, _frequent_keys(documents, texts))
+    keys = materialize(keys, "segment_keys", by="slice")
+    groups = groups.drop("n_shingles")
+    slices = [_close_in_slice(keys.where(F.col("slice") == k), groups, texts) for k in range(KEY_SLICES)]
+    pairs = reduce(DataFrame.unionByName, slices).distinct()
     pairs = materialize(_promising(pairs, texts), "segment_pairs")
     more = materialize(_verified(pairs, documents), "segment_links")
     groups = _components(links.unionByName(more), texts)
