@@ -413,3 +413,13 @@ def test_toxicity_with_labels_in_few_folds(spark, folds):
     labels = spark.createDataFrame([(i, i % 2) for i in ids], "doc_id long, toxic int")
     scores = toxicity.toxicity_scores(docs, labels).collect()
     assert len(scores) == 60 and all(0 <= row.score <= 1 for row in scores)
+
+
+def test_texts_of_pages_are_not_stored_on_the_way(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(webtext, "materialize", lambda df, label: stored.append(df.columns) or storage.materialize(df, label))
+    html = "<div>Menu of all pages</div><p>Story {0}</p><p>Terms of all pages</p>"
+    rows = [(i, f"http://h/{i}", html.format(i)) for i in range(4)]
+    got = webtext.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["text"] for r in got.collect()} == {f"Story {i}" for i in range(4)}
+    assert stored and not any("lines" in columns for columns in stored)

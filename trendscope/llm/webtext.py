@@ -177,26 +177,29 @@ def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _shared_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each page, the lines that it shares with the neighbour whose path is nearest."""
+    """For each page, the lines of `marks` that the neighbour whose path is nearest has too."""
     for table in batches:
         shared = []
         for row in table.itertuples():
             near = [(len(commonprefix([path, row.path])), list(lines)) for path, lines in ((row.path_before, row.before), (row.path_after, row.after)) if lines is not None]
             own = list(row.hashes)
             nearest = max(near, key=lambda other: other[0])[1] if near else []
-            shared.append([own[i] for i in common_lines(own, nearest)])
+            marks = set(row.marks)
+            shared.append([own[i] for i in common_lines(own, nearest) if own[i] in marks])
         yield table[["host", "content"]].assign(shared=shared)
 
 
-def _boilerplate(parsed: DataFrame) -> DataFrame:
-    """host, content and `gone`: the lines of each page that are not its own.
+def _cuts(parsed: DataFrame) -> DataFrame:
+    """host, content, first and after: where the own lines of a page begin, and where they have ended.
+
+    Only pages with lines that are not their own have a row; `first` is 0 if none is.
 
     Pages are numbered by path within their host, equal ones once, and compared with the
     next page on either side. A line goes if the nearer one has it too, and if it recurs on
     enough pages of the host, outside their articles.
     """
     outside = F.when(F.col("article"), F.array_except("hashes", "marks")).otherwise(F.col("hashes"))
-    first = F.min(F.struct("path", "page_id", "hashes", outside.alias("outside"))).alias("page")
+    first = F.min(F.struct("path", "page_id", "hashes", "marks", outside.alias("outside"))).alias("page")
     pages = parsed.where(F.size("hashes") > 0).groupBy("host", "content").agg(first).select("host", "content", "page.*")
     pages = with_position(pages, "host", F.col("path"), F.col("page_id"), F.col("content"))
     pages = materialize(pages, "host_pages")
@@ -204,7 +207,7 @@ def _boilerplate(parsed: DataFrame) -> DataFrame:
         "host", (F.col("position") - step).alias("position"), F.col("path").alias(f"path_{name}"), F.col("hashes").alias(name)
     )
     near = pages.join(side(-1, "before"), ["host", "position"], "left").join(side(1, "after"), ["host", "position"], "left")
-    near = near.select("host", "content", "path", "hashes", "path_before", "before", "path_after", "after")
+    near = near.select("host", "content", "path", "hashes", "marks", "path_before", "before", "path_after", "after")
     shared = near.mapInPandas(_shared_lines, "host string, content long, shared array<long>")
     shared = shared.select("host", "content", F.explode("shared").alias("line"))
 
@@ -214,7 +217,12 @@ def _boilerplate(parsed: DataFrame) -> DataFrame:
     lines = pages.select("host", F.explode(F.array_distinct("outside")).alias("line"))
     recurring = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).join(needed, "host").where("n >= needed")
     gone = shared.join(recurring.select("host", "line"), ["host", "line"], "left_semi")
-    return gone.groupBy("host", "content").agg(F.collect_set("line").alias("gone"))
+    gone = gone.groupBy("host", "content").agg(F.collect_set("line").alias("gone"))
+    own = "transform(marks, m -> not array_contains(gone, m))"
+    first, after = f"array_position({own}, true)", f"size(marks) - array_position(reverse({own}), true) + 2"
+    return pages.join(gone, ["host", "content"]).select(
+        "host", "content", F.expr(f"int({first})").alias("first"), F.expr(f"int({after})").alias("after")
+    )
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -234,17 +242,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
     schema = """page_id long, url string, host string, path string, article boolean, lines array<string>,
         marks array<long>, hashes array<long>, content long"""
-    parsed = materialize(rows.mapInPandas(_parsed, schema), "page_lines")
     # A host's pages with an article are compared with each other, and so are those without.
-    parsed = parsed.withColumn("host", F.concat("host", F.when(F.col("article"), " article").otherwise("")))
-    if parsed.where(F.size("hashes") > 0).isEmpty():
+    group = F.concat("host", F.when(F.col("article"), " article").otherwise(""))
+    parsed = rows.mapInPandas(_parsed, schema).withColumn("host", group)
+    # Only hashes are stored. Parsing again for the text takes less than storing all texts.
+    hashes = materialize(parsed.drop("url", "lines"), "page_lines")
+    if hashes.where(F.size("hashes") > 0).isEmpty():
         text = F.array_join("lines", "\n")
     else:
-        parsed = parsed.join(_boilerplate(parsed), ["host", "content"], "left")
-        own = "transform(marks, m -> not array_contains(coalesce(gone, array()), m))"
-        first, after = f"array_position({own}, true)", f"size(marks) - array_position(reverse({own}), true) + 2"
+        cuts = materialize(_cuts(hashes), "page_cuts")
+        parsed = parsed.select("page_id", "url", "host", "content", "lines").join(cuts, ["host", "content"], "left")
         text = F.expr(
-            f"""case when size(marks) = 0 then array_join(lines, '\n') when {first} = 0 then ''
-            else array_join(slice(lines, int({first}), int({after} - {first})), '\n') end"""
+            """case when first is null then array_join(lines, '\n') when first = 0 then ''
+            else array_join(slice(lines, first, after - first), '\n') end"""
         )
     return parsed.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
