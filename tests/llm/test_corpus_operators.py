@@ -415,6 +415,15 @@ def test_toxicity_with_labels_in_few_folds(spark, folds):
     assert len(scores) == 60 and all(0 <= row.score <= 1 for row in scores)
 
 
+def test_windows_of_documents_and_items_have_equal_hashes(spark):
+    rows = spark.createDataFrame([(1, "a b c a b c d".split()), (2, [])], "doc_id long, words array<string>")
+    found = {(r["doc_at"], r["hash"]) for r in decontamination._hashed(rows, "words", [2, 3]).collect()}
+    for width in (2, 3):
+        hashes = F.expr(f"transform(sequence(0, 7 - width), i -> {decontamination._window_hash('words', 'i')})")
+        item = rows.where("doc_id = 1").withColumn("width", F.lit(width)).select(hashes.alias("h")).first()["h"]
+        assert set(enumerate(item)) <= found and item[0] == item[3]
+
+
 def test_texts_of_pages_are_not_stored_on_the_way(spark, monkeypatch):
     stored = []
     monkeypatch.setattr(webtext, "materialize", lambda df, label: stored.append(df.columns) or storage.materialize(df, label))

@@ -83,14 +83,24 @@ def exact_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\d+(?:[.,]\d+)*|\p{L}+"), F.lit(0))
 
 
+def _window_hash(words: str, at: str) -> str:
+    """SQL for the hash of the window of `width` words at position `at`."""
+    return f"xxhash64(transform(slice({words}, {at} + 1, width), w -> xxhash64(w)))"
+
+
 def _hashed(rows: DataFrame, words: str, widths: list[int]) -> DataFrame:
-    """doc_id, doc_at and hash of all windows of the given widths."""
+    """doc_id, doc_at and hash of all windows of the given widths.
+
+    Every word is in many windows, so words are hashed once. Hashing their hashes side by
+    side gives what `_window_hash` gives for the array of them.
+    """
     if not widths:
         return rows.select("doc_id", F.lit(0).alias("doc_at"), F.lit(0).cast("long").alias("hash")).where("false")
-    places = f"if(size({words}) > 0, sequence(0, size({words}) - 1), array())"
+    rows = rows.select("doc_id", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
+    places = "if(size(words) > 0, sequence(0, size(words) - 1), array())"
+    window = lambda width: ", ".join(f"get(words, i + {k})" for k in range(width))
     windows = [
-        F.expr(f"transform({places}, i -> struct(i as doc_at, xxhash64(slice({words}, i + 1, {width})) as hash))")
-        for width in widths
+        F.expr(f"transform({places}, i -> struct(i as doc_at, xxhash64({window(width)}) as hash))") for width in widths
     ]
     return rows.select("doc_id", F.explode(F.concat(*windows)).alias("w")).select("doc_id", "w.*")
 
@@ -123,7 +133,7 @@ def find_copies(documents: DataFrame, items: DataFrame) -> DataFrame:
     items = materialize(
         items.where(F.size("exact_words") > 0)
         .withColumn("width", F.least(F.lit(WINDOW), F.size("exact_words")))
-        .withColumn("hash", F.expr("xxhash64(slice(exact_words, 1, width))")),
+        .withColumn("hash", F.expr(_window_hash("exact_words", "0"))),
         "exact_items",
     )
     widths = sorted(r["width"] for r in items.select("width").distinct().collect())
@@ -169,7 +179,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float =
     copies = find_copies(documents, words.join(certain, ["item_id", "exact_words"], "left_anti"))
     items = items.drop("exact_words").where("size(starts) > 0")
     known = materialize(
-        items.select("item", F.explode(F.expr("transform(starts, i -> struct(i as item_at, xxhash64(slice(form, i + 1, width)) as hash))")).alias("w"))
+        items.select("item", F.explode(F.expr(f"transform(starts, i -> struct(i as item_at, {_window_hash('form', 'i')} as hash))")).alias("w"))
         .select("item", "w.*"),
         "benchmark_windows",
     )
