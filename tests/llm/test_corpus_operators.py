@@ -415,6 +415,17 @@ def test_toxicity_with_labels_in_few_folds(spark, folds):
     assert len(scores) == 60 and all(0 <= row.score <= 1 for row in scores)
 
 
+def test_python_gets_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    before = spark.conf.get(storage.BATCH_ROWS)
+    rows = spark.range(0, 2500, 1, 1).mapInArrow(sizes, "n long")
+    assert sorted(r["n"] for r in storage.materialize(rows, "sizes").collect()) == [500, 1000, 1000]
+    assert spark.conf.get(storage.BATCH_ROWS) == before
+
+
 def test_windows_of_documents_and_items_have_equal_hashes(spark):
     rows = spark.createDataFrame([(1, "a b c a b c d".split()), (2, [])], "doc_id long, words array<string>")
     found = {(r["doc_at"], r["hash"]) for r in decontamination._hashed(rows, "words", [2, 3]).collect()}
