@@ -113,6 +113,30 @@ def test_cells_hold_every_pair_of_different_groups(spark, monkeypatch):
         assert pairs == ({(a, b) for a in groups for b in groups if a < b and groups[a] != groups[b]} if rows is members else set())
 
 
+def test_cells_tell_long_texts_apart():
+    """Of texts that share a segment, only those that differ little leave a cell, however long they are."""
+    rng = np.random.default_rng(7)
+    for size in (300, 560, 2000, 6000):
+        a, b = (rng.integers(0, 2**63, size, dtype=np.uint64) for _ in range(2))
+        half = np.concatenate([a[: size // 2], b[size // 2 :]])
+        sets = [a, half, b, a[size // 7 :]]
+        n = len(sets)
+        cell = pa.RecordBatch.from_arrays(
+            [
+                pa.array([5] * n),
+                pa.array([2] * n, pa.int32()),
+                pa.array(range(n)),
+                pa.array(range(n)),
+                pa.array([len(x) for x in sets]),
+                similarity._lists([similarity._sketch(x, similarity._cell_bits(len(x))) for x in sets]),
+            ],
+            names=["cell", "role", "doc_id", "component", "n_shingles", "cell_sketch"],
+        )
+        for batches in ([cell], [cell.slice(0, 1), cell.slice(1)]):
+            pairs = [(r["a"], r["b"]) for x in similarity._close_pairs(iter(batches)) for r in x.to_pylist()]
+            assert pairs == [(0, 3)]
+
+
 def test_quality_counts_equal_brute_force(documents):
     expected = {}
     for i, text in enumerate(odd_texts()):

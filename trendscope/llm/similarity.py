@@ -48,15 +48,18 @@ QUICK_SEGMENTS = 8
 SAMPLE_TEXTS = 20_000
 SAMPLE_TIMES = 4
 MAX_FREQUENT = 200_000
-#: Bits of the sketch that is compared within cells; the same for texts of every size.
+#: Fewest and most bits of the sketch that is compared within cells. It has at least two bits for
+#: each shingle, or hardly any long texts would be told apart; beyond the most, texts are rare.
 CELL_BITS = 512
+MAX_CELL_BITS = 1 << 14
 #: Texts on either side of a cell, on average.
 CELL_TEXTS = 512
 #: In segments of so few texts, pairs are compared by their full sketches later: their number
 #: grows with the texts, and most segments are small, so their rows need no sketch.
 FEW_TEXTS = 8
-#: Pairs of a cell compared at a time.
+#: Pairs of a cell compared at a time, and whole numbers of their sketches.
 PAIR_BLOCK = 1 << 16
+SKETCH_BLOCK = 1 << 20
 #: Slices of the segment keys that are joined one after the other; a power of two.
 KEY_SLICES = 4
 #: Texts that a task holds the shingles of at a time.
@@ -138,6 +141,10 @@ def _sketch(shingles: np.ndarray, bits: int | None = None) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _cell_bits(size: int) -> int:
+    return min(max(CELL_BITS, 2 << int(size).bit_length()), MAX_CELL_BITS)
+
+
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _few(batches):
         rows = {"n": [], "sum": [], "xor": [], "sketch": [], "cell_sketch": [], "quick": []}
@@ -146,7 +153,7 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows["sum"].append(found.sum(dtype=np.uint64))
             rows["xor"].append(np.bitwise_xor.reduce(mix(found)) if len(found) else np.uint64(0))
             rows["sketch"].append(_sketch(found))
-            rows["cell_sketch"].append(_sketch(found, CELL_BITS))
+            rows["cell_sketch"].append(_sketch(found, _cell_bits(len(found))))
             rows["quick"].append(
                 np.concatenate([k[:QUICK_SEGMENTS] for k in segment_keys(found)]) if len(found) else short_set().view(np.int64)
             )
@@ -246,8 +253,8 @@ def _in_cells(members: DataFrame, texts: DataFrame) -> DataFrame:
             transform(sequence(0L, other_blocks - 1), i -> struct(i, pmod(xxhash64(doc_id), blocks) as j, 0 as role)),
             if(component = largest, array(), transform(
                 sequence(0L, blocks - 1), j -> struct(pmod(xxhash64(doc_id), other_blocks) as i, j, 1 as role)))))""")
-    # Sketches of zeros are never apart.
-    sketch = F.when(F.col("total") > FEW_TEXTS, F.col("cell_sketch")).otherwise(F.array_repeat(F.lit(0).cast("long"), CELL_BITS // 64))
+    # Empty sketches are never apart.
+    sketch = F.when(F.col("total") > FEW_TEXTS, F.col("cell_sketch")).otherwise(F.array().cast("array<long>"))
     return (
         members.join(segments, "key")
         .join(texts.select("doc_id", "n_shingles", "cell_sketch"), "doc_id")
@@ -256,6 +263,31 @@ def _in_cells(members: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def _apart(sketches: pa.ListArray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """In how many bits the sketches of the rows `x` differ from those of the rows `y`.
+
+    A sketch of twice the other's length is folded. Sizes that allow a link lead to no other lengths.
+    """
+    offsets = sketches.offsets.to_numpy()
+    first, length = offsets[:-1] - offsets[0], np.diff(offsets)
+    values = sketches.flatten().to_numpy().view(np.uint64)
+
+    def folded(rows: np.ndarray, n: int) -> np.ndarray:
+        at = first[rows][:, None] + np.arange(n)
+        words, long = values[at], length[rows] > n
+        words[long] ^= values[at[long] + n]
+        return words
+
+    shorter = np.minimum(length[x], length[y])
+    apart = np.zeros(len(x), np.int64)
+    for n in np.unique(shorter[shorter > 0]):
+        pairs = np.flatnonzero(shorter == n)
+        for at in range(0, len(pairs), SKETCH_BLOCK // n):
+            some = pairs[at : at + SKETCH_BLOCK // n]
+            apart[some] = np.bitwise_count(folded(x[some], n) ^ folded(y[some], n)).sum(axis=1, dtype=np.int64)
+    return apart
+
+
 def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of texts in one cell, but of different groups, that sizes and sketches allow.
 
@@ -273,7 +305,6 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, end = starts[:-1], starts[-1]
         else:
             end = len(cell)
-        sketch = rows.column(5).flatten().to_numpy().view(np.uint64).reshape(len(cell), -1)
         length = np.diff(starts, append=end)
         first, count = np.repeat(starts, length), np.repeat(length, length)
         left = np.flatnonzero(role[:end] > 0)
@@ -288,8 +319,7 @@ def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x, y = x[keep], y[keep]
             keep = 100 * np.minimum(size[x], size[y]) >= MIN_PERCENT * np.maximum(size[x], size[y])
             x, y = x[keep], y[keep]
-            apart = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1, dtype=np.int64)
-            keep = 7 * apart <= size[x] + size[y]
+            keep = 7 * _apart(rows.column(5), x, y) <= size[x] + size[y]
             a, b = doc[x[keep]], doc[y[keep]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
