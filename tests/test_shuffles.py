@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from trendscope.operators import analytics, approx, facts, graph, ingest, models
+from trendscope.operators import analytics, approx, facts, graph, ingest, models, snapshots
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +34,10 @@ def test_distinct_rows_stay_dealt_out_by_listing(trends):
     assert shuffles(ingest.dedupe_trend_rows(trends).groupBy(*slot).count()) == 1
 
 
+def test_the_change_feed_shuffles_each_side_once(trends):
+    assert shuffles(snapshots.rankings_change_feed(ingest.dedupe_trend_rows(trends), trends)) == 2
+
+
 def test_pairs_take_one_shuffle_of_listings_and_one_of_pairs(trends):
     assert shuffles(graph.co_trending_pairs(trends)) == 2
 
