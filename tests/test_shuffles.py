@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from trendscope.functions.convert import calendar_hour
+from trendscope.functions.text import fold_case
 from trendscope.operators import analytics, approx, facts, graph, ingest, models, snapshots
 
 
@@ -66,3 +68,16 @@ def test_facts_are_shuffled_once(spark, trends):
     found = plan(facts.ranking_facts(lines))
     assert len(re.findall(r"Exchange hashpartitioning\(.*share", found)) == 1
     assert not re.search(r"Exchange hashpartitioning\(place_id", found)
+
+
+def test_names_are_folded_within_generated_code(trends):
+    steps = plan(trends.select(fold_case("Trend_Name").alias("folded"))).splitlines()
+    assert [line for line in steps if "Project" in line and "*(" in line]
+
+
+def test_a_calendar_hour_reads_its_hour_once():
+    assert str(calendar_hour("Date", "Hour")).count("Hour") == 1
+
+
+def test_the_hourly_series_shuffles_its_rows_once(trends):
+    assert shuffles(analytics.trend_hourly_series(trends)) == 1

@@ -12,7 +12,30 @@ remainder of 100 * sum by count), since DuckDB's own rounding of doubles differs
 
 from __future__ import annotations
 
-from trendscope.functions.text import FINAL_SIGMA, SMALL_SIGMA, fold_exceptions
+from trendscope.functions.text import simple_lower, simple_upper
+
+FINAL_SIGMA = "ς"
+SMALL_SIGMA = "σ"
+
+
+def fold_exceptions() -> tuple[str, str]:
+    """Characters whose per-character key differs from their full lower case.
+
+    Derived from the Unicode case tables for the Basic Multilingual Plane:
+    ``c`` is listed when ``simple_lower(simple_upper(c))`` differs from
+    ``c.lower()``.  Returned as the two argument strings of ``translate``.
+    """
+    src, dst = [], []
+    for cp in range(0x10000):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        ch = chr(cp)
+        key = simple_lower(simple_upper(ch))
+        if key != ch.lower():
+            src.append(ch)
+            dst.append(key)
+    return "".join(src), "".join(dst)
+
 
 _SRC, _DST = fold_exceptions()
 
