@@ -81,3 +81,9 @@ def test_a_calendar_hour_reads_its_hour_once():
 
 def test_the_hourly_series_shuffles_its_rows_once(trends):
     assert shuffles(analytics.trend_hourly_series(trends)) == 1
+
+
+def test_polls_of_a_slot_are_shuffled_once(spark, tmp_path):
+    polls = "snapshot_id long, place_id long, as_of timestamp, fetched_at timestamp, http_status int, trends array<struct<name string, tweet_volume long>>"
+    spark.createDataFrame([], polls).write.parquet(str(tmp_path / "polls"))
+    assert shuffles(snapshots.latest_snapshot_per_hour(spark.read.parquet(str(tmp_path / "polls")))) == 1
