@@ -8,7 +8,7 @@ import pytest
 
 from trendscope.functions.convert import calendar_hour
 from trendscope.functions.text import fold_case
-from trendscope.operators import analytics, approx, facts, graph, ingest, models, snapshots
+from trendscope.operators import analytics, approx, facts, graph, ingest, models, snapshots, surges
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +83,10 @@ def test_the_hourly_series_shuffles_its_rows_once(trends):
     assert shuffles(analytics.trend_hourly_series(trends)) == 1
 
 
+def test_hours_are_put_into_runs_without_a_second_shuffle(trends):
+    assert len(re.findall(r"Exchange hashpartitioning\(key#\d+, folded#\d+, h#", plan(surges.listing_runs(trends)))) == 0
+
+
 def test_polls_of_a_slot_are_shuffled_once(spark, tmp_path):
     polls = "snapshot_id long, place_id long, as_of timestamp, fetched_at timestamp, http_status int, trends array<struct<name string, tweet_volume long>>"
     spark.createDataFrame([], polls).write.parquet(str(tmp_path / "polls"))
