@@ -87,6 +87,10 @@ def test_hours_are_put_into_runs_without_a_second_shuffle(trends):
     assert len(re.findall(r"Exchange hashpartitioning\(key#\d+, folded#\d+, h#", plan(surges.listing_runs(trends)))) == 0
 
 
+def test_pairs_are_dealt_out_by_hour(trends):
+    assert re.search(r"Exchange hashpartitioning\(Date#\d+, Hour#\d+, \d+\)", plan(graph.co_trending_pairs(trends)))
+
+
 def test_polls_of_a_slot_are_shuffled_once(spark, tmp_path):
     polls = "snapshot_id long, place_id long, as_of timestamp, fetched_at timestamp, http_status int, trends array<struct<name string, tweet_volume long>>"
     spark.createDataFrame([], polls).write.parquet(str(tmp_path / "polls"))
