@@ -80,3 +80,12 @@ def test_facts_are_published_by_date(spark, scratch_dir):
     assert spark_rows(build()) == spark_rows(first)
     aside = spark.read.parquet(f"{scratch_dir}/facts-*/set_aside").distinct().collect()
     assert sorted((r.Location, r.status) for r in aside) == [("Nowhere", "unknown"), ("Twin", "ambiguous")]
+
+
+def test_outbreaks_convert_the_rows_once(spark, tmp_path):
+    trends = spark.createDataFrame([], "Trend_Name string, Location string, Date string, Hour int, Rank int, Tweet_Volume int")
+    places = spark.createDataFrame([], "place_id long, name string")
+    geo = spark.createDataFrame([], "place_id long, latitude double, longitude double")
+    trends.write.parquet(str(tmp_path / "trends"))
+    found = surges.local_outbreaks(spark.read.parquet(str(tmp_path / "trends")), places, geo)
+    assert "Trend_Name" not in found._jdf.queryExecution().optimizedPlan().toString()
