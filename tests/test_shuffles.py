@@ -8,7 +8,7 @@ import pytest
 
 from trendscope.functions.convert import calendar_hour
 from trendscope.functions.text import fold_case
-from trendscope.operators import analytics, approx, facts, graph, ingest, models, snapshots, surges
+from trendscope.operators import analytics, approx, facts, graph, ingest, models, snapshots, surges, watchlist
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +95,11 @@ def test_polls_of_a_slot_are_shuffled_once(spark, tmp_path):
     polls = "snapshot_id long, place_id long, as_of timestamp, fetched_at timestamp, http_status int, trends array<struct<name string, tweet_volume long>>"
     spark.createDataFrame([], polls).write.parquet(str(tmp_path / "polls"))
     assert shuffles(snapshots.latest_snapshot_per_hour(spark.read.parquet(str(tmp_path / "polls")))) == 1
+
+
+def test_a_longer_timeline_is_sorted_by_more_tasks(spark, trends, monkeypatch):
+    monkeypatch.setattr(watchlist, "ROWS_PER_TASK", 2)
+    watched = spark.createDataFrame([(1, "trend", "A")], "watch_id long, kind string, term string")
+    found = watchlist.watchlist_timeline(trends, watched)
+    assert "rangepartitioning" in plan(found) and found.rdd.getNumPartitions() > 1
+    assert [r["Hour"] for r in found.collect()] == [None, -1, 0, 1, 1, 24]
