@@ -103,3 +103,11 @@ def test_a_longer_timeline_is_sorted_by_more_tasks(spark, trends, monkeypatch):
     found = watchlist.watchlist_timeline(trends, watched)
     assert "rangepartitioning" in plan(found) and found.rdd.getNumPartitions() > 1
     assert [r["Hour"] for r in found.collect()] == [None, -1, 0, 1, 1, 24]
+
+
+def test_a_name_paired_with_itself_has_the_number_of_its_listings(spark):
+    rows = [(n, "X", "2025-03-01", h) for h in range(3) for n in ("a", "b")[: 2 - h % 2]]
+    trends = spark.createDataFrame(rows + rows[:1], "Trend_Name string, Location string, Date string, Hour int")
+    found = {(r["trend_a"], r["trend_b"]): r["shared"] for r in graph.shared_listings(trends, 1).collect()}
+    assert found == {("a", "a"): 3, ("a", "b"): 2, ("b", "b"): 2}
+    assert graph.listing_count(trends) == 3

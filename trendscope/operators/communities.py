@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendscope.operators.graph import co_trending_pairs, listing_members
+from trendscope.operators.graph import listing_count, shared_listings
 from trendscope.sources.tables import written
 
 #: Two trends are tied if they are listed together so many times as often as by chance.
@@ -95,11 +95,11 @@ def trend_communities(trends: DataFrame, min_shared: int = 5) -> DataFrame:
     weighted by the Jaccard similarity of the names' listings. Returns Trend_Name, community
     (the name of one of its trends) and size.
     """
-    members = listing_members(trends)
-    listings = members.groupBy("Trend_Name").agg(F.count(F.lit(1)).alias("n"))
-    total = members.select("Location", "Date", "Hour").distinct().count()
-    side = lambda name, n: listings.select(F.col("Trend_Name").alias(name), F.col("n").alias(n))
-    pairs = co_trending_pairs(trends, min_shared).join(side("trend_a", "n_a"), "trend_a").join(side("trend_b", "n_b"), "trend_b")
+    total = listing_count(trends)
+    shared = written(shared_listings(trends, min_shared), "shared")
+    own = shared.where(F.col("trend_a") == F.col("trend_b"))
+    side = lambda name, n: own.select(F.col("trend_a").alias(name), F.col("shared").alias(n))
+    pairs = shared.where(F.col("trend_a") < F.col("trend_b")).join(side("trend_a", "n_a"), "trend_a").join(side("trend_b", "n_b"), "trend_b")
     by_chance = F.col("n_a").cast("double") * F.col("n_b") / max(total, 1)
     similarity = F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
     edges = pairs.where(F.col("shared") >= MIN_LIFT * by_chance).select(
