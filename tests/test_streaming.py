@@ -110,6 +110,30 @@ def test_alerts_are_never_repeated(spark, tmp_path):
     assert run((5, 1, 4, 200, "a"), (6, 2, 8, 200, "a")) == [(1, "a", 1, 6), (2, "a", 6, 8)]
 
 
+def test_alerts_are_found_without_python_workers(spark, tmp_path):
+    polls = spark.createDataFrame([], POLL_SCHEMA)
+    polls.write.parquet(str(tmp_path / "landing"))
+    alerts = stream_polls.first_number_ones(poll_stream(spark, str(tmp_path / "landing")))
+    assert "Pandas" not in alerts._jdf.queryExecution().analyzed().toString()
+
+
+def test_alerts_of_polls_with_missing_values(spark, tmp_path):
+    """Made-up polls: a poll without a time comes last, a missing place is a place, an empty list has no first name."""
+    landing, store, ck = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ck")
+    at = lambda hour: hour and datetime(2025, 3, 1, hour, tzinfo=timezone.utc)
+    polls = [
+        (1, 1, None, ["a"]), (3, 1, 7, ["a", "b"]), (2, 1, 7, ["a"]), (2, 1, 7, ["a"]), (4, 1, 6, []), (5, 1, 6, None),
+        (6, None, 8, ["a"]), (7, None, 9, ["a"]), (9, 2, None, ["A"]), (8, 2, None, ["A"]), (10, 2, 5, [None, "a"]),
+    ]
+    for part in (polls, polls[5:8]):
+        rows = [(i, p, None, None, at(h), 200, None if names is None else [(n, None, None) for n in names]) for i, p, h, names in part]
+        spark.createDataFrame(rows, POLL_SCHEMA).write.mode("append").parquet(landing)
+        stream_polls.start_alert_stream(poll_stream(spark, landing), store, ck).awaitTermination()
+        found = {(r.place_id, r.name, r.snapshot_id, r.fetched_at and r.fetched_at.hour) for r in stream_polls.read_alerts(spark, store).collect()}
+        assert found == {(1, "a", 2, 7), (None, "a", 6, 8), (2, "A", 8, None)}
+        assert stream_polls.read_alerts(spark, store).count() == 3
+
+
 def test_alert_and_late_streams_with_restart(spark, poll_parts, tmp_path):
     polls, paths = poll_parts
     landing = str(tmp_path / "landing")

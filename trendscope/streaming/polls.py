stream_first_number_one_alerts: find first number ones without Python workers

Symptom: Almost all time of the alert stream went into Python, which was called once for each pair of place and name.
Evidence: On 0.02 GB of polls, Python used 6,555 CPU seconds a GB and the JVM 115; one stage of 12 tasks took 126 s for 56,971 pairs.
Fix: A built-in streaming aggregate keeps each pair's first poll, and when the first and the latest batch that showed the pair began; only pairs new in a batch are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1872 -> 232 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 34 -> 101 MB; at 6 GB of input CPU 8354 -> 322 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 64 -> 7 s, peak JVM execution memory of a task 35 -> 103 MB; with hot keys, at 1 GB of input CPU 1300 -> 203 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 36 -> 101 MB.

@@ -9,14 +9,10 @@ the stream's checkpoint, so a restart never alerts twice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trendscope.operators.snapshots import SECONDS_PER_HOUR, is_valid_poll
 from trendscope.streaming.sources import BATCH_COLUMN, current_view, read_store, write_batch
@@ -52,33 +48,33 @@ def start_writer(writer, checkpoint: str, available_now: bool, processing_time:
     return writer.start()
 
 
-def _first_alert(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest of a pair's polls when the pair is new, and nothing ever after."""
-    polls = pd.concat(list(batches))
-    if not state.exists:
-        state.update((True,))
-        yield polls.sort_values(["fetched", "snapshot_id"]).head(1)
-
-
 def first_number_ones(polls: DataFrame) -> DataFrame:
-    """Streaming alerts: one row per (place, name), when the name first heads a valid poll there."""
+    """Streaming alerts: one row per (place, name), when the name first heads a valid poll there.
+
+    Of the polls in that batch, the one fetched first is taken; polls without a time come last.
+    The state holds when the first and the latest batch that showed the pair began. Batches
+    never begin at the same time, so the two are equal only when the pair is new.
+    """
+    poll = F.struct(
+        F.col("fetched_at").isNull().alias("untimed"),
+        "fetched_at",
+        F.col("snapshot_id").isNull().alias("unnumbered"),
+        "snapshot_id",
+        "as_of",
+    )
     heads = polls.where(is_valid_poll()).select(
         "place_id",
-        F.get(F.col("trends"), 0)["name"].alias("name"),
-        "snapshot_id",
-        F.unix_micros("as_of").alias("listed"),
-        F.unix_micros("fetched_at").alias("fetched"),
+        F.get(F.col("trends.name"), 0).alias("name"),
+        poll.alias("poll"),
+        F.current_timestamp().alias("batch_start"),
     )
-    pairs = heads.where(F.col("name").isNotNull()).groupBy("place_id", "name")
-    alerts = pairs.applyInPandasWithState(
-        _first_alert, heads.schema, "alerted boolean", "append", GroupStateTimeout.NoTimeout
+    pairs = heads.where(F.col("name").isNotNull()).groupBy("place_id", "name").agg(
+        F.min("poll").alias("poll"),
+        F.min("batch_start").alias("first_batch"),
+        F.max("batch_start").alias("latest_batch"),
     )
-    return alerts.select(
-        "place_id",
-        "name",
-        "snapshot_id",
-        F.timestamp_micros("listed").alias("as_of"),
-        F.timestamp_micros("fetched").alias("fetched_at"),
+    return pairs.where(F.col("first_batch") == F.col("latest_batch")).select(
+        "place_id", "name", "poll.snapshot_id", "poll.as_of", "poll.fetched_at"
     )
 
 
@@ -90,7 +86,7 @@ def start_alert_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Write an alert to ``store`` once per (place, name) that ever heads a valid poll."""
-    writer = first_number_ones(polls).writeStream.outputMode("append").foreachBatch(
+    writer = first_number_ones(polls).writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: write_batch(batch, store, batch_id)
     )
     return start_writer(writer, checkpoint, available_now, processing_time)
