@@ -95,6 +95,34 @@ def test_a_repeated_batch_changes_nothing(spark, tmp_path):
         assert [tuple(r) for r in rankings.read_volumes(spark, store).collect()] == [("b", 1, 5)]
 
 
+def test_a_batch_is_computed_once_and_an_empty_one_writes_nothing(spark, tmp_path):
+    at = datetime(2025, 3, 1, 5, tzinfo=timezone.utc)
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            computed.add(part.num_rows)
+            yield part
+
+    rows = spark.createDataFrame([(1, at, 1, at, at, [("a", None, 5)])], rankings.LISTINGS[:6])
+    batch = rows.mapInArrow(count, rows.schema)
+    rankings.update_rankings(batch, str(tmp_path), 0)
+    assert computed.value == 1
+    rankings.update_rankings(batch.where("place_id = 2"), str(tmp_path), 1)
+    assert not list(tmp_path.glob("*/batch_id=1"))
+
+
+def test_volumes_of_listings_with_missing_and_repeated_names(spark):
+    """Made-up listings: a name counts at its first position, also when it has no volume there."""
+    schema = "place_id long, hour_start timestamp, trends array<struct<name string, query string, tweet_volume long>>"
+    at = datetime(2025, 3, 1, 5, tzinfo=timezone.utc)
+    added = [(1, at, [(None, None, 3), ("a", None, None), ("a", None, 9), ("A", None, 4)]), (None, at, [("a", None, 2)]), (3, at, [])]
+    replaced = [(1, at, [("b", None, 7), ("a", None, 1), ("b", None, 8)])]
+    changes = rankings.volume_changes(spark.createDataFrame(added, schema), spark.createDataFrame(replaced, schema))
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(tuple(r) for r in changes.collect()) == [("A", 1, 1, 4), ("a", 1, 0, 1), ("b", -1, -1, -7)]
+
+
 def test_alerts_are_never_repeated(spark, tmp_path):
     """Made-up polls; the second run brings an earlier poll of a pair that has had its alert."""
     landing, store, ck = str(tmp_path / "landing"), str(tmp_path / "store"), str(tmp_path / "ck")

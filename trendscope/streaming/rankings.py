@@ -70,12 +70,12 @@ def volume_changes(added: DataFrame, replaced: DataFrame) -> DataFrame:
 
     A name listed twice counts once, at its first position.
     """
-    listings = added.select(*SLOT, "trends", F.lit(1).alias("sign")).unionByName(
-        replaced.select(*SLOT, "trends", F.lit(-1).alias("sign"))
+    listings = added.select("trends", F.lit(1).alias("sign")).unionByName(
+        replaced.select("trends", F.lit(-1).alias("sign"))
     )
-    entries = listings.select(*SLOT, "sign", F.posexplode("trends").alias("position", "entry"))
-    first = entries.where("entry.name is not null").groupBy(*SLOT, "sign", "entry.name").agg(
-        F.min_by("entry.tweet_volume", "position").alias("volume")
+    entries = listings.select("sign", F.col("trends.name").alias("names"), F.posexplode("trends").alias("position", "entry"))
+    first = entries.where(F.array_position("names", F.col("entry.name")) == F.col("position") + 1).select(
+        "sign", "entry.name", F.col("entry.tweet_volume").alias("volume")
     )
     return first.groupBy("name").agg(
         F.sum("sign").alias("listed_slots"),
@@ -88,22 +88,23 @@ def update_rankings(batch: DataFrame, store: str, batch_id: int) -> None:
     """Bring the three tables under `store` up to date with one micro-batch of listings."""
     spark = batch.sparkSession
     day = F.floor(hour_index_of("hour_start") / HOURS_PER_DAY)
+    # All three tables need the batch. It is kept until they are written, or its state would be computed again.
     batch = batch.withColumn("changed", F.lit(True)).withColumn(DAY, day).persist()
-    written = read_store(spark, f"{store}/listings", LISTINGS)
-    before = newest_batch(written.where(F.col(BATCH_COLUMN) < batch_id), DAY)
-    before = before.join(batch.select(DAY).distinct(), DAY, "left_semi")
-    unchanged = before.join(batch.select(*SLOT), SLOT, "left_anti").withColumn("changed", F.lit(False))
-    write_batch(batch.unionByName(unchanged), f"{store}/listings", batch_id, DAY)
+    if not batch.isEmpty():
+        written = read_store(spark, f"{store}/listings", LISTINGS)
+        before = newest_batch(written.where(F.col(BATCH_COLUMN) < batch_id), DAY)
+        before = before.join(batch.select(DAY).distinct(), DAY, "left_semi")
+        unchanged = before.join(batch.select(*SLOT), SLOT, "left_anti").withColumn("changed", F.lit(False))
+        write_batch(batch.unionByName(unchanged), f"{store}/listings", batch_id, DAY)
+
+        # The batch's own part of the table holds all listings of the days it touched.
+        now = read_store(spark, f"{store}/listings", LISTINGS).where(F.col(BATCH_COLUMN) == batch_id)
+        revised = now.join(batch.select("hour_start").distinct(), "hour_start", "left_semi")
+        write_batch(number_one_counts(revised), f"{store}/number_ones", batch_id)
+        replaced = before.join(batch.select(*SLOT), SLOT, "left_semi")
+        write_batch(volume_changes(batch, replaced), f"{store}/volumes", batch_id)
     batch.unpersist()
 
-    # The batch's own part of the table holds all listings of the days it touched.
-    now = read_store(spark, f"{store}/listings", LISTINGS).where(F.col(BATCH_COLUMN) == batch_id)
-    changed = now.where("changed")
-    revised = now.join(changed.select("hour_start").distinct(), "hour_start", "left_semi")
-    write_batch(number_one_counts(revised), f"{store}/number_ones", batch_id)
-    replaced = before.join(changed.select(*SLOT), SLOT, "left_semi")
-    write_batch(volume_changes(changed, replaced), f"{store}/volumes", batch_id)
-
 
 def start_rankings_stream(
     polls: DataFrame, store: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
