@@ -17,7 +17,7 @@ from trendscope.sources.csv import RAW_TREND_SCHEMA
 from trendscope.streaming import ingest as stream_ingest
 from trendscope.streaming import polls as stream_polls
 from trendscope.streaming import rankings
-from trendscope.streaming.sources import POLL_SCHEMA, poll_stream, raw_trend_stream
+from trendscope.streaming.sources import POLL_SCHEMA, newest_batch, poll_stream, raw_trend_stream
 
 PARTS = 6
 
@@ -112,6 +112,27 @@ def test_a_batch_is_computed_once_and_an_empty_one_writes_nothing(spark, tmp_pat
     assert not list(tmp_path.glob("*/batch_id=1"))
 
 
+def test_a_batch_reads_only_its_own_days(spark, tmp_path):
+    at = datetime(2025, 3, 1, 5, tzinfo=timezone.utc)
+    rows = [(place, at, place, at, at, [("a", None, 5)]) for place in (1, 2)]
+    batches = [spark.createDataFrame([row], rankings.LISTINGS[:6]) for row in rows]
+    rankings.update_rankings(batches[0], str(tmp_path), 0)
+    # A damaged file made up for the test: reading this day would fail.
+    other_day = tmp_path / "listings" / "batch_id=0" / "day=7"
+    other_day.mkdir()
+    (other_day / "part-0.parquet").write_text("damaged")
+    rankings.update_rankings(batches[1], str(tmp_path), 1)
+    assert [tuple(r) for r in rankings.read_volumes(spark, str(tmp_path)).collect()] == [("a", 2, 10)]
+    assert [r.places for r in rankings.read_number_ones(spark, str(tmp_path)).collect()] == [2]
+
+
+def test_current_days_are_found_without_shuffling_listings(spark):
+    listings = spark.createDataFrame([(1, 0, "old"), (1, 2, "new"), (2, 1, "only")], "day long, batch_id long, listing string")
+    current = newest_batch(listings, "day", few_keys=True)
+    assert "SortMergeJoin" not in current._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in current.collect()) == [(1, "new"), (2, "only")]
+
+
 def test_volumes_of_listings_with_missing_and_repeated_names(spark):
     """Made-up listings: a name counts at its first position, also when it has no volume there."""
     schema = "place_id long, hour_start timestamp, trends array<struct<name string, query string, tweet_volume long>>"

@@ -90,10 +90,12 @@ def update_rankings(batch: DataFrame, store: str, batch_id: int) -> None:
     day = F.floor(hour_index_of("hour_start") / HOURS_PER_DAY)
     # All three tables need the batch. It is kept until they are written, or its state would be computed again.
     batch = batch.withColumn("changed", F.lit(True)).withColumn(DAY, day).persist()
-    if not batch.isEmpty():
-        written = read_store(spark, f"{store}/listings", LISTINGS)
-        before = newest_batch(written.where(F.col(BATCH_COLUMN) < batch_id), DAY)
-        before = before.join(batch.select(DAY).distinct(), DAY, "left_semi")
+    first_day, last_day = batch.agg(F.min(DAY), F.max(DAY)).first()
+    if first_day is not None:
+        # Days are folders of the table, so those outside the batch's range are not read.
+        written = read_store(spark, f"{store}/listings", LISTINGS).where(F.col(DAY).between(first_day, last_day))
+        before = newest_batch(written.where(F.col(BATCH_COLUMN) < batch_id), DAY, few_keys=True)
+        before = before.join(F.broadcast(batch.select(DAY).distinct()), DAY, "left_semi")
         unchanged = before.join(batch.select(*SLOT), SLOT, "left_anti").withColumn("changed", F.lit(False))
         write_batch(batch.unionByName(unchanged), f"{store}/listings", batch_id, DAY)
 
@@ -118,7 +120,7 @@ def start_rankings_stream(
 
 def read_rankings(spark: SparkSession, store: str, places: DataFrame) -> DataFrame:
     """The current listings as six-field trend rows."""
-    return flatten_listings(current_view(spark, f"{store}/listings", LISTINGS, [DAY]), places)
+    return flatten_listings(current_view(spark, f"{store}/listings", LISTINGS, [DAY], few_keys=True), places)
 
 
 def read_number_ones(spark: SparkSession, store: str) -> DataFrame:
